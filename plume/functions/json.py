@@ -61,8 +61,9 @@ def json_reject_reason(doc: Column, empty_reason: str = "syntax") -> Column:
 def variant_type(v: Column) -> Column:
     """JSON type name of a VARIANT: object, array, string, boolean, null, integer or number.
 
-    ``integer`` is a number written without fraction or exponent: Spark stores
-    those as integer types, or as a decimal of scale 0 beyond 64 bits.
+    ``integer`` here is a number held in a 64-bit integer type. VARIANT stores
+    ``1.0`` and integers beyond 64 bits alike as scale-0 decimals, which are
+    reported as ``number``; :func:`number_kind` decides from the value's text.
     """
     s = F.schema_of_variant(v)
     return (
@@ -71,6 +72,13 @@ def variant_type(v: Column) -> Column:
         .when(s == "STRING", "string")
         .when(s == "BOOLEAN", "boolean")
         .when(s == "VOID", "null")
-        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
         .when(s.isNotNull(), "number")
     )
+
+
+def number_kind(value_type: Column, raw_text: Column) -> Column:
+    """Refines ``integer``/``number`` from the value's own JSON text: ``integer``
+    when written without fraction or exponent, whatever its size."""
+    numeric = value_type.isin("integer", "number")
+    return F.when(numeric & raw_text.rlike(r"^-?[0-9]+$"), "integer").when(numeric, "number").otherwise(value_type)
