@@ -12,7 +12,10 @@ so each round merges many disjoint pairs instead (as in Riedy et al., 2011):
 2. Every community picks its best pair by (gain desc, a, b). Pairs picked by
    both ends merge, keeping the smaller label. The globally best pair always
    qualifies, so every round makes progress, and merged communities stay
-   connected because merges follow edges.
+   connected because merges follow edges. A merging pair also takes in the
+   communities that picked it and that nobody picked, when a lower bound on
+   the gain of the whole group is positive; without that, a hub would absorb
+   only one neighbour per round.
 3. Community edges (parallel weights summed, loops dropped), ``K`` (carried
    forward, summed) and the round's merges are saved as Parquet, which also
    cuts the plan lineage between rounds. Vertex labels are composed from the
@@ -22,8 +25,9 @@ The search stops when no gain is positive, so no merge of two adjacent
 communities can raise modularity. A community label is always the smallest
 member id, and communities are finally numbered 1, 2, ... in label order.
 
-State lives under ``state_dir`` with a progress log; a run that is stopped or
-loses executors resumes from the last completed round.
+State lives under ``state_dir``; a round is complete once its community table
+is committed, and a run that is stopped or loses executors resumes from the
+last completed round.
 """
 
 from __future__ import annotations
@@ -54,16 +58,23 @@ def _round_dir(state_dir: str, r: int) -> str:
     return f"{state_dir}/round={r:05d}"
 
 
-def _completed_rounds(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def _complete(spark: SparkSession, path: str) -> bool:
+    """True once a Parquet folder's write job has committed (its ``_SUCCESS`` marker exists)."""
     try:
-        return spark.read.schema("round INT, merges BIGINT, converged BOOLEAN").json(f"{state_dir}/progress")
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
     except AnalysisException:
-        return None
+        return False
 
 
-def _mark(spark: SparkSession, state_dir: str, r: int, merges: int, converged: bool) -> None:
-    row = spark.createDataFrame([(r, merges, converged)], "round INT, merges BIGINT, converged BOOLEAN")
-    row.coalesce(1).write.mode("overwrite").json(f"{state_dir}/progress/round={r:05d}")
+def _last_complete_round(spark: SparkSession, state_dir: str) -> int | None:
+    """The highest round whose state is fully written, or None for a fresh start."""
+    if not _complete(spark, f"{_round_dir(state_dir, 0)}/comm"):
+        return None
+    r = 0
+    while _complete(spark, f"{_round_dir(state_dir, r + 1)}/comm"):
+        r += 1
+    return r
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -78,27 +89,59 @@ def _initial_state(spark: SparkSession, edges: DataFrame, state_dir: str) -> Non
     ends = cedges.select(F.explode(F.array(
         F.struct(F.col("a").alias("c"), F.col("w").alias("k")),
         F.struct(F.col("b").alias("c"), F.col("w").alias("k")))).alias("x"))
-    _write(ends.groupBy("x.c").agg(F.sum("x.k").alias("K")), f"{d}/comm")
     verts = graph_vertices(edges)
     _write(verts.select("vertex", F.col("vertex").alias("label")), f"{d}/labels")
     _write(cedges.agg(F.coalesce(F.sum("w"), F.lit(0.0)).alias("total_weight")), f"{d}/total")
-    _mark(spark, state_dir, 0, 0, False)
+    _write(ends.groupBy("x.c").agg(F.sum("x.k").alias("K")), f"{d}/comm")
 
 
-def best_mutual_pairs(cedges: DataFrame, comm: DataFrame, total_weight: float) -> DataFrame:
-    """Disjoint merges ``(a, b)``: pairs with positive gain that both ends pick as best."""
+def _best_picks(cedges: DataFrame, comm: DataFrame, total_weight: float) -> DataFrame:
+    """Each community's best positive-gain pair by (gain desc, a, b): ``c``, the pair
+    ``pa < pb``, the ``partner``, the pair weight ``w`` and the community's ``K``."""
     ka = comm.select(F.col("c").alias("a"), F.col("K").alias("Ka"))
     kb = comm.select(F.col("c").alias("b"), F.col("K").alias("Kb"))
     scored = (cedges.join(ka, "a").join(kb, "b")
-              .select("a", "b", (2 * F.lit(total_weight) * F.col("w") - F.col("Ka") * F.col("Kb")).alias("gain"))
+              .select("a", "b", "w", "Ka", "Kb",
+                      (2 * F.lit(total_weight) * F.col("w") - F.col("Ka") * F.col("Kb")).alias("gain"))
               .where(F.col("gain") > 0))
     pick = F.struct((-F.col("gain")).alias("g"), F.col("a"), F.col("b"))
     offers = scored.select(F.explode(F.array(
-        F.struct(F.col("a").alias("c"), pick.alias("p")),
-        F.struct(F.col("b").alias("c"), pick.alias("p")))).alias("o"))
-    best = offers.groupBy("o.c").agg(F.min("o.p").alias("p"))
-    return (best.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") == 2).select("a", "b"))
+        F.struct(F.col("a").alias("c"), F.struct(pick.alias("p"), F.col("b").alias("partner"), "w",
+                                                 F.col("Ka").alias("K")).alias("o")),
+        F.struct(F.col("b").alias("c"), F.struct(pick.alias("p"), F.col("a").alias("partner"), "w",
+                                                 F.col("Kb").alias("K")).alias("o")))).alias("x"))
+    best = offers.groupBy(F.col("x.c").alias("c")).agg(F.min("x.o").alias("o"))
+    return best.select("c", F.col("o.p.a").alias("pa"), F.col("o.p.b").alias("pb"),
+                       F.col("o.partner").alias("partner"), F.col("o.w").alias("w"), F.col("o.K").alias("K"))
+
+
+def round_merges(best: DataFrame, total_weight: float) -> DataFrame:
+    """The round's merges as ``(a, b)``: community ``b`` takes label ``a``.
+
+    Pairs picked by both ends always merge. Each such pair is extended by its
+    pure leaves (communities that picked one of its ends and that nobody
+    picked); the extended group merges as a whole when a lower bound on its
+    gain, ``2W·(known weights) − Σ K_x·K_y`` over the member pairs not counted,
+    is positive, so a hub can absorb many neighbours in one round.
+    """
+    mutual = (best.groupBy("pa", "pb").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 2)
+              .select("pa", "pb"))
+    ends = best.join(mutual, ["pa", "pb"]).select(
+        F.col("pa").alias("g"), F.col("c").alias("member"), "K", (F.col("w") * 0.5).alias("w"),
+        F.lit(True).alias("in_pair"))
+    picked = best.select(F.col("partner").alias("c")).distinct()
+    leaves = (best.join(picked, "c", "left_anti")
+              .join(ends.select(F.col("member").alias("partner"), "g"), "partner")
+              .select("g", F.col("c").alias("member"), "K", "w", F.lit(False).alias("in_pair")))
+    members = ends.unionByName(leaves)
+    stats = members.groupBy("g").agg(
+        F.sum("w").alias("sw"), F.sum("K").alias("sk"), F.sum(F.col("K") * F.col("K")).alias("sk2"),
+        F.min("member").alias("label"))
+    bound = 2 * F.lit(total_weight) * F.col("sw") - (F.col("sk") * F.col("sk") - F.col("sk2")) / 2
+    stats = stats.select("g", "label", (bound > 0).alias("whole"))
+    joined = members.join(stats, "g").where(F.col("whole") | F.col("in_pair"))
+    target = F.when(F.col("whole"), F.col("label")).otherwise(F.col("g"))
+    return joined.select(target.alias("a"), F.col("member").alias("b")).where(F.col("a") != F.col("b"))
 
 
 def _relabel(col: str, merges: DataFrame, alias: str) -> tuple[DataFrame, F.Column]:
@@ -133,6 +176,8 @@ def final_labels(spark: SparkSession, state_dir: str, rounds: int) -> DataFrame:
     for r in range(1, rounds + 1):
         m, new_label = _relabel("label", spark.read.parquet(f"{_round_dir(state_dir, r)}/merges"), "l")
         labels = labels.join(m, labels.label == m._old_l, "left").select("vertex", new_label.alias("label"))
+        if r % 8 == 0 and r < rounds:
+            labels = _write(labels, f"{_round_dir(state_dir, r)}/labels")
     return labels
 
 
@@ -145,26 +190,23 @@ def greedy_communities(edges: DataFrame, state_dir: str, max_rounds: int | None
     stops the search first, ``converged`` is False and a warning is logged.
     """
     spark = edges.sparkSession
-    progress = _completed_rounds(spark, state_dir)
-    if progress is None or progress.where("round = 0").isEmpty():
+    last = _last_complete_round(spark, state_dir)
+    if last is None:
         _initial_state(spark, edges, state_dir)
-        r, converged = 0, False
-    else:
-        last = progress.orderBy(F.col("round").desc()).first()
-        r, converged = int(last["round"]), bool(last["converged"])
+        last = 0
+    r, converged = last, False
     total = float(spark.read.parquet(f"{_round_dir(state_dir, 0)}/total").first()["total_weight"])
     while not converged and (max_rounds is None or r < max_rounds):
-        cur = _round_dir(state_dir, r)
-        merges = best_mutual_pairs(spark.read.parquet(f"{cur}/cedges"), spark.read.parquet(f"{cur}/comm"), total)
-        merges = _write(merges, f"{_round_dir(state_dir, r + 1)}/merges")
+        cur, nxt = _round_dir(state_dir, r), _round_dir(state_dir, r + 1)
+        best = _best_picks(spark.read.parquet(f"{cur}/cedges"), spark.read.parquet(f"{cur}/comm"), total)
+        merges = _write(round_merges(best, total), f"{nxt}/merges")
         n = merges.count()
+        log.info("community round %d: %d merges", r + 1, n)
         if n == 0:
             converged = True
-            _mark(spark, state_dir, r, 0, True)
             break
         _next_state(spark, state_dir, r, merges)
         r += 1
-        _mark(spark, state_dir, r, n, False)
     if not converged:
         log.warning("community search stopped by the round limit after %d rounds; "
                     "merges with positive gain remain", r)
