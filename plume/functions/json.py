@@ -50,10 +50,11 @@ def json_reject_reason(doc: Column, empty_reason: str = "syntax") -> Column:
     ``syntax``, ``duplicate_key``, ``not_object``.
     """
     blank = F.coalesce(F.trim(doc) == "", F.lit(True))
+    v = json_value(doc)
+    # The lenient syntax parse runs only for rows the strict parse rejects.
     return (
         F.when(blank, F.lit(empty_reason))
-        .when(~json_syntax_ok(doc), F.lit("syntax"))
-        .when(json_value(doc).isNull(), F.lit("duplicate_key"))
+        .when(v.isNull(), F.when(json_syntax_ok(doc), F.lit("duplicate_key")).otherwise(F.lit("syntax")))
         .when(~is_object_text(doc), F.lit("not_object"))
     )
 

@@ -192,9 +192,10 @@ def applicable_changes(changes: DataFrame, posts: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_pid", "_known")
 
 
-def patch_posts(base_posts: DataFrame, changes: DataFrame) -> DataFrame:
+def patch_posts(base_posts: DataFrame, changes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Applies the latest applicable change per (post, field): NULL removes the field,
-    anything else sets it. Returns post_id, doc (JSON text), n_fields_changed."""
+    anything else sets it. Returns post_id, doc (JSON text), n_fields_changed.
+    With ``keep``, the resulting documents hold only those keys."""
     ok = applicable_changes(changes, base_posts).where(F.col("reason").isNull())
     latest = latest_per_key(ok, ["post_key", "field"])
     patches = latest.groupBy(F.col("post_key").alias("post_id")).agg(
@@ -207,6 +208,9 @@ def patch_posts(base_posts: DataFrame, changes: DataFrame) -> DataFrame:
     sets = F.map_filter(F.coalesce(F.col("_p"), F.create_map().cast("map<string,variant>")),
                         lambda _k, val: val.isNotNull())
     merged = F.map_concat(kept, sets)
+    if keep is not None:
+        wanted = F.array(*[F.lit(k) for k in keep]) if keep else F.array().cast("array<string>")
+        merged = F.map_filter(merged, lambda k, _v: F.array_contains(wanted, k))
     return joined.select("post_id", F.to_json(F.to_variant_object(merged)).alias("doc"),
                          F.coalesce(F.size("_p"), F.lit(0)).cast("int").alias("n_fields_changed"))
 

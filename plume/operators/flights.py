@@ -62,14 +62,22 @@ def taxi_means_by_role(observations: DataFrame) -> DataFrame:
     )
 
 
-def dep_delay(flights: DataFrame) -> Column:
-    """DepDelay as an integer, NULL when it does not parse."""
-    return strict_int(F.col("DepDelay"))
+def parse_int(c: Column, strict: bool = False) -> Column:
+    """Text to int. Lenient (default): unparseable values become NULL and the row
+    is skipped. Strict: ``NA`` and NULL stay NULL, any other bad value fails the job."""
+    if not strict:
+        return strict_int(c)
+    return F.when(c.isNull() | (c == "NA"), F.lit(None).cast("int")).otherwise(F.trim(c).cast("int"))
 
 
-def late_departures(flights: DataFrame) -> DataFrame:
+def dep_delay(flights: DataFrame, strict: bool = False) -> Column:
+    """DepDelay as an integer, NULL when it does not parse (or an error when ``strict``)."""
+    return parse_int(F.col("DepDelay"), strict)
+
+
+def late_departures(flights: DataFrame, strict: bool = False) -> DataFrame:
     """Rows whose DepDelay parses and is above zero (zero is on time), unchanged."""
-    return flights.where(dep_delay(flights) > 0)
+    return flights.where(dep_delay(flights, strict) > 0)
 
 
 def valid_origin(flights: DataFrame) -> Column:
@@ -83,9 +91,9 @@ def departures_by_origin(flights: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("Origin").alias("origin")).agg(F.count("Year").alias("departures"))
 
 
-def late_counts(flights: DataFrame, keys: dict[str, Column]) -> DataFrame:
+def late_counts(flights: DataFrame, keys: dict[str, Column], strict: bool = False) -> DataFrame:
     """Late departures per key; rows with a NULL key part are skipped."""
-    late = late_departures(drop_header_rows(flights))
+    late = late_departures(drop_header_rows(flights), strict)
     cond = reduce(lambda a, b: a & b, [c.isNotNull() for c in keys.values()])
     return late.where(cond).groupBy(*[c.alias(n) for n, c in keys.items()]).agg(
         F.count(F.lit(1)).alias("late_count"))

@@ -32,10 +32,11 @@ def validate_like_lines(lines: DataFrame, doc: str = "doc") -> DataFrame:
     staged = lines.withColumn("_v", json_value(d)).withColumn(
         "_likes", F.try_variant_get(F.col("_v"), "$.likes", "array<variant>"))
     blank = F.coalesce(F.trim(d) == "", F.lit(True))
+    # A successful VARIANT parse already proves standard syntax, so the second
+    # (lenient) parse only runs for the few lines that fail it.
     reason = (
-        F.when(blank, "syntax")
-        .when(~json_syntax_ok(d), "syntax")
-        .when(F.col("_v").isNull(), "duplicate_key")
+        F.when(F.col("_v").isNull(),
+               F.when(blank | ~json_syntax_ok(d), F.lit("syntax")).otherwise(F.lit("duplicate_key")))
         .when(~is_object_text(d), "not_object")
         .when(F.col("_likes").isNull(), "no_likes")
         .when(~F.forall(F.col("_likes"), _has_string_blog), "bad_element")

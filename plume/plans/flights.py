@@ -182,8 +182,9 @@ def late_departures(spark: SparkSession, base: str) -> DataFrame:
 LATE_DEPARTURES_SQL = f"SELECT {', '.join(FLIGHT_COLUMNS)} FROM {SQL_LATE_ROWS} l"
 
 
-def top_late_origins_of(flights: DataFrame, k: int = 10) -> DataFrame:
-    counts = fo.late_counts(flights, {"origin": F.col("Origin")})
+def top_late_origins_of(flights: DataFrame, k: int = 10, strict: bool = False) -> DataFrame:
+    """Top late-departure origins; with ``strict`` a malformed delay fails the job."""
+    counts = fo.late_counts(flights, {"origin": F.col("Origin")}, strict)
     return top_k(counts, [F.col("late_count").desc(), F.col("origin").asc()], k)
 
 

@@ -7,6 +7,7 @@ from plume.sources.readers import (
     read_edges_csv,
     read_membership_csv,
     read_tsv,
+    read_collection,
 )
 from plume.sources.writers import (
     write_tsv,
@@ -18,5 +19,5 @@ from plume.sources.writers import (
 
 __all__ = [
     "read_table", "read_flights_csv", "read_lines", "read_edges_csv", "read_membership_csv",
-    "read_tsv", "write_tsv", "write_lines", "write_membership_csv", "write_json_lines", "write_csv",
+    "read_tsv", "read_collection", "write_tsv", "write_lines", "write_membership_csv", "write_json_lines", "write_csv",
 ]

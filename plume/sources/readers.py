@@ -58,3 +58,10 @@ def read_membership_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Headerless tab-separated results written by :func:`plume.sources.write_tsv`."""
     return spark.read.schema(schema).option("sep", "\t").option("header", "false").csv(path)
+
+
+def read_collection(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A document-collection export: JSON lines (or Parquet) read with an explicit schema."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).json(path)

@@ -136,3 +136,12 @@ def test_xml_round_trip_on_table(spark, sf001):
         assert [x.text or "" for x in e.findall("tag")] == list(t.tags)
         assert (int(e.findtext("notes")) if e.findtext("notes") else None) == t.notes
         assert not any(re.match(r"^_", k) for k in e.attrib)
+
+
+def test_patch_keeps_only_chosen_keys(spark):
+    posts = do.first_post_per_id(do.accepted_documents(docs_df(spark, ['{"post_id":"p","a":1,"b":2}'])))
+    changes = spark.createDataFrame([(1, "p", "c", '"x"', "2020-01-02")],
+                                    "change_id bigint, post_key string, field string, value string, changed_at string")
+    changes = changes.withColumn("changed_at", F.col("changed_at").cast("timestamp"))
+    row = do.patch_posts(posts, changes, keep=["post_id", "c"]).first()
+    assert json.loads(row.doc) == {"post_id": "p", "c": "x"}

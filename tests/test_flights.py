@@ -123,3 +123,10 @@ def test_approx_queries_within_bounds(spark, sf001):
         target = -(-n // 2)
         ranks = [i + 1 for i, v in enumerate(vals) if v == m]
         assert any(abs(r - target) <= max(1, 0.01 * n) for r in ranks)
+
+
+def test_strict_parse_fails_on_bad_delay(spark, small):
+    bad = small.withColumn("DepDelay", F.when(F.col("Origin") == "JFK", F.lit("x")).otherwise(F.col("DepDelay")))
+    assert flights.top_late_origins_of(bad).count() > 0
+    with pytest.raises(Exception):
+        flights.top_late_origins_of(bad, strict=True).collect()
