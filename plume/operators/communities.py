@@ -16,8 +16,9 @@ so each round merges many disjoint pairs instead (as in Riedy et al., 2011):
    communities that picked it and that nobody picked, when a lower bound on
    the gain of the whole group is positive; without that, a hub would absorb
    only one neighbour per round.
-3. Community edges (parallel weights summed, loops dropped), ``K`` (carried
-   forward, summed) and the round's merges are saved as Parquet, which also
+3. Community edges (parallel weights summed, loops dropped) and ``K`` (carried
+   forward, summed) are saved as one Parquet state table, and the round's
+   merges beside it, which also
    cuts the plan lineage between rounds. Vertex labels are composed from the
    saved merges at the end.
 
@@ -25,8 +26,8 @@ The search stops when no gain is positive, so no merge of two adjacent
 communities can raise modularity. A community label is always the smallest
 member id, and communities are finally numbered 1, 2, ... in label order.
 
-State lives under ``state_dir``; a round is complete once its community table
-is committed, and a run that is stopped or loses executors resumes from the
+State lives under ``state_dir``; a round is complete once its state table is
+committed, and a run that is stopped or loses executors resumes from the
 last completed round.
 """
 
@@ -69,10 +70,10 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 def _last_complete_round(spark: SparkSession, state_dir: str) -> int | None:
     """The highest round whose state is fully written, or None for a fresh start."""
-    if not _complete(spark, f"{_round_dir(state_dir, 0)}/comm"):
+    if not _complete(spark, f"{_round_dir(state_dir, 0)}/state"):
         return None
     r = 0
-    while _complete(spark, f"{_round_dir(state_dir, r + 1)}/comm"):
+    while _complete(spark, f"{_round_dir(state_dir, r + 1)}/state"):
         r += 1
     return r
 
@@ -82,17 +83,30 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _state_rows(cedges: DataFrame, comm: DataFrame) -> DataFrame:
+    """One table per round: community edges ``(a, b, w)`` and, with ``b`` NULL,
+    each community's summed degree ``(a = c, w = K)``. One write per round."""
+    return cedges.select("a", "b", "w").unionByName(
+        comm.select(F.col("c").alias("a"), F.lit(None).cast("string").alias("b"), F.col("K").alias("w")))
+
+
+def _read_state(spark: SparkSession, round_dir: str) -> tuple[DataFrame, DataFrame]:
+    state = spark.read.parquet(f"{round_dir}/state")
+    cedges = state.where(F.col("b").isNotNull())
+    comm = state.where(F.col("b").isNull()).select(F.col("a").alias("c"), F.col("w").alias("K"))
+    return cedges, comm
+
+
 def _initial_state(spark: SparkSession, edges: DataFrame, state_dir: str) -> None:
     d = _round_dir(state_dir, 0)
-    simple = simplify_undirected(edges)
-    cedges = _write(simple, f"{d}/cedges")
+    cedges = _write(simplify_undirected(edges), f"{d}/simple")
     ends = cedges.select(F.explode(F.array(
         F.struct(F.col("a").alias("c"), F.col("w").alias("k")),
         F.struct(F.col("b").alias("c"), F.col("w").alias("k")))).alias("x"))
     verts = graph_vertices(edges)
     _write(verts.select("vertex", F.col("vertex").alias("label")), f"{d}/labels")
     _write(cedges.agg(F.coalesce(F.sum("w"), F.lit(0.0)).alias("total_weight")), f"{d}/total")
-    _write(ends.groupBy("x.c").agg(F.sum("x.k").alias("K")), f"{d}/comm")
+    _write(_state_rows(cedges, ends.groupBy("x.c").agg(F.sum("x.k").alias("K"))), f"{d}/state")
 
 
 def _best_picks(cedges: DataFrame, comm: DataFrame, total_weight: float) -> DataFrame:
@@ -151,19 +165,17 @@ def _relabel(col: str, merges: DataFrame, alias: str) -> tuple[DataFrame, F.Colu
 
 def _next_state(spark: SparkSession, state_dir: str, r: int, merges: DataFrame) -> None:
     cur, nxt = _round_dir(state_dir, r), _round_dir(state_dir, r + 1)
-    cedges = spark.read.parquet(f"{cur}/cedges")
-    comm = spark.read.parquet(f"{cur}/comm")
+    cedges, comm = _read_state(spark, cur)
 
     ma, new_a = _relabel("a", merges, "a")
     mb, new_b = _relabel("b", merges, "b")
     moved = (cedges.join(ma, cedges.a == ma._old_a, "left").join(mb, cedges.b == mb._old_b, "left")
              .select(new_a.alias("x"), new_b.alias("y"), "w").where(F.col("x") != F.col("y")))
-    _write(moved.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.sum("w").alias("w")),
-           f"{nxt}/cedges")
-
+    new_edges = moved.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(
+        F.sum("w").alias("w"))
     mc, new_c = _relabel("c", merges, "c")
-    _write(comm.join(mc, comm.c == mc._old_c, "left").groupBy(new_c.alias("c")).agg(F.sum("K").alias("K")),
-           f"{nxt}/comm")
+    new_comm = comm.join(mc, comm.c == mc._old_c, "left").groupBy(new_c.alias("c")).agg(F.sum("K").alias("K"))
+    _write(_state_rows(new_edges, new_comm), f"{nxt}/state")
 
 
 def final_labels(spark: SparkSession, state_dir: str, rounds: int) -> DataFrame:
@@ -198,7 +210,7 @@ def greedy_communities(edges: DataFrame, state_dir: str, max_rounds: int | None
     total = float(spark.read.parquet(f"{_round_dir(state_dir, 0)}/total").first()["total_weight"])
     while not converged and (max_rounds is None or r < max_rounds):
         cur, nxt = _round_dir(state_dir, r), _round_dir(state_dir, r + 1)
-        best = _best_picks(spark.read.parquet(f"{cur}/cedges"), spark.read.parquet(f"{cur}/comm"), total)
+        best = _best_picks(*_read_state(spark, cur), total)
         merges = _write(round_merges(best, total), f"{nxt}/merges")
         n = merges.count()
         log.info("community round %d: %d merges", r + 1, n)
