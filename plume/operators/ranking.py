@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from plume.session import checkpoint_root
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order`` without a global sort."""
@@ -39,6 +41,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     ranking scales with the cluster instead of running in one task. The sorted
     rows are checkpointed so both passes see the same partitioning.
     """
+    checkpoint_root(df.sparkSession)
     n = num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     sorted_df = df.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
     # monotonically_increasing_id is (partition << 33) + position, so the position

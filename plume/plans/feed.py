@@ -128,3 +128,31 @@ rows AS (SELECT Origin, DepDelay FROM flights WHERE {SQL_NOT_HEADER} UNION ALL S
 SELECT Origin AS origin, count(*) AS late_count FROM rows
 WHERE Origin IS NOT NULL AND {sql_int('DepDelay')} > 0
 GROUP BY Origin ORDER BY late_count DESC, origin LIMIT 10"""
+
+
+def feed_delivery_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivered file: the latest flight date it holds, its first arrival, and
+    the whole days between them, to spot files that arrive weeks after their flights.
+
+    Flight dates come from Year, Month, DayofMonth (trimmed integers forming a
+    valid date); files without a dated flight line give no row.
+    """
+    from plume.functions.text import strict_int
+
+    lines = feed_flights(feed_table(spark, base))
+    day = F.try_make_timestamp(strict_int(F.col("Year")), strict_int(F.col("Month")),
+                               strict_int(F.col("DayofMonth")), F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    dated = lines.withColumn("flight_date", day).where(F.col("flight_date").isNotNull())
+    per_file = dated.groupBy("file_name").agg(
+        F.max("flight_date").alias("last_flight_date"), F.min("received_at").alias("first_received_at"),
+        F.count(F.lit(1)).alias("n_flights"))
+    return per_file.withColumn("lag_days", F.datediff(F.to_date("first_received_at"), "last_flight_date"))
+
+
+FEED_DELIVERY_LAG_SQL = f"""
+WITH f AS ({FLIGHT_FEED_INGEST_SQL}),
+d AS (SELECT file_name, received_at, TRY_CAST(make_date(
+        {sql_int('Year')}, {sql_int('Month')}, {sql_int('DayofMonth')}) AS DATE) AS flight_date FROM f)
+SELECT file_name, max(flight_date) AS last_flight_date, min(received_at) AS first_received_at,
+       count(*) AS n_flights, datediff('day', max(flight_date), CAST(min(received_at) AS DATE)) AS lag_days
+FROM d WHERE flight_date IS NOT NULL GROUP BY file_name"""

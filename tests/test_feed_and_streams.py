@@ -36,7 +36,8 @@ def write_files(spark, root, files):
         spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(root, f"delivery={i}"))
 
 
-@pytest.mark.parametrize("name", ["feed_file_summary", "flight_feed_ingest", "combined_top_late_origins"])
+@pytest.mark.parametrize("name", ["feed_file_summary", "flight_feed_ingest", "combined_top_late_origins",
+                                  "feed_delivery_lag"])
 def test_feed_queries_match_reference_sql(spark, sf001, name):
     assert_same(getattr(feed, name)(spark, sf001), sf001, getattr(feed, name.upper() + "_SQL"),
                 ["flights", "flight_feed"])
