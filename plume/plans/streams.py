@@ -54,4 +54,4 @@ def stream_post_changes_upsert(spark: SparkSession, base: str) -> DataFrame:
     paths = jobs.StreamPaths(new_scratch_dir(spark, "changes-upsert"))
     _run(jobs.post_changes_upsert_stream(spark, table_path(base, "post_changes"), paths))
     return KeyedBatchTable(paths.table("post_fields"), ["post_key", "field"]).current(
-        spark, "post_key string, field string, value string, changed_at timestamp, change_id bigint")
+        spark, "post_key string, field string, value string, changed_at timestamp_ntz, change_id bigint")

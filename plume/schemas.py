@@ -19,16 +19,17 @@ FLIGHT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in FL
 # The header line of a flight file.
 FLIGHT_HEADER_LINE = ",".join(FLIGHT_COLUMNS)
 
+# Arrival and change times are wall-clock values without a time zone.
 FEED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType(), False),
     T.StructField("line_no", T.LongType(), False),
-    T.StructField("received_at", T.TimestampType(), False),
+    T.StructField("received_at", T.TimestampNTZType(), False),
     T.StructField("value", T.StringType(), False),
 ])
 
 LIKE_LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType(), False),
-    T.StructField("fetched_at", T.TimestampType(), False),
+    T.StructField("fetched_at", T.TimestampNTZType(), False),
     T.StructField("doc", T.StringType(), False),
 ])
 
@@ -43,7 +44,7 @@ POST_CHANGES_SCHEMA = T.StructType([
     T.StructField("post_key", T.StringType(), False),
     T.StructField("field", T.StringType(), False),
     T.StructField("value", T.StringType(), True),
-    T.StructField("changed_at", T.TimestampType(), False),
+    T.StructField("changed_at", T.TimestampNTZType(), False),
 ])
 
 # Columns of the blog directory CSV, in header order.

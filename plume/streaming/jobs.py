@@ -64,7 +64,9 @@ def feed_flight_lines(feed: DataFrame, dedupe_delay: str = "7 days") -> DataFram
     a watermark on received_at is exact while its state stays bounded.
     """
     parsed = fo.parse_flight_lines(feed).where(F.col("kind") == "flight")
-    return (parsed.withWatermark("received_at", dedupe_delay)
+    # Watermarks need a zoned timestamp; the cast keeps the order of arrival times.
+    parsed = parsed.withColumn("_event_time", F.col("received_at").cast("timestamp"))
+    return (parsed.withWatermark("_event_time", dedupe_delay)
             .dropDuplicatesWithinWatermark(["file_name", "line_no"])
             .select("file_name", "line_no", "received_at", *FLIGHT_COLUMNS))
 
