@@ -4,7 +4,6 @@ and late-departure rankings that combine the yearly file with the feed."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.errors import AnalysisException
 
 from plume.operators import flights as fo
 from plume.operators.ranking import top_k
@@ -53,27 +52,22 @@ def flight_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
 def ingest_into_store(spark: SparkSession, feed: DataFrame, store_path: str, quarantine_path: str) -> int:
     """Appends feed flights not yet in the store at ``store_path``; quarantines rejects.
 
-    The store is keyed by (file_name, line_no): lines already present are
-    skipped, so a re-delivered file or a rerun after a stop adds nothing, and a
-    stop before the append commits simply repeats the batch. Returns the number
-    of rows appended.
+    The store is keyed by (file_name, line_no) and partitioned by arrival date:
+    lines already present are skipped, so a re-delivered file or a rerun after
+    a stop adds nothing, and a stop before the append commits simply repeats
+    the batch. Returns the number of rows appended.
     """
-    rows = feed_flights(feed)
-    try:
-        have = spark.read.parquet(store_path).select("file_name", "line_no")
-        rows = rows.join(have, ["file_name", "line_no"], "left_anti")
-    except AnalysisException:
-        pass
+    from plume.streaming.sinks import AppendOnceTable
+
+    day = F.to_date("received_at")
+    store = AppendOnceTable(store_path, ["file_name", "line_no"], partition_by=["received_date"])
+    rows = store.new_rows(feed_flights(feed).withColumn("received_date", day))
     n = rows.count()
     if n:
-        rows.write.mode("append").parquet(store_path)
-    rej = feed_rejects(feed)
-    try:
-        seen = spark.read.json(quarantine_path).select("file_name", "line_no")
-        rej = rej.join(seen, ["file_name", "line_no"], "left_anti")
-    except AnalysisException:
-        pass
-    rej.write.mode("append").json(quarantine_path)
+        store.write(rows)
+    rej = feed_rejects(feed).join(distinct_feed_lines(feed).select("file_name", "line_no", "received_at"),
+                                  ["file_name", "line_no"]).withColumn("received_date", day).drop("received_at")
+    AppendOnceTable(quarantine_path, ["file_name", "line_no"], fmt="json").append(rej)
     return n
 
 

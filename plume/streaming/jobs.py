@@ -75,19 +75,24 @@ def flight_feed_ingest_stream(spark: SparkSession, source: str, paths: StreamPat
                               processing_time: str | None = None,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Appends each new distinct flight line to ``flights_store`` and every
-    reject (not blank, not header, not 29 fields) to ``quarantine``."""
-    store = AppendOnceTable(paths.table("flights_store"), ["file_name", "line_no"])
-    quarantine = AppendOnceTable(paths.table("quarantine"), ["file_name", "line_no"])
+    reject (not blank, not header, not 29 fields) to ``quarantine``.
+
+    Both tables are partitioned by arrival date; copies of a line arrive with
+    the same ``received_at``, so a re-delivery is checked against its own
+    partitions only."""
+    store = AppendOnceTable(paths.table("flights_store"), ["file_name", "line_no"], partition_by=["received_date"])
+    quarantine = AppendOnceTable(paths.table("quarantine"), ["file_name", "line_no"], partition_by=["received_date"])
     feed = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         lines = batch.groupBy("file_name", "line_no").agg(
             F.min_by("value", "received_at").alias("value"), F.min("received_at").alias("received_at"))
-        kinds = fo.parse_flight_lines(lines)
+        kinds = fo.parse_flight_lines(lines).withColumn("received_date", F.to_date("received_at"))
         store.append(kinds.where(F.col("kind") == "flight").select(
-            "file_name", "line_no", "received_at", *FLIGHT_COLUMNS))
+            "received_date", "file_name", "line_no", "received_at", *FLIGHT_COLUMNS))
         quarantine.append(kinds.where(F.col("kind") == "reject").select(
-            "file_name", "line_no", F.col("value").alias("text"), F.lit("not_29_fields").alias("reason")))
+            "received_date", "file_name", "line_no", F.col("value").alias("text"),
+            F.lit("not_29_fields").alias("reason")))
 
     return _start(feed, sink, paths.checkpoint, "append", available_now, processing_time)
 

@@ -39,25 +39,48 @@ class AppendOnceTable:
     """Append-only rows unique on ``keys``: rows already present are skipped.
 
     Used for stores that downstream jobs read; the anti-join on the key makes
-    a replayed or re-delivered batch add nothing.
+    a replayed or re-delivered batch add nothing. With ``partition_by`` (columns
+    that copies of a row share, such as an arrival date), the store is written
+    in those partitions and the anti-join reads only the partitions present in
+    the batch, as long as the batch spans at most ``max_pruned_partitions`` of
+    them; a wider batch is checked against the whole store.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], fmt: str = "parquet"):
+    max_pruned_partitions = 1000
+
+    def __init__(self, path: str, keys: Sequence[str], fmt: str = "parquet",
+                 partition_by: Sequence[str] = ()):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.fmt = fmt
+        self.partition_by = list(partition_by)
 
     def existing_keys(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.format(self.fmt).load(self.path).select(*self.keys)
+            return spark.read.format(self.fmt).load(self.path).select(*self.partition_by, *self.keys)
         except AnalysisException:
             return None
 
-    def append(self, rows: DataFrame) -> None:
+    def new_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the table yet."""
         have = self.existing_keys(rows.sparkSession)
-        if have is not None:
-            rows = rows.join(have, self.keys, "left_anti")
-        rows.write.mode("append").format(self.fmt).save(self.path)
+        if have is None:
+            return rows
+        if len(self.partition_by) == 1:
+            col = self.partition_by[0]
+            parts = [r[0] for r in rows.select(col).distinct().limit(self.max_pruned_partitions + 1).collect()]
+            if len(parts) <= self.max_pruned_partitions:
+                have = have.where(F.col(col).isin(parts))
+        return rows.join(have, self.partition_by + self.keys, "left_anti")
+
+    def append(self, rows: DataFrame) -> None:
+        self.write(self.new_rows(rows))
+
+    def write(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("append").format(self.fmt)
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.save(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.fmt).load(self.path)

@@ -96,3 +96,12 @@ def test_stream_upsert_ignores_late_older_change_and_replays(spark, scratch):
     state = KeyedBatchTable(paths.table("post_fields"), ["post_key", "field"]).current(spark)
     got = {(r.post_key, r.field): (r.value, r.change_id) for r in state.collect()}
     assert got == {("p", "title"): ('"b"', 3), ("p", "body"): (None, 5)}
+
+
+def test_batch_ingest_is_idempotent(spark, scratch, deliveries):
+    rows = spark.createDataFrame([r for f in deliveries for r in f], FEED_SCHEMA)
+    store, quarantine = os.path.join(scratch, "store"), os.path.join(scratch, "quarantine")
+    assert feed.ingest_into_store(spark, rows, store, quarantine) == 4
+    assert feed.ingest_into_store(spark, rows, store, quarantine) == 0
+    assert spark.read.parquet(store).count() == 4
+    assert spark.read.json(quarantine).count() == 1
