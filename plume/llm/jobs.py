@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plume.llm import decontamination, language, mixing, near_duplicates, repetition
+from plume.llm import decontamination, language, mixing, near_duplicates, ngram_model, repetition
 from plume.sources.readers import read_table
 
 
@@ -40,3 +40,12 @@ def repetition_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document a mix of all sources at weights 1, 2, 3 in turn takes."""
     return mixing.fair_mix(read_table(spark, base, "documents"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's log10 probability under a model of the documents outside fold 2 of 7."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    model = ngram_model.train(docs.where(_fold(7) != 2))
+    held_out = docs.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), "text")
+    return ngram_model.score(held_out.withColumn("doc_id", F.struct("doc_id", "held_out")), model).select(
+        "doc_id.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
