@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plume.llm import decontamination, language, mixing, near_duplicates, ngram_model, repetition
+from plume.llm import decontamination, language, mixing, near_duplicates, ngram_model, repetition, url_filter, warc
+from plume.session import new_scratch_dir
 from plume.sources.readers import read_table
 
 
@@ -49,3 +50,21 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = docs.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), "text")
     return ngram_model.score(held_out.withColumn("doc_id", F.struct("doc_id", "held_out")), model).select(
         "doc_id.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+#: Rules that decide URLs outright: verdict, then host and start of the path.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by how it is written."""
+    return url_filter.judge(read_table(spark, base, "pages").select("page_id", "url"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Writes all pages to archives without repeated payloads and returns the records read back."""
+    folder = f"{new_scratch_dir(spark, 'archives')}/warc"
+    warc.write_archives(read_table(spark, base, "pages"), folder, date="2025-01-01T00:00:00Z")
+    records = warc.resolve_revisits(warc.read_archives(spark, folder).drop("payload"))
+    return records.select(F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("original_page_id").cast("long").alias("refers_to"))

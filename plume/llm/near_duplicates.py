@@ -19,18 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from plume.llm.components import components
 from plume.llm.words import groups, mix, windows, words
 from plume.session import new_scratch_dir
 
 #: Counters that order n-grams by frequency. Every n-gram of the corpus is counted in one of them.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 19
 #: Marks that tell which documents to read again; others that share a mark are dropped in a later join.
 SLOTS = 1 << 22
-#: 64-bit words of the parity sketch behind the suffix filter.
-SKETCH = 8
+#: 64-bit words of the parity sketch behind the suffix filter. Sets of over LONG members, which
+#: fill it, have a second one that grows with them.
+SKETCH, LONG = 8, 1024
 
 
 def gram_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -58,9 +59,9 @@ def _set_id(grams: np.ndarray) -> np.uint64:
     return mix(np.array([mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum() + np.uint64(len(grams))], np.uint64))[0]
 
 
-def _sketch(grams: np.ndarray) -> np.ndarray:
+def _sketch(grams: np.ndarray, size: int = SKETCH) -> np.ndarray:
     """One parity bit per hash bucket: two sketches differ in at most as many bits as their sets in members."""
-    odd = np.bincount((grams >> np.uint64(40)) % np.uint64(64 * SKETCH), minlength=64 * SKETCH) & 1
+    odd = np.bincount((grams >> np.uint64(32)) % np.uint64(64 * size), minlength=64 * size) & 1
     return np.packbits(odd.astype(bool)).view(np.uint64)
 
 
@@ -100,11 +101,13 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 "node": pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)),
                 "n": pa.array([len(s) for s in sets], pa.int64()),
                 "sketch": _lists([_sketch(s) for s in sets]),
+                "wide": _lists([_sketch(s, 1 << (len(s) // 64).bit_length()) if len(s) > LONG else s[:0] for s in sets]),
                 "prefix": _lists(prefixes),
             })
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {kind}, text_key long, node long, n long, sketch array<long>, prefix array<long>")
+    arrays = "sketch array<long>, wide array<long>, prefix array<long>"
+    return docs.mapInArrow(sign, f"id {kind}, text_key long, node long, n long, {arrays}")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -145,32 +148,39 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
         return spark.read.parquet(f"{run}/{name}")
 
     signed = saved(_signatures(docs, n, percent), "signed")
-    classes = saved(signed.where("n > 0").groupBy("node").agg(F.min("id").alias("id")), "classes")
-    grams = (signed.where("n > 0").select("node", "n", F.posexplode("prefix").alias("place", "gram"))
-             .dropDuplicates(["gram", "node"]))
+    classes = saved(signed.where("n > 0").groupBy("node").agg(
+        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "sketch", "wide", "prefix"))), "classes")
+    grams = classes.select("node", F.posexplode("prefix").alias("place", "gram")).repartition("gram")
     shared = grams.groupBy("gram").agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
-    shared = saved(grams.join(shared, "gram"), "shared")
-
-    wanted = classes.join(shared.select("node"), "node", "left_semi")
-    sets = saved(_sets_of(docs, wanted, n), "sets")
-    stars = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = saved(_verified(stars, sets, percent), "stars")
-
-    sketches = signed.join(shared.select("node"), "node", "left_semi").select("node", "sketch").dropDuplicates(["node"])
-    apart = (shared.drop("first", "size").join(sketches, "node").join(components(links), "node", "left")
-             .withColumn("root", F.coalesce("root", "node")))
-    left, right = (apart.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "place", "sketch", "root")))
-                   for x in "ab")
+    met = saved(grams.join(shared, "gram").join(classes.select("node", "n", "sketch"), "node"), "met")
+
+    def sides(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return tuple(df.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in df.columns if c != "gram")) for x in "ab")
+
     sizes = F.col("n_a") + F.col("n_b")
-    reach = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     differ = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
-    pairs = left.join(right, [
-        left["gram"] == right["gram"], F.col("node_a") < F.col("node_b"), F.col("root_a") != F.col("root_b"),
-        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"),
-        (100 + percent) * reach >= percent * sizes,
-        (100 + percent) * differ <= (100 - percent) * sizes,
-    ]).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    links = links.union(saved(_verified(pairs, sets, percent), "pairs"))
+    similar = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
+        (100 + percent) * differ <= (100 - percent) * sizes)
+
+    def linked(left: DataFrame, right: DataFrame, condition: Column, name: str) -> DataFrame:
+        pairs = left.join(right, (left["gram"] == right["gram"]) & condition & similar)
+        pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+        for x in "ab":
+            pairs = pairs.join(classes.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "wide"))), x)
+        bits = F.zip_with("wide_a", "wide_b", lambda v, w: F.bit_count(v.bitwiseXOR(w)))
+        differ = F.aggregate(bits, F.lit(0), lambda total, bit: total + bit)
+        close = (F.size("wide_a") != F.size("wide_b")) | ((100 + percent) * differ <= (100 - percent) * sizes)
+        pairs = saved(pairs.where(close).select("a", "b"), f"{name}-pairs")
+        wanted = classes.join(pairs.select("a").union(pairs.select("b")).toDF("node"), "node", "left_semi")
+        return saved(_verified(pairs, saved(_sets_of(docs, wanted, n), f"{name}-sets"), percent), name)
+
+    left, right = sides(met)
+    links = linked(left.where("node_a = first_a"), right, F.col("node_a") != F.col("node_b"), "first")
+
+    left, right = sides(met.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    reach = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    apart = (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
+    links = links.union(linked(left, right, apart & ((100 + percent) * reach >= percent * sizes), "rest"))
 
     joined = (classes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
     least = joined.groupBy("root").agg(F.min("id").alias("component_id"))
