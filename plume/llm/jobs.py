@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plume.llm import decontamination, language, mixing, near_duplicates, ngram_model, repetition, url_filter, warc
+from plume.llm import decontamination, language, mixing, near_duplicates, ngram_model, repetition, url_filter, warc, wrappers
 from plume.session import new_scratch_dir
 from plume.sources.readers import read_table
 
@@ -68,3 +68,8 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     records = warc.resolve_revisits(warc.read_archives(spark, folder).drop("payload"))
     return records.select(F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
                           F.col("original_page_id").cast("long").alias("refers_to"))
+
+
+def page_articles(spark: SparkSession, base: str) -> DataFrame:
+    """The article text of every page."""
+    return wrappers.main_text(read_table(spark, base, "pages"))
