@@ -23,9 +23,11 @@ from plume.session import new_scratch_dir
 
 BEGIN, END = mix(np.array([1, 2], np.uint64))
 #: Text bytes per hash range, and the fewest ranges.
-RANGE_BYTES, LEAST_RANGES = 16 << 20, 64
+RANGE_BYTES, LEAST_RANGES = 32 << 20, 64
 #: Words that a task counts before it hands the counts on.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 4_000_000
+#: Counts are stored in one byte; those from here on stand in arrays of their own.
+FREQUENT = 255
 
 #: For each pair its words and count; for each word its count, how many words precede it, how often
 #: something follows it, and how many different words do so once, twice and more often.
@@ -46,7 +48,7 @@ def _summed(keys: np.ndarray, table: Table, sums: list[str]) -> tuple[np.ndarray
     at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
     if not len(at):
         return keys, table
-    return keys[at], {c: (np.add.reduceat(v[order], at, dtype=v.dtype) if c in sums else v[order][at])
+    return keys[at], {c: (np.add.reduceat(v[order], at, dtype=v.dtype) if c in sums else v[order[at]])
                       for c, v in table.items()}
 
 
@@ -157,7 +159,10 @@ class PairModel:
         first, second, text = _sequence(batch)
         count, before = self._look_up("words", "word", second, ["count", "before"])
         total, once, twice, more = self._look_up("words", "word", first, ["total", "once", "twice", "more"])
-        (pair,) = self._look_up("pairs", "pair", _pair_hash(first, second), ["count"])
+        hashes = _pair_hash(first, second)
+        (pair,) = self._look_up("pairs", "pair", hashes, ["count"])
+        often = pair == FREQUENT
+        (pair[often],) = self._look_up("frequent", "pair", hashes[often], ["count"])
 
         def rest(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
             return np.maximum(counts - np.append(0, discounts)[np.minimum(counts, 3).astype(int)], 0)
@@ -186,13 +191,15 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
         raise ValueError(f"the model is mapped into memory and needs a mounted folder, not {folder}")
     os.makedirs(folder, exist_ok=True)
     docs = docs.select(F.col(text_col).alias("text"))
-    ranges = LEAST_RANGES + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(LEAST_RANGES, size // RANGE_BYTES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
             first, second = (np.concatenate(x) for x in zip(*held))
+            held.clear()
             table = {"first": first, "second": second, "count": np.ones(len(first), np.uint32)}
             keys, table = _summed(_pair_hash(first, second), table, ["count"])
             order = np.argsort(table["first"])  # equal words side by side compress
@@ -203,7 +210,7 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
             size += len(held[-1][0])
             if size >= CHUNK_WORDS:
                 yield flush()
-                held, size = [], 0
+                size = 0
         if held:
             yield flush()
 
@@ -211,7 +218,9 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
         pairs = _unpacked(table["rows"], PAIR)
         keys, pairs = _summed(_pair_hash(pairs["first"], pairs["second"]), pairs, ["count"])
         counts = pairs["count"]
-        _store(folder, "pairs", key[0].as_py(), {"pair": keys, "count": counts})
+        often = counts >= FREQUENT
+        _store(folder, "pairs", key[0].as_py(), {"pair": keys, "count": np.minimum(counts, FREQUENT).astype(np.uint8)})
+        _store(folder, "frequent", key[0].as_py(), {"pair": keys[often], "count": counts[often]})
         one, none = np.ones(len(counts), np.uint32), np.zeros(len(counts), np.uint32)
         ahead = {"word": pairs["first"], "count": none, "before": none, "total": counts,
                  "once": (counts == 1).astype(np.uint32), "twice": (counts == 2).astype(np.uint32),
@@ -227,16 +236,14 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
         _store(folder, "words", key[0].as_py(), found)
         tally = _tally(found["before"][found["count"] > 0])
         return pa.table({"tokens": [int(found["count"].sum(dtype=np.int64))], "words": [int((found["count"] > 0).sum())],
-                         "pairs": [int(found["before"].sum(dtype=np.int64))], "tally": [tally.tolist()]})
-
-    spark = docs.sparkSession
-    table = f"{new_scratch_dir(spark, 'pair-counts')}/words"
-    docs.mapInArrow(count, _PACKED).groupBy("part").applyInArrow(merge_pairs, _PACKED).write.parquet(table)
-    packed = spark.read.parquet(table)
-    merged = packed.groupBy("part").applyInArrow(merge_words, "tokens long, words long, pairs long, tally array<long>")
-    tallies = [F.sum(F.col("tally")[k]) for k in range(4)]
-    tokens, known, pairs, *lower = (x or 0 for x in merged.agg(F.sum("tokens"), F.sum("words"), F.sum("pairs"), *tallies).first())
-    upper = [x or 0 for x in packed.agg(*tallies).first()]
+                         "pairs": [int(found["before"].sum(dtype=np.int64))],
+                         "tally": [[*tally.tolist(), *np.sum(table["tally"].to_pylist(), axis=0).tolist()]]})
+
+    merged = (docs.mapInArrow(count, _PACKED).groupBy("part").applyInArrow(merge_pairs, _PACKED)
+              .groupBy("part").applyInArrow(merge_words, "tokens long, words long, pairs long, tally array<long>"))
+    sums = [F.sum("tokens"), F.sum("words"), F.sum("pairs"), *(F.sum(F.col("tally")[k]) for k in range(8))]
+    tokens, known, pairs, *tally = (x or 0 for x in merged.agg(*sums).first())
+    lower, upper = tally[:4], tally[4:]
     return PairModel(folder, ranges, tokens, known, pairs, _discounts(upper), _discounts(lower),
                      np.array([lower[0], lower[1], known - lower[0] - lower[1]]))
 
