@@ -150,37 +150,45 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     signed = saved(_signatures(docs, n, percent), "signed")
     classes = saved(signed.where("n > 0").groupBy("node").agg(
         F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "sketch", "wide", "prefix"))), "classes")
-    grams = classes.select("node", F.posexplode("prefix").alias("place", "gram")).repartition("gram")
-    shared = grams.groupBy("gram").agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
-    met = saved(grams.join(shared, "gram").join(classes.select("node", "n", "sketch"), "node"), "met")
-
-    def sides(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return tuple(df.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in df.columns if c != "gram")) for x in "ab")
+    grams = classes.select("node", "n", F.posexplode("prefix").alias("place", "gram")).repartition("gram")
+    shared = grams.groupBy("gram").agg(F.min(F.struct("node", "n")).alias("first"), F.count("*").alias("size"))
+    met = saved(grams.join(shared.where("size > 1"), "gram"), "met")
 
     sizes = F.col("n_a") + F.col("n_b")
+    near_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+
+    def few_differ(bits: Column) -> Column:
+        return (100 + percent) * bits <= (100 - percent) * sizes
+
     differ = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
-    similar = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
-        (100 + percent) * differ <= (100 - percent) * sizes)
+    bits = F.zip_with("wide_a", "wide_b", lambda v, w: F.bit_count(v.bitwiseXOR(w)))
+    wide_differ = F.aggregate(bits, F.lit(0), lambda total, bit: total + bit)
 
-    def linked(left: DataFrame, right: DataFrame, condition: Column, name: str) -> DataFrame:
-        pairs = left.join(right, (left["gram"] == right["gram"]) & condition & similar)
-        pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
         for x in "ab":
-            pairs = pairs.join(classes.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "wide"))), x)
-        bits = F.zip_with("wide_a", "wide_b", lambda v, w: F.bit_count(v.bitwiseXOR(w)))
-        differ = F.aggregate(bits, F.lit(0), lambda total, bit: total + bit)
-        close = (F.size("wide_a") != F.size("wide_b")) | ((100 + percent) * differ <= (100 - percent) * sizes)
+            own = classes.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "sketch", "wide")))
+            pairs = pairs.join(own, x)
+        close = few_differ(differ) & ((F.size("wide_a") != F.size("wide_b")) | few_differ(wide_differ))
         pairs = saved(pairs.where(close).select("a", "b"), f"{name}-pairs")
         wanted = classes.join(pairs.select("a").union(pairs.select("b")).toDF("node"), "node", "left_semi")
         return saved(_verified(pairs, saved(_sets_of(docs, wanted, n), f"{name}-sets"), percent), name)
 
-    left, right = sides(met)
-    links = linked(left.where("node_a = first_a"), right, F.col("node_a") != F.col("node_b"), "first")
-
-    left, right = sides(met.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    firsts = met.select(F.col("first.node").alias("a"), F.col("first.n").alias("n_a"), F.col("node").alias("b"),
+                        F.col("n").alias("n_b"))
+    links = linked(firsts.where((F.col("a") != F.col("b")) & near_size).select("a", "b").distinct(), "first")
+
+    # Grams of two classes are done. Of the others only those whose classes are still apart matter.
+    apart = (met.where("size > 2").select("gram", "node", "n", "place").join(components(links), "node", "left")
+             .withColumn("root", F.coalesce("root", "node")))
+    several = apart.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = saved(apart.join(several.select("gram"), "gram", "left_semi")
+                  .join(classes.select("node", "sketch"), "node"), "apart")
+    left, right = (apart.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in apart.columns if c != "gram")) for x in "ab")
     reach = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    apart = (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
-    links = links.union(linked(left, right, apart & ((100 + percent) * reach >= percent * sizes), "rest"))
+    pairs = left.join(right, (left["gram"] == right["gram"]) & (F.col("node_a") < F.col("node_b"))
+                      & (F.col("root_a") != F.col("root_b")) & near_size
+                      & ((100 + percent) * reach >= percent * sizes) & few_differ(differ))
+    links = links.union(linked(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), "rest"))
 
     joined = (classes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
     least = joined.groupBy("root").agg(F.min("id").alias("component_id"))
