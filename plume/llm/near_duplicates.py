@@ -221,8 +221,9 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "d
     Blank documents are no copies of each other and stay. Of rows equal in id and text one stays.
     """
     found = _grouped(_keyed(docs, id_col, text_col), n, percent)
-    first = found.where("n > 0").groupBy("root").agg(F.min(F.struct("id", "text_key")).alias("first"))
-    stay = first.select("first.*").union(found.where("n = 0").select("id", "text_key")).select(
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "text_key")
+    first = found.where("n > 0").groupBy("root").agg(F.min(order).alias("first"))
+    stay = first.select("first.id", "first.text_key").union(found.where("n = 0").select("id", "text_key")).select(
         F.col("id").alias("_id"), F.col("text_key").alias("_text_key"))
     keyed = docs.withColumn("_key", F.xxhash64(text_col))
     same = [keyed["_key"] == F.col("_text_key"), keyed[id_col].eqNullSafe(F.col("_id"))]
