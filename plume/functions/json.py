@@ -2,8 +2,9 @@
 
 ``try_parse_json`` rejects single quotes, bare words, bad escapes, trailing
 commas and repeated keys at any depth, but stops reading after the first value,
-so ``{"a":1} // note`` would pass. Wrapping the text in ``[`` ``]`` and
-requiring exactly one element closes that gap. A second, lenient parse that
+so ``{"a":1} // note`` would pass. The text must therefore parse both as the only
+element of an array and as a member of an object: what follows a first value can
+close one of them early, never both. A second, lenient parse that
 keeps repeated keys tells a syntax error apart from a repeated key.
 """
 
@@ -22,25 +23,34 @@ STRICT_JSON_OPTIONS = {
 }
 
 
+#: JSON's own white space.
+_SPACE = r"[ \t\n\r]*"
+
+
 def _wrapped(doc: Column) -> Column:
     return F.concat(F.lit("["), doc, F.lit("]"))
 
 
+def _member(doc: Column) -> Column:
+    return F.concat(F.lit('{"v":'), doc, F.lit("}"))
+
+
 def json_syntax_ok(doc: Column) -> Column:
     """True if ``doc`` is exactly one standard JSON value (repeated keys allowed)."""
     parts = F.from_json(_wrapped(doc), "array<string>", STRICT_JSON_OPTIONS)
-    return F.coalesce(F.size(parts) == 1, F.lit(False))
+    member = F.from_json(_member(doc), "map<string,string>", STRICT_JSON_OPTIONS)
+    return F.coalesce((F.size(parts) == 1) & member.isNotNull(), F.lit(False))
 
 
 def json_value(doc: Column) -> Column:
     """``doc`` as a VARIANT if it is one standard JSON value without repeated keys, else NULL."""
     arr = F.try_variant_get(F.try_parse_json(_wrapped(doc)), "$", "array<variant>")
-    return F.when(F.size(arr) == 1, F.element_at(arr, 1))
+    return F.when((F.size(arr) == 1) & F.try_parse_json(_member(doc)).isNotNull(), F.element_at(arr, 1))
 
 
 def is_object_text(doc: Column) -> Column:
     """True when the first non-blank character is ``{`` (for valid JSON: an object)."""
-    return F.ltrim(doc).startswith("{")
+    return doc.rlike(rf"\A{_SPACE}\{{")
 
 
 def json_reject_reason(doc: Column, empty_reason: str = "syntax") -> Column:
@@ -49,7 +59,7 @@ def json_reject_reason(doc: Column, empty_reason: str = "syntax") -> Column:
     Reasons, first failing wins: ``empty_reason`` for empty or blank text,
     ``syntax``, ``duplicate_key``, ``not_object``.
     """
-    blank = F.coalesce(F.trim(doc) == "", F.lit(True))
+    blank = F.coalesce(doc.rlike(rf"\A{_SPACE}\z"), F.lit(True))
     v = json_value(doc)
     # The lenient syntax parse runs only for rows the strict parse rejects.
     return (

@@ -26,6 +26,17 @@ def drop_header_rows(flights: DataFrame) -> DataFrame:
     return flights.where(~is_header_row())
 
 
+def data_rows(flights: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of all rows but header copies, reading only them (and Origin) from most rows.
+
+    Only a row whose Origin is the text ``Origin`` can be a header, so only such
+    rows are compared in full.
+    """
+    maybe = F.col("Origin") == "Origin"
+    plain = flights.where(~F.coalesce(maybe, F.lit(False))).select(*columns)
+    return plain.union(drop_header_rows(flights.where(maybe)).select(*columns))
+
+
 def taxi_observations(flights: DataFrame) -> DataFrame:
     """Unpivots each flight into 0-2 taxi observations ``(airport, minutes, role)``.
 
@@ -87,13 +98,14 @@ def valid_origin(flights: DataFrame) -> Column:
 
 def departures_by_origin(flights: DataFrame) -> DataFrame:
     """Departures per origin as written: rows with a non-null Year, so 0 is possible."""
-    rows = drop_header_rows(flights).where(valid_origin(flights))
+    rows = data_rows(flights, "Origin", "Year").where(F.col("Origin").isNotNull() & (F.col("Origin") != "NA"))
     return rows.groupBy(F.col("Origin").alias("origin")).agg(F.count("Year").alias("departures"))
 
 
 def late_counts(flights: DataFrame, keys: dict[str, Column], strict: bool = False) -> DataFrame:
     """Late departures per key; rows with a NULL key part are skipped."""
-    late = late_departures(drop_header_rows(flights), strict)
+    # A header's delay does not parse, so only the strict reading has to drop headers first.
+    late = late_departures(drop_header_rows(flights) if strict else flights, strict)
     cond = reduce(lambda a, b: a & b, [c.isNotNull() for c in keys.values()])
     return late.where(cond).groupBy(*[c.alias(n) for n, c in keys.items()]).agg(
         F.count(F.lit(1)).alias("late_count"))

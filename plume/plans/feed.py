@@ -105,8 +105,8 @@ FLIGHT_FEED_INGEST_SQL = "SELECT file_name, line_no, received_at, " + ", ".join(
 
 
 def combined_flights(spark: SparkSession, base: str) -> DataFrame:
-    """Yearly flight rows (header copies dropped) together with the feed's distinct flight lines."""
-    yearly = fo.drop_header_rows(read_table(spark, base, "flights")).select(*FLIGHT_COLUMNS)
+    """Yearly flight rows, header copies included, together with the feed's distinct flight lines."""
+    yearly = read_table(spark, base, "flights").select(*FLIGHT_COLUMNS)
     return yearly.unionByName(feed_flights(feed_table(spark, base)).select(*FLIGHT_COLUMNS))
 
 

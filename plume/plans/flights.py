@@ -151,7 +151,7 @@ FROM ({DEPARTURES_BY_ORIGIN_SQL}) d"""
 
 def busiest_routes(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` most flown directed (origin, dest) routes."""
-    rows = fo.drop_header_rows(flights_table(spark, base))
+    rows = fo.data_rows(flights_table(spark, base), "Origin", "Dest")
     ok = fo.valid_origin(rows) & F.col("Dest").isNotNull() & (F.col("Dest") != "NA")
     routes = rows.where(ok).groupBy(F.col("Origin").alias("origin"), F.col("Dest").alias("dest")).agg(
         F.count(F.lit(1)).alias("flights"))
@@ -166,7 +166,7 @@ GROUP BY Origin, Dest ORDER BY flights DESC, origin, dest LIMIT 10"""
 
 def approx_distinct_destinations(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct destinations per origin (HyperLogLog++, 1% relative error)."""
-    rows = fo.drop_header_rows(flights_table(spark, base))
+    rows = fo.data_rows(flights_table(spark, base), "Origin", "Dest")
     ok = fo.valid_origin(rows) & F.col("Dest").isNotNull() & (F.col("Dest") != "NA")
     return rows.where(ok).groupBy(F.col("Origin").alias("origin")).agg(
         F.approx_count_distinct("Dest", 0.01).cast("bigint").alias("n_dest"))
@@ -176,7 +176,7 @@ def approx_distinct_destinations(spark: SparkSession, base: str) -> DataFrame:
 
 def late_departures(spark: SparkSession, base: str) -> DataFrame:
     """Every flight row that departed late, unchanged."""
-    return fo.late_departures(fo.drop_header_rows(flights_table(spark, base)))
+    return fo.late_departures(flights_table(spark, base))
 
 
 LATE_DEPARTURES_SQL = f"SELECT {', '.join(FLIGHT_COLUMNS)} FROM {SQL_LATE_ROWS} l"
@@ -238,7 +238,7 @@ WHERE Origin IS NOT NULL AND Origin <> 'NA' AND Dest IS NOT NULL AND Dest <> 'NA
 
 def late_rate_by_origin(spark: SparkSession, base: str) -> DataFrame:
     """Share of parseable departures that left late, per origin."""
-    rows = fo.drop_header_rows(flights_table(spark, base))
+    rows = flights_table(spark, base)  # a header's delay does not parse
     delay = strict_int(F.col("DepDelay"))
     part = rows.where(fo.valid_origin(rows) & delay.isNotNull())
     return part.groupBy(F.col("Origin").alias("origin")).agg(
@@ -256,7 +256,7 @@ SELECT origin, departures, late_count, CAST(late_count AS DOUBLE) / departures A
 
 def monthly_late_departures(spark: SparkSession, base: str) -> DataFrame:
     """Late departures and their mean delay per calendar month (1-12)."""
-    late = fo.late_departures(fo.drop_header_rows(flights_table(spark, base)))
+    late = fo.late_departures(flights_table(spark, base))
     month = strict_int(F.col("Month"))
     late = late.where(month.between(1, 12))
     return late.groupBy(month.alias("month")).agg(

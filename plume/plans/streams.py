@@ -21,24 +21,22 @@ def stream_flight_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The flight store after ingesting every delivered feed line as a stream."""
     paths = jobs.StreamPaths(new_scratch_dir(spark, "feed-ingest"))
     _run(jobs.flight_feed_ingest_stream(spark, table_path(base, "flight_feed"), paths))
-    return spark.read.parquet(paths.table("flights_store")).select(
-        "file_name", "line_no", "received_at", *FLIGHT_COLUMNS)
+    schema = ["file_name string", "line_no bigint", "received_at timestamp_ntz", *(f"{c} string" for c in FLIGHT_COLUMNS)]
+    return jobs.flight_store(paths).read(spark, ", ".join(schema))
 
 
 def stream_late_origins(spark: SparkSession, base: str) -> DataFrame:
     """Late-departure counts per origin over the streamed feed."""
     paths = jobs.StreamPaths(new_scratch_dir(spark, "late-origins"))
-    _run(jobs.late_origins_stream(spark, table_path(base, "flight_feed"), paths))
-    return KeyedBatchTable(paths.table("late_origins"), ["origin"]).current(
-        spark, "origin string, late_count bigint")
+    _run(jobs.late_lines_stream(spark, table_path(base, "flight_feed"), paths))
+    return jobs.late_counts(spark, paths, "origin")
 
 
 def stream_daily_late_departures(spark: SparkSession, base: str) -> DataFrame:
     """Late departures per flight date and origin over the streamed feed."""
     paths = jobs.StreamPaths(new_scratch_dir(spark, "daily-late"))
-    _run(jobs.daily_late_departures_stream(spark, table_path(base, "flight_feed"), paths))
-    return KeyedBatchTable(paths.table("daily_late"), ["flight_date", "origin"]).current(
-        spark, "flight_date date, origin string, late_count bigint")
+    _run(jobs.late_lines_stream(spark, table_path(base, "flight_feed"), paths))
+    return jobs.late_counts(spark, paths, "flight_date", "origin")
 
 
 def stream_colike_pair_counts(spark: SparkSession, base: str) -> DataFrame:

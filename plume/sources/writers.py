@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
+
+#: Blanks around a value belong to it.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Headerless tab-separated lines, one per row; fails if ``path`` exists."""
-    df.write.mode(mode).option("sep", "\t").option("header", "false").csv(path)
+    """Headerless tab-separated lines, one per row, values as they are; fails if ``path`` exists."""
+    values = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in df.columns]
+    write_lines(df.select(F.concat_ws("\t", *values).alias("value")), path, mode)
 
 
 def write_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -18,7 +22,7 @@ def write_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def write_membership_csv(membership: DataFrame, path: str, mode: str = "overwrite") -> None:
     """A community assignment as CSV with columns ``vertex`` and ``group``."""
     (membership.selectExpr("vertex", "community AS `group`")
-     .write.mode(mode).option("header", "true").csv(path))
+     .write.mode(mode).option("header", "true").options(**KEEP_BLANKS).csv(path))
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite", keep_nulls: bool = True) -> None:
@@ -29,4 +33,4 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite", keep_nul
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """CSV with a header line, quoting values that hold commas, quotes or line breaks."""
     (df.write.mode(mode).option("header", str(header).lower())
-     .option("quote", '"').option("escape", '"').csv(path))
+     .option("quote", '"').option("escape", '"').options(**KEEP_BLANKS).csv(path))

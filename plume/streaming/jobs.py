@@ -57,18 +57,9 @@ def _start(df: DataFrame, sink, checkpoint: str, output_mode: str, available_now
 
 # ---------------------------------------------------------------- flight feed
 
-def feed_flight_lines(feed: DataFrame, dedupe_delay: str = "7 days") -> DataFrame:
-    """Streaming flight lines of the feed, one per (file_name, line_no).
-
-    Copies of a line are equal rows (same received_at), so deduplication within
-    a watermark on received_at is exact while its state stays bounded.
-    """
-    parsed = fo.parse_flight_lines(feed).where(F.col("kind") == "flight")
-    # Watermarks need a zoned timestamp; the cast keeps the order of arrival times.
-    parsed = parsed.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-    return (parsed.withWatermark("_event_time", dedupe_delay)
-            .dropDuplicatesWithinWatermark(["file_name", "line_no"])
-            .select("file_name", "line_no", "received_at", *FLIGHT_COLUMNS))
+def flight_store(paths: StreamPaths) -> AppendOnceTable:
+    """Every flight line of the feed once."""
+    return AppendOnceTable(paths.table("flights_store"), ["file_name", "line_no"], partition_by=["received_date"])
 
 
 def flight_feed_ingest_stream(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,
@@ -80,7 +71,7 @@ def flight_feed_ingest_stream(spark: SparkSession, source: str, paths: StreamPat
     Both tables are partitioned by arrival date; copies of a line arrive with
     the same ``received_at``, so a re-delivery is checked against its own
     partitions only."""
-    store = AppendOnceTable(paths.table("flights_store"), ["file_name", "line_no"], partition_by=["received_date"])
+    store = flight_store(paths)
     quarantine = AppendOnceTable(paths.table("quarantine"), ["file_name", "line_no"], partition_by=["received_date"])
     feed = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
 
@@ -97,31 +88,42 @@ def flight_feed_ingest_stream(spark: SparkSession, source: str, paths: StreamPat
     return _start(feed, sink, paths.checkpoint, "append", available_now, processing_time)
 
 
-def late_origins_stream(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
-    """Running late-departure counts per origin, updated in ``late_origins`` each batch."""
-    table = KeyedBatchTable(paths.table("late_origins"), ["origin"])
-    lines = feed_flight_lines(read_stream(spark, source, FEED_SCHEMA))
-    late = lines.where((strict_int(F.col("DepDelay")) > 0) & F.col("Origin").isNotNull())
-    counts = late.groupBy(F.col("Origin").alias("origin")).agg(F.count(F.lit(1)).alias("late_count"))
-    return _start(counts, table.write_batch, paths.checkpoint, "update", available_now, processing_time)
-
-
 def flight_date(df: DataFrame) -> F.Column:
     """Date from Year, Month, DayofMonth (trimmed integers); NULL if not a valid date."""
     return F.try_make_timestamp(strict_int(F.col("Year")), strict_int(F.col("Month")),
                                 strict_int(F.col("DayofMonth")), F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
-def daily_late_departures_stream(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,
-                                 processing_time: str | None = None) -> StreamingQuery:
-    """Late departures per (flight_date, origin); a late file updates the days it touches."""
-    table = KeyedBatchTable(paths.table("daily_late"), ["flight_date", "origin"])
-    lines = feed_flight_lines(read_stream(spark, source, FEED_SCHEMA))
-    late = lines.where((strict_int(F.col("DepDelay")) > 0) & F.col("Origin").isNotNull())
-    late = late.withColumn("flight_date", flight_date(late)).where(F.col("flight_date").isNotNull())
-    counts = late.groupBy("flight_date", F.col("Origin").alias("origin")).agg(F.count(F.lit(1)).alias("late_count"))
-    return _start(counts, table.write_batch, paths.checkpoint, "update", available_now, processing_time)
+def late_line_store(paths: StreamPaths) -> AppendOnceTable:
+    """Late departures of the feed, each delivered line once."""
+    return AppendOnceTable(paths.table("late_lines"), ["file_name", "line_no"], partition_by=["received_date"])
+
+
+def late_lines_stream(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Appends the feed's late departures to ``late_lines``, whenever their file arrives.
+
+    A line that the store holds is skipped, so repeated deliveries and replayed
+    batches change nothing, and no file is ever too late to count.
+    """
+    store = late_line_store(paths)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.groupBy("file_name", "line_no").agg(
+            F.min_by("value", "received_at").alias("value"), F.min("received_at").alias("received_at"))
+        flights = fo.parse_flight_lines(lines).where(F.col("kind") == "flight")
+        late = flights.where((strict_int(F.col("DepDelay")) > 0) & F.col("Origin").isNotNull())
+        store.append(late.select(F.to_date("received_at").alias("received_date"), "file_name", "line_no",
+                                 flight_date(late).alias("flight_date"), F.col("Origin").alias("origin")))
+
+    return _start(read_stream(spark, source, FEED_SCHEMA), sink, paths.checkpoint, "append", available_now,
+                  processing_time)
+
+
+def late_counts(spark: SparkSession, paths: StreamPaths, *keys: str) -> DataFrame:
+    """Late departures so far for each combination of ``keys``, all of them present."""
+    lines = late_line_store(paths).read(spark, "flight_date date, origin string")
+    return lines.dropna(subset=list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("late_count"))
 
 
 # ---------------------------------------------------------------- likes

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
 
 
+def no_files_yet(error: AnalysisException) -> bool:
+    """Whether reading failed because nothing has been written so far."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class KeyedBatchTable:
     """A table of keyed rows written one micro-batch per folder.
 
@@ -26,8 +31,8 @@ class KeyedBatchTable:
         """Latest row per key over all batches (``max_by`` combines map-side)."""
         try:
             rows = spark.read.parquet(self.path)
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or not no_files_yet(error):
                 raise
             return spark.createDataFrame([], schema)
         values = [c for c in rows.columns if c not in self.keys and c != "batch"]
@@ -41,13 +46,10 @@ class AppendOnceTable:
     Used for stores that downstream jobs read; the anti-join on the key makes
     a replayed or re-delivered batch add nothing. With ``partition_by`` (columns
     that copies of a row share, such as an arrival date), the store is written
-    in those partitions and the anti-join reads only the partitions present in
-    the batch, as long as the batch spans at most ``max_pruned_partitions`` of
-    them; a wider batch is checked against the whole store.
+    in those partitions and the anti-join reads only the partitions between the
+    batch's lowest and highest.
     """
 
-    max_pruned_partitions = 1000
-
     def __init__(self, path: str, keys: Sequence[str], fmt: str = "parquet",
                  partition_by: Sequence[str] = ()):
         self.path = path.rstrip("/")
@@ -58,7 +60,9 @@ class AppendOnceTable:
     def existing_keys(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.format(self.fmt).load(self.path).select(*self.partition_by, *self.keys)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not no_files_yet(error):
+                raise
             return None
 
     def new_rows(self, rows: DataFrame) -> DataFrame:
@@ -68,10 +72,11 @@ class AppendOnceTable:
             return rows
         if len(self.partition_by) == 1:
             col = self.partition_by[0]
-            parts = [r[0] for r in rows.select(col).distinct().limit(self.max_pruned_partitions + 1).collect()]
-            if len(parts) <= self.max_pruned_partitions:
-                have = have.where(F.col(col).isin(parts))
-        return rows.join(have, self.partition_by + self.keys, "left_anti")
+            low, high = rows.agg(F.min(col), F.max(col)).first()
+            if low is not None:
+                have = have.where(F.col(col).between(F.lit(low), F.lit(high)) | F.col(col).isNull())
+        same = [rows[c].eqNullSafe(have[c]) for c in self.partition_by + self.keys]
+        return rows.join(have, same, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         self.write(self.new_rows(rows))
@@ -82,5 +87,12 @@ class AppendOnceTable:
             writer = writer.partitionBy(*self.partition_by)
         writer.save(self.path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format(self.fmt).load(self.path)
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The columns of ``schema``; no rows before the first write."""
+        try:
+            rows = spark.read.format(self.fmt).load(self.path)
+        except AnalysisException as error:
+            if not no_files_yet(error):
+                raise
+            return spark.createDataFrame([], schema)
+        return rows.select(*spark.createDataFrame([], schema).columns)

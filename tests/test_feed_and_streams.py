@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from plume.plans import feed
+from plume.plans import feed, streams
 from plume.schemas import FEED_SCHEMA, FLIGHT_COLUMNS, FLIGHT_HEADER_LINE, POST_CHANGES_SCHEMA
 from plume.streaming import jobs
 from plume.streaming.sinks import KeyedBatchTable
@@ -61,18 +61,25 @@ def test_stream_ingest_survives_restart_and_redelivery(spark, scratch, deliverie
     assert sorted(tuple(r) for r in store.select(*batch.columns).collect()) == sorted(tuple(r) for r in batch.collect())
 
 
-def test_stream_late_counts_and_days(spark, scratch, deliveries):
+def test_stream_counts_files_that_arrive_weeks_late(spark, scratch, deliveries):
     src = os.path.join(scratch, "landing")
-    write_files(spark, src, deliveries)
-    p1 = jobs.StreamPaths(os.path.join(scratch, "late"))
-    jobs.late_origins_stream(spark, src + "/*", p1).awaitTermination()
-    got = {r.origin: r.late_count for r in KeyedBatchTable(p1.table("late_origins"), ["origin"]).current(spark).collect()}
-    assert got == {"ATL": 2, "NA": 1}
-    p2 = jobs.StreamPaths(os.path.join(scratch, "daily"))
-    jobs.daily_late_departures_stream(spark, src + "/*", p2).awaitTermination()
-    got = {(str(r.flight_date), r.origin): r.late_count
-           for r in KeyedBatchTable(p2.table("daily_late"), ["flight_date", "origin"]).current(spark).collect()}
-    assert got == {("2009-01-01", "ATL"): 1, ("2009-01-02", "ATL"): 1, ("2009-01-31", "NA"): 1}
+    paths = jobs.StreamPaths(os.path.join(scratch, "late"))
+    write_files(spark, src, [deliveries[1]])
+    jobs.late_lines_stream(spark, src + "/*", paths).awaitTermination()
+    # The next run delivers a file 20 days older than the first, twice.
+    for i in (1, 2):
+        spark.createDataFrame(deliveries[0], FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"delivery={i}"))
+    jobs.late_lines_stream(spark, src + "/*", paths).awaitTermination()
+    assert dict(map(tuple, jobs.late_counts(spark, paths, "origin").collect())) == {"ATL": 2, "NA": 1}
+    days = {(str(r.flight_date), r.origin): r.late_count
+            for r in jobs.late_counts(spark, paths, "flight_date", "origin").collect()}
+    assert days == {("2009-01-01", "ATL"): 1, ("2009-01-02", "ATL"): 1, ("2009-01-31", "NA"): 1}
+
+
+def test_empty_feed_gives_empty_tables(spark, scratch):
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(os.path.join(scratch, "flight_feed.parquet"))
+    assert streams.stream_flight_feed_ingest(spark, scratch).count() == 0
+    assert streams.stream_late_origins(spark, scratch).count() == 0
 
 
 def test_stream_upsert_ignores_late_older_change_and_replays(spark, scratch):
