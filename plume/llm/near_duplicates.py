@@ -9,7 +9,9 @@ their union; a group is everything reachable over links. The join is exact:
 3. Within the classes that share a prefix n-gram, each is compared with one of
    them first. In a large group of copies this joins most of the group with as
    many comparisons as it has members.
-4. Only classes still apart are joined with each other. Pairs must pass the
+4. Where many classes that share an n-gram are still apart, they are dealt into
+   blocks and compared within these, which joins groups of looser copies.
+5. Only classes still apart are joined with each other. Pairs must pass the
    length, position and suffix filters, then are verified once on whole sets.
 """
 
@@ -32,6 +34,8 @@ SLOTS = 1 << 22
 #: 64-bit words of the parity sketch behind the suffix filter. Sets of over LONG members, which
 #: fill it, have a second one that grows with them.
 SKETCH, LONG = 8, 1024
+#: Classes in a block. Links to a few of them are enough to hold a group of copies together.
+BLOCK = 64
 
 
 def gram_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -178,17 +182,33 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     links = linked(firsts.where((F.col("a") != F.col("b")) & near_size).select("a", "b").distinct(), "first")
 
     # Grams of two classes are done. Of the others only those whose classes are still apart matter.
-    apart = (met.where("size > 2").select("gram", "node", "n", "place").join(components(links), "node", "left")
-             .withColumn("root", F.coalesce("root", "node")))
-    several = apart.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    apart = saved(apart.join(several.select("gram"), "gram", "left_semi")
-                  .join(classes.select("node", "sketch"), "node"), "apart")
-    left, right = (apart.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in apart.columns if c != "gram")) for x in "ab")
+    def still_apart(links: DataFrame, name: str) -> DataFrame:
+        rows = (met.where("size > 2").select("gram", "node", "n", "place", "size")
+                .join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
+        several = rows.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        return saved(rows.join(several.select("gram"), "gram", "left_semi")
+                     .join(classes.select("node", "sketch"), "node"), name)
+
+    def pairs_within(rows: DataFrame, *keys: str) -> DataFrame:
+        left, right = (rows.select(*keys, *(F.col(c).alias(f"{c}_{x}") for c in rows.columns if c not in keys)) for x in "ab")
+        return left.join(right, list(keys)).where(
+            (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & near_size & few_differ(differ))
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+    apart = still_apart(links, "apart")
+    if apart.where(F.col("size") > BLOCK).head(1):
+        # Each class goes into one block, by the most common of its grams.
+        homes = apart.groupBy("node").agg(F.max(F.struct("size", "gram")).alias("home"), *(
+            F.first(c).alias(c) for c in ("n", "root", "sketch")))
+        block = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.size") / BLOCK))
+        homes = homes.select("home.gram", block.alias("block"), "node", "n", "root", "sketch")
+        links = links.union(linked(ends(pairs_within(homes, "gram", "block")), "blocks"))
+        apart = still_apart(links, "apart-after-blocks")
     reach = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    pairs = left.join(right, (left["gram"] == right["gram"]) & (F.col("node_a") < F.col("node_b"))
-                      & (F.col("root_a") != F.col("root_b")) & near_size
-                      & ((100 + percent) * reach >= percent * sizes) & few_differ(differ))
-    links = links.union(linked(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), "rest"))
+    pairs = pairs_within(apart, "gram").where((100 + percent) * reach >= percent * sizes)
+    links = links.union(linked(ends(pairs), "rest"))
 
     joined = (classes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
     least = joined.groupBy("root").agg(F.min("id").alias("component_id"))
