@@ -1,14 +1,16 @@
 """Command line: ``python -m plume JOB ARGS...``.
 
 Jobs that read a flight or like file take ``INPUT OUTPUT``; jobs over a folder
-of tables take ``TABLES_DIR OUTPUT``. Outputs are new folders.
+of tables take ``TABLES_DIR OUTPUT``. Jobs that set unusable rows aside take a
+third folder for them. Outputs are new folders. On a cluster, submit this file
+with ``spark-submit``; its master and settings hold.
 """
 
 from __future__ import annotations
 
 import sys
 
-from plume.session import build_session, new_scratch_dir
+from plume.session import job_session
 
 
 def _communities(spark, edges_path, output):
@@ -23,8 +25,9 @@ def _communities(spark, edges_path, output):
 
 def _likes_to_communities(spark, likes_path, output):
     from plume.plans.communities import likes_to_community_graph_job
+    from plume.sources.readers import read_like_lines
 
-    likes_to_community_graph_job(spark, spark.read.parquet(likes_path), output, f"{output}/_state")
+    likes_to_community_graph_job(spark, read_like_lines(spark, likes_path), output, f"{output}/_state")
 
 
 def _jobs():
@@ -44,15 +47,27 @@ def _jobs():
     }
 
 
+def _jobs_with_rejects():
+    from plume.plans import colike, documents
+
+    return {
+        "valid-like-records": colike.valid_like_records_job,
+        "ingest-documents": documents.ingest_documents_job,
+        "shred-documents": documents.shred_documents_job,
+        "patch-documents": documents.patch_documents_job,
+        "xml-to-table": documents.xml_to_table_job,
+    }
+
+
 def main(argv: list[str]) -> int:
-    jobs = _jobs()
-    if len(argv) != 3 or argv[0] not in jobs:
+    jobs, with_rejects = _jobs(), _jobs_with_rejects()
+    job = (jobs if len(argv) == 3 else with_rejects if len(argv) == 4 else {}).get(argv[0] if argv else "")
+    if job is None:
         print(__doc__)
         print("jobs:", ", ".join(sorted(jobs)))
+        print("jobs with a folder for unusable rows:", ", ".join(sorted(with_rejects)))
         return 2
-    spark = build_session(app_name=f"plume {argv[0]}")
-    new_scratch_dir(spark, "cli")
-    jobs[argv[0]](spark, argv[1], argv[2])
+    job(job_session(f"plume {argv[0]}"), *argv[1:])
     return 0
 
 

@@ -66,8 +66,12 @@ def count_field(v: Column, path: str, default: int = 0) -> Column:
     x = field(v, path)
     t = variant_type(x)
     as_text = F.trim(F.try_variant_get(x, "$", "string"))
+    # Numbers written without exponent keep all their digits; the others are doubles.
+    written, double = F.to_json(x), F.try_variant_get(x, "$", "double")
+    plain = written.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
     value = (F.when(t == "integer", F.try_variant_get(x, "$", "bigint"))
-             .when(t == "number", F.try_variant_get(x, "$", "double").try_cast("bigint"))
+             .when((t == "number") & plain, F.regexp_extract(written, "^-?[0-9]+", 0).try_cast("bigint"))
+             .when((t == "number") & (double >= -2.0**63) & (double < 2.0**63), double.try_cast("bigint"))
              .when((t == "string") & as_text.rlike(INTEGER_PATTERN), as_text.try_cast("bigint")))
     return F.coalesce(value, F.lit(default).cast("bigint"))
 
@@ -132,23 +136,44 @@ def profile_keys(accepted: DataFrame, text: str = "body") -> DataFrame:
     return kv.groupBy("key", kind.alias("value_type")).agg(F.count(F.lit(1)).alias("n_docs"))
 
 
-def canonical_json(v: Column) -> Column:
-    """A text equal for structurally equal JSON values.
+#: The parts of a JSON text: a string, a number, or what stands between them.
+JSON_PARTS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+\-]*+|[^"0-9\-]++'
 
-    VARIANT keeps object keys sorted and decimals at their smallest scale; the
-    one remaining difference, a double that prints as ``1000.0`` where an
-    integer prints ``1000``, is removed here.
+
+def _exact_number(token: Column) -> Column:
+    """A JSON number as its digits without outer zeros and a power of ten, equal for equal values."""
+    whole, fraction, power = (F.regexp_extract(token, r"^-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$", k)
+                              for k in (1, 2, 3))
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    short = F.regexp_replace(digits, "0+$", "")
+    exponent = (F.when(power == "", F.lit("0")).otherwise(power).try_cast("decimal(30,0)")
+                - F.length(fraction) + F.length(digits) - F.length(short))
+    sign = F.when(token.startswith("-"), "-").otherwise("")
+    return F.when(short == "", "0").otherwise(
+        F.concat(sign, short, F.lit("e"), F.coalesce(exponent.cast("string"), power)))
+
+
+def canonical_json(text: Column) -> Column:
+    """A text equal for structurally equal JSON texts.
+
+    Numbers become strings of their exact value and all other strings get a
+    mark that tells them apart, before VARIANT sorts the keys and resolves escapes.
     """
-    return F.regexp_replace(F.to_json(v), r"(?<=[:\[,])(-?[0-9]+)\.0(?=[,\]}])", "$1")
+    def part(p: Column) -> Column:
+        return (F.when(p.startswith('"'), F.concat(F.lit('"s'), F.substr(p, F.lit(2))))
+                .when(p.rlike("^[-0-9]"), F.concat(F.lit('"n'), _exact_number(p), F.lit('"'))).otherwise(p))
+
+    parts = F.regexp_extract_all(text, F.lit(JSON_PARTS), F.lit(0))
+    return F.to_json(F.try_parse_json(F.array_join(F.transform(parts, part), "")))
 
 
-def duplicate_groups(accepted: DataFrame) -> DataFrame:
+def duplicate_groups(accepted: DataFrame, text: str = "body") -> DataFrame:
     """Groups of equal documents: smallest doc_id and number of copies.
 
     Groups are keyed by a SHA-256 of the canonical text, so the shuffle moves
     32 bytes per document, and min/count combine map-side for hot groups.
     """
-    key = F.sha2(canonical_json(F.col("v")), 256)
+    key = F.sha2(canonical_json(F.col(text)), 256)
     return accepted.groupBy(key.alias("_k")).agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")).drop("_k")
 
@@ -270,16 +295,26 @@ FEED_ENTRY_TEXT_SCHEMA = ("id string, lang string, title string, tag array<strin
                           "author struct<ref: string, content: string>, notes string, _corrupt_record string")
 
 FEED_XML_OPTIONS = {"attributePrefix": "", "valueTag": "content", "mode": "PERMISSIVE",
-                    "columnNameOfCorruptRecord": "_corrupt_record"}
+                    "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"}
+
+#: What may follow the element: white space and comments.
+_XML_END = r">(?:\s++|<!--[\s\S]*?-->)*+\z"
 
 
 def parse_feed_entries(rows: DataFrame, text: str = "xml") -> DataFrame:
     """Feed XML rows to a nested table; adds ``reason`` (NULL when usable)."""
     x = F.col(text)
     parsed = rows.withColumn("_e", F.from_xml(x, FEED_ENTRY_TEXT_SCHEMA, FEED_XML_OPTIONS))
-    is_entry = x.rlike(r"^\s*<entry[\s>/]")
+    # The parser stops after the first element, so one more parse counts the elements inside a common root.
+    bare = F.regexp_replace(x, r"^\s*<\?xml[^>]*\?>", "")
+    all_of = F.from_xml(F.concat(F.lit("<all_entries>"), bare, F.lit("</all_entries>")),
+                        "entry array<struct<id: string>>, _corrupt_record string", FEED_XML_OPTIONS)
+    alone = all_of["_corrupt_record"].isNull() & (F.size(all_of["entry"]) == 1) & x.rlike(
+        r"(?:</entry\s*|\A\s*(?:<\?xml[^>]*>\s*)?<entry(?:[^<>\"'/]++|/(?!>)|\"[^\"]*\"|'[^']*')*+/)" + _XML_END)
+    is_entry = x.rlike(r"\A\s*(?:<\?xml[^>]*>\s*)?<entry[\s>/]")
     reason = (F.when(~is_entry, "not_entry")
-              .when(F.col("_e").isNull() | F.col("_e._corrupt_record").isNotNull(), "malformed"))
+              .when(F.col("_e").isNull() | F.col("_e._corrupt_record").isNotNull() | ~F.coalesce(alone, F.lit(False)),
+                    "malformed"))
     e = F.col("_e")
     return parsed.select(
         *[c for c in rows.columns if c != text], x.alias(text), reason.alias("reason"),
@@ -297,5 +332,5 @@ def entries_to_xml(entries: DataFrame) -> DataFrame:
     """Entries as element-only XML: id, lang, title, one tag per element, body,
     author (ref, content), notes; NULL values omitted, text escaped."""
     s = F.struct("id", "lang", "title", F.col("tags").alias("tag"), "body", "author", "notes")
-    xml = F.to_xml(s, {"rowTag": "entry"})
-    return entries.select("entry_id", F.regexp_replace(xml, r">\s+<", "><").alias("xml"))
+    xml = F.to_xml(s, {"rowTag": "entry", "indent": ""})
+    return entries.select("entry_id", F.regexp_replace(xml, r"\n\z", "").alias("xml"))

@@ -57,7 +57,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, subset=["_off"])
     ranked = numbered.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(rank_col, (F.col("_off") + F.col("_pos") + 1).cast("int")).drop("_part", "_pos", "_off")
+    return ranked.withColumn(rank_col, (F.col("_off") + F.col("_pos") + 1).cast("bigint")).drop("_part", "_pos", "_off")
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from plume.operators import graph as go
 from plume.operators import likes as lo
 from plume.operators.ranking import top_k_per_group, top_k_ranked
-from plume.sources.readers import read_table
+from plume.sources.readers import read_like_lines, read_table
 from plume.sources.writers import write_json_lines, write_lines
 
 
@@ -84,11 +84,7 @@ def colike_edges(spark: SparkSession, base: str, min_weight: int = 10) -> DataFr
 def colike_edges_job(spark: SparkSession, input_path: str, output_path: str, min_weight: int = 10) -> None:
     """Reads like lines (Parquet table or JSON-lines text), skips invalid ones and writes
     ``v1, v2,<TAB>weight`` lines into a new output folder."""
-    if input_path.rstrip("/").endswith(".parquet"):
-        lines = spark.read.parquet(input_path)
-    else:
-        lines = spark.read.text(input_path).withColumnRenamed("value", "doc")
-        lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+    lines = read_like_lines(spark, input_path)
     write_lines(lo.edge_lines(colike_edges_of(lo.valid_records(lines), min_weight)), output_path)
 
 

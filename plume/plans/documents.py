@@ -4,11 +4,10 @@ change histories and patches, plus CSV and XML conversions."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.errors import AnalysisException
 
 from plume.operators import documents as do
 from plume.schemas import BLOG_CSV_COLUMNS
-from plume.sources.readers import read_table
+from plume.sources.readers import read_table, read_version
 from plume.sources.writers import write_csv, write_json_lines
 
 
@@ -161,12 +160,7 @@ def latest_post_fields_job(spark: SparkSession, changes: DataFrame, state_path:
     Each version is a complete table in its own folder; re-running a version
     rewrites the same result, so a retried merge changes nothing.
     """
-    prev = None
-    if version > 0:
-        try:
-            prev = spark.read.parquet(f"{state_path}/version={version - 1:06d}")
-        except AnalysisException:
-            prev = None
+    prev = read_version(spark, state_path, version - 1)
     merged = merge_latest_fields(prev, changes)
     out = f"{state_path}/version={version:06d}"
     merged.write.mode("overwrite").parquet(out)
@@ -179,22 +173,20 @@ def patch_documents(spark: SparkSession, base: str) -> DataFrame:
     return do.patch_posts(posts, post_changes(spark, base))
 
 
-def patch_documents_job(spark: SparkSession, base: str, table_path: str, quarantine_path: str) -> DataFrame:
-    """Upserts patched documents into the document table at ``table_path`` (keyed by post_id)
-    and quarantines inapplicable changes. Patching is computed from the base documents and
-    the full change set, so rerunning with the same changes writes the same table."""
+def patch_documents_job(spark: SparkSession, base: str, table_path: str, quarantine_path: str,
+                        version: int = 0) -> DataFrame:
+    """Upserts patched documents into the document table under ``table_path`` (keyed by post_id)
+    and quarantines inapplicable changes.
+
+    Version ``version`` is written as a complete table in its own folder, from the one before it
+    and the patched documents. A run that stops midway loses nothing, and running it again writes the same table."""
     posts = do.first_post_per_id(accepted(spark, base))
     changes = post_changes(spark, base)
     patched = do.patch_posts(posts, changes)
-    try:
-        current = spark.read.parquet(table_path)
-        keep = current.join(patched.select("post_id"), "post_id", "left_anti")
-        table = keep.unionByName(patched.select(*current.columns))
-    except AnalysisException:
-        table = patched
-    staged = f"{table_path.rstrip('/')}.next"
-    table.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(table_path)
+    before = read_version(spark, table_path, version - 1)
+    if before is not None:
+        patched = before.join(patched.select("post_id"), "post_id", "left_anti").unionByName(patched)
+    patched.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/version={version:06d}")
     write_json_lines(do.applicable_changes(changes, posts).where(F.col("reason").isNotNull()).select(
         "change_id", "post_key", "field", "value", "reason"), quarantine_path)
-    return spark.read.parquet(table_path)
+    return read_version(spark, table_path, version)

@@ -141,7 +141,8 @@ def busiest_origin_job(spark: SparkSession, input_path: str, output_path: str) -
 def origin_departure_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Every origin in a total order by departures (desc) then code, with its rank."""
     deps = fo.departures_by_origin(flights_table(spark, base))
-    return global_rank(deps, [F.col("departures").desc(), F.col("origin").asc()])
+    ranked = global_rank(deps, [F.col("departures").desc(), F.col("origin").asc()])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 ORIGIN_DEPARTURE_RANKING_SQL = f"""

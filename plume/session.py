@@ -25,6 +25,11 @@ def build_session(app_name: str = "plume", cores: str = "*", shuffle_partitions:
     )
 
 
+def job_session(app_name: str) -> SparkSession:
+    """The session of a submitted job: master, partitions and resources are those given to ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -3,12 +3,28 @@ text readers take explicit schemas so nothing is inferred from the data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from plume.schemas import EDGE_SCHEMA, FLIGHT_SCHEMA
 from plume.session import table_path
 
 
+def no_files_yet(error: AnalysisException) -> bool:
+    """Whether reading failed because nothing has been written so far."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame | None:
+    """Version ``version`` of a table kept as one folder per version; None if it was never written."""
+    try:
+        return spark.read.parquet(f"{path.rstrip('/')}/version={version:06d}")
+    except AnalysisException as error:
+        if not no_files_yet(error):
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in folder ``base``."""
     return spark.read.parquet(table_path(base, name))
@@ -35,6 +51,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_like_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like documents from a Parquet table, or from text with one JSON document per line, numbered."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_lines(spark, path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("doc"))
+
+
 def read_edges_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """A three-column edge list ``v1, v2, weight`` with uneven blanks after commas.
 

@@ -7,10 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
 
-
-def no_files_yet(error: AnalysisException) -> bool:
-    """Whether reading failed because nothing has been written so far."""
-    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+from plume.sources.readers import no_files_yet
 
 
 class KeyedBatchTable:

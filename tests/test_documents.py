@@ -145,3 +145,56 @@ def test_patch_keeps_only_chosen_keys(spark):
     changes = changes.withColumn("changed_at", F.col("changed_at").cast("timestamp"))
     row = do.patch_posts(posts, changes, keep=["post_id", "c"]).first()
     assert json.loads(row.doc) == {"post_id": "p", "c": "x"}
+
+
+def test_equal_documents_are_equal_in_value(spark):
+    big = "1" * 40
+    same = [('{"a":1e7}', '{"a":10000000}'), ('{"a":1e-4}', '{"a":0.0001}'), ('{"a":-0.0}', '{"a":0}'),
+            ('{"a":"\\u0041","b":{"c":1.50}}', '{ "b": {"c":1.5},\n"a":"A"}'), ('{"a":[true,null,12]}', '{"a":[true,null,120e-1]}')]
+    apart = [('{"a":"v,1.0,x"}', '{"a":"v,1,x"}'), (f'{{"a":{big}1}}', f'{{"a":{big}2}}'), ('{"a":1}', '{"a":"1"}'),
+             ('{"a":1}', '{"a":"n1e0"}'), ('{"a":1}', '{"a":-1}'), ('{"a":"q\\"1.0"}', '{"a":"q\\"1"}')]
+    bodies = [text for pair in same + apart for text in pair]
+    got = {r.doc_id: r.copies for r in do.duplicate_groups(do.accepted_documents(docs_df(spark, bodies))).collect()}
+    # The plain {"a":1} stands three times among the pairs that differ.
+    first = bodies.index('{"a":1}')
+    assert got.pop(first) == bodies.count('{"a":1}') == 3
+    assert [got.pop(2 * k) for k in range(len(same))] == [2] * len(same)
+    assert set(got.values()) == {1} and len(got) == len(set(bodies[2 * len(same):])) - 1
+
+
+def test_counts_are_exact_up_to_64_bits(spark):
+    values = ["9223372036854775807", "9223372036854775808", "9007199254740993.5", "-9223372036854775808.9", "9.3e18", "1.5e3"]
+    acc = do.accepted_documents(docs_df(spark, [f'{{"a":{v}}}' for v in values]))
+    got = [r.n for r in acc.select("doc_id", do.count_field(F.col("v"), "$.a").alias("n")).orderBy("doc_id").collect()]
+    assert got == [2**63 - 1, 0, 9007199254740993, -(2**63), 0, 1500]
+
+
+def test_xml_text_is_kept_and_nothing_may_follow(spark):
+    good = ['<entry id="1"><title> a </title><body> <![CDATA[ <p> x </p> <b>]]> </body><tag> </tag></entry>',
+            '<?xml version="1.0"?>\n<entry id="2"/> <!-- end -->\n', '<entry id="3" lang="a/b"></entry >']
+    bad = ['<entry id="4"/><entry id="5"/>', '<entry id="6"></entry> junk', '<entry id="7"></entry><other/>',
+           '<entry id="8"></entry></entry>', 'junk <entry id="9"/>', None, ""]
+    rows = spark.createDataFrame(list(enumerate(good + bad)), "entry_id bigint, xml string")
+    found = do.parse_feed_entries(rows).orderBy("entry_id").collect()
+    assert [r.entry_id for r in found if r.reason is None] == [0, 1, 2]
+    assert (found[0].title, found[0].body, found[0].tags) == (" a ", "  <p> x </p> <b> ", [" "])
+    back = ET.fromstring(do.entries_to_xml(do.parse_feed_entries(rows).where("entry_id = 0")).first().xml)
+    assert (back.findtext("title"), back.findtext("body"), back.findtext("tag")) == (" a ", "  <p> x </p> <b> ", " ")
+
+
+def test_patched_table_survives_a_stopped_run(spark, scratch):
+    def tables(name, body, value):
+        docs_df(spark, [body]).write.parquet(f"{scratch}/{name}/post_docs.parquet")
+        spark.createDataFrame([(1, "p", "c", value, "2020-01-02")], "change_id bigint, post_key string, field string,"
+                              " value string, changed_at string").withColumn("changed_at", F.col("changed_at").cast("timestamp")
+                              ).write.parquet(f"{scratch}/{name}/post_changes.parquet")
+        return f"{scratch}/{name}"
+
+    first, second = tables("one", '{"post_id":"p"}', "1"), tables("two", '{"post_id":"q"}', "2")
+    documents.patch_documents_job(spark, first, f"{scratch}/table", f"{scratch}/rejected")
+    # A stopped write leaves files without the rest of the table; the next run replaces them.
+    spark.range(1).write.parquet(f"{scratch}/table/version=000001")
+    for _ in range(2):
+        table = documents.patch_documents_job(spark, second, f"{scratch}/table", f"{scratch}/rejected", version=1)
+        assert {r.post_id: json.loads(r.doc) for r in table.collect()} == {"p": {"post_id": "p", "c": 1}, "q": {"post_id": "q"}}
+    assert [json.loads(r.value)["reason"] for r in spark.read.text(f"{scratch}/rejected").collect()] == ["unknown_post"]
