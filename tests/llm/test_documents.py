@@ -34,21 +34,37 @@ def docs(spark):
     return spark.createDataFrame(rows + rows[5:7] + [(None, base, None, None, 1, 2, 3)], SCHEMA)
 
 
-def test_near_duplicates_match_brute_force(docs):
+def brute_force_groups(docs, n, percent):
     rows = [(r.doc_id, WORD.findall((r.text or "").lower())) for r in docs.collect()]
-    sets = [{tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if w else set() for _, w in rows]
+    sets = [{tuple(w[k : k + n]) for k in range(max(1, len(w) - n + 1))} if w else set() for _, w in rows]
     group = list(range(len(rows)))
     for a in range(len(rows)):
         for b in range(a):
             union = len(sets[a] | sets[b])
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * union and group[a] != group[b]:
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * union and group[a] != group[b]:
                 group = [group[b] if g == group[a] else g for g in group]
     least = {}
     for (doc_id, _), g in zip(rows, group):
         if doc_id is not None:
             least[g] = min(doc_id, least.get(g, doc_id))
-    want = Counter((d, len(s), least.get(g)) for (d, _), s, g in zip(rows, sets, group))
-    assert Counter(map(tuple, near_duplicates.near_duplicates(docs, 3, 90).collect())) == want
+    return Counter((d, len(s), least.get(g)) for (d, _), s, g in zip(rows, sets, group))
+
+
+def test_near_duplicates_match_brute_force(docs):
+    assert Counter(map(tuple, near_duplicates.near_duplicates(docs, 3, 90).collect())) == brute_force_groups(docs, 3, 90)
+
+
+def test_loose_copies_meet_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    base = text(1, 120)
+    rows = [(k, edited(base, k, 1 + k % 4)) for k in range(150)] + [(200 + k, text(k, 60)) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    folders = []
+    scratch = near_duplicates.new_scratch_dir
+    monkeypatch.setattr(near_duplicates, "new_scratch_dir", lambda *a: folders.append(scratch(*a)) or folders[-1])
+    want = brute_force_groups(docs, 5, 80)
+    assert Counter(map(tuple, near_duplicates.near_duplicates(docs, 5, 80).collect())) == want
+    assert spark.read.parquet(f"{folders[0]}/blocks").count() > 0
 
 
 def test_one_of_each_group_stays(docs):
