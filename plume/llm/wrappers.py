@@ -34,19 +34,23 @@ INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mar
 #: Elements whose start ends an open one of the same kind.
 ENDED_BY_NEXT = set("p li dt dd tr td th option".split())
 #: Elements and names of elements that hold no article text.
-OUTSIDE = set("head nav header footer aside form menu button dialog figcaption".split())
+OUTSIDE = set("head nav header footer aside form menu button dialog".split())
 OUTSIDE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie"
                     " cookies footer form header menu nav navbar navigation newsletter notice popup promo related replies"
                     " share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: Elements that mark the article where a wrapper has one.
 ARTICLE = ("article", "main")
+#: Elements that hold the article, whatever their names say about the page.
+NEVER_OUTSIDE = {"html", "body", *ARTICLE}
 LONGEST_GROUP = 8
 
 
 def _place(name: str, attributes: str) -> str:
     """How an element takes part in a path: its tag, marked with ``!`` where no article text is inside."""
-    words = {w for found in NAMED.findall(attributes) for w in re.split(r"[\s_-]+", "".join(found).lower())}
-    return f"{name}!" if name in OUTSIDE or words & OUTSIDE_NAMES else name
+    if name in NEVER_OUTSIDE:
+        return name
+    names = {w for found in NAMED.findall(attributes) for w in "".join(found).lower().split()}
+    return f"{name}!" if name in OUTSIDE or names & OUTSIDE_NAMES else name
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:

@@ -25,6 +25,20 @@ def test_article_text(spark):
         (5, "", 0)]
 
 
+def article_texts(spark, pages):
+    rows = [(k, url, html) for k, (url, html) in enumerate(pages)]
+    found = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found)]
+
+
+def test_names_that_only_mention_outside_parts_keep_the_article(spark):
+    assert article_texts(spark, [
+        ("http://a.example/", "<body class='has-sidebar'><article class='post no-comments'><p>one</p></article></body>"),
+        ("http://b.example/", "<div class='content with-header'><p>two</p><div class='wide sidebar'>x</div></div>"),
+        ("http://c.example/", "<main id=comments><figure><img><figcaption>three</figcaption></figure></main>"),
+    ]) == ["one", "two", "three"]
+
+
 def test_archive_round_trip(spark, scratch):
     html = ["<p>é</p>\r\n\r\nWARC/1.1\r\n", "<p>same</p>", "<p>same</p>", "", None, "x" * 300_000]
     rows = [(k, f"http://a.example/{k}", h) for k, h in enumerate(html)] + [(1, "http://a.example/1", "<p>same</p>"), (None, None, "<p>same</p>")]
