@@ -131,11 +131,7 @@ def page_wrapper(page: str) -> list[Node]:
 
 
 def article_slots(wrapper: list[Node]) -> list[str]:
-    """Paths of the text slots that belong to the article.
-
-    Slots inside menus, forms and other outside elements never do. Where the
-    wrapper has an article element, only slots inside one do.
-    """
+    """Paths of the text slots that may belong to an article: those outside menus, forms and the like."""
     paths: dict[str, None] = {}
 
     def walk(nodes: list[Node]) -> None:
@@ -146,12 +142,17 @@ def article_slots(wrapper: list[Node]) -> list[str]:
                 paths[content] = None
 
     walk(wrapper)
-    for element in ARTICLE:
-        if inside := [p for p in paths if element in p.split("/")]:
-            return inside
     return list(paths)
 
 
+def article_text(found: list[tuple[str, str]]) -> str:
+    """The article among a page's (path, text) blocks: what its article element holds, or all where it has none."""
+    for element in ARTICLE:
+        if inside := [text for path, text in found if element in path.split("/")]:
+            return "\n".join(inside)
+    return "\n".join(text for _, text in found)
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row for each ``host`` of ``pages`` (host, html): the paths of its article's text slots."""
 
@@ -198,7 +199,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             texts = []
             for page, slots in zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist()):
                 slots = set(slots or ())
-                texts.append("\n".join(text for path, text in blocks(page or "") if text and path in slots))
+                texts.append(article_text([(path, text) for path, text in blocks(page or "") if text and path in slots]))
             yield pa.record_batch({"id": batch.column("id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
     kind = pages.schema[id_col].dataType.simpleString()

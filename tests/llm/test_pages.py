@@ -39,6 +39,13 @@ def test_names_that_only_mention_outside_parts_keep_the_article(spark):
     ]) == ["one", "two", "three"]
 
 
+def test_each_page_has_its_own_article_element(spark):
+    layouts = ["<article><p>one</p></article><p>more</p>", "<main><p>two</p></main><p>more</p>", "<div><p>three</p></div>"]
+    for url in "http://a.example/{}", None:
+        pages = [(url and url.format(k), html) for k, html in enumerate(layouts)]
+        assert article_texts(spark, pages) == ["one", "two", "three"]
+
+
 def test_archive_round_trip(spark, scratch):
     html = ["<p>é</p>\r\n\r\nWARC/1.1\r\n", "<p>same</p>", "<p>same</p>", "", None, "x" * 300_000]
     rows = [(k, f"http://a.example/{k}", h) for k, h in enumerate(html)] + [(1, "http://a.example/1", "<p>same</p>"), (None, None, "<p>same</p>")]
