@@ -1,21 +1,16 @@
 """Main text of web pages by wrappers inferred from pages of the same host.
 
-A wrapper is a union-free regular expression over a host's markup: tags that all
-pages share, text slots, repeated groups and optional groups. It starts as one
-page's token stream and is aligned with the next, page after page; where they
-differ, the difference becomes an optional group or a repetition. Tasks infer
-wrappers from the pages they hold, and wrappers of one host are then aligned with
-each other in the same way. The slots of a finished wrapper that belong to the
-article are read from every page of the host.
+A host's wrapper is the text that most of its pages repeat at the same place in the
+markup: menus, notices, calls to subscribe. All other places are slots that each
+page fills on its own. The slots that belong to the article are read from every page.
 """
 
 from __future__ import annotations
 
 import html as references
-import json
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -42,7 +37,8 @@ OUTSIDE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb bread
 ARTICLE = ("article", "main")
 #: Elements that hold the article, whatever their names say about the page.
 NEVER_OUTSIDE = {"html", "body", *ARTICLE}
-LONGEST_GROUP = 8
+#: Fewer pages than this with the same text are no evidence: they may be versions of one article.
+LEAST_PAGES = 3
 
 
 def _place(name: str, attributes: str) -> str:
@@ -85,64 +81,13 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
     yield from flush()
 
 
-#: A node of a wrapper is [kind, content]: "tag" with a path, "slot" with a path,
-#: "+" (once or more) or "?" (once or not at all) with a list of nodes.
-Node = list
+def article_blocks(page: str | None) -> list[tuple[str, str]]:
+    """The page's (path, text) blocks outside menus, forms and the like."""
+    return [(path, text) for path, text in blocks(page or "") if text and "!" not in path]
 
 
-def _shape(node: Node) -> str:
-    """What alignment compares: repeated groups match a single one of them."""
-    return "".join(map(_shape, node[1])) if node[0] in "+?" else f"{node[0][0]}{node[1]};"
-
-
-def folded(nodes: list[Node]) -> list[Node]:
-    """Neighbouring equal groups become one repeated group."""
-    out: list[Node] = []
-    for node in nodes:
-        out.append(node)
-        for size in range(1, min(LONGEST_GROUP, len(out) - 1) + 1):
-            tail = "".join(map(_shape, out[-size:]))
-            if _shape(out[-size - 1]) == tail and out[-size - 1][0] == "+":
-                del out[-size:]
-                break
-            if len(out) >= 2 * size and "".join(map(_shape, out[-2 * size : -size])) == tail:
-                group = out[-size:]
-                out[-2 * size :] = [["+", group[0][1] if size == 1 and group[0][0] == "+" else group]]
-                break
-    return out
-
-
-def aligned(left: list[Node], right: list[Node]) -> list[Node]:
-    """The wrapper that fits whatever ``left`` or ``right`` fit."""
-    shapes = [_shape(n) for n in left], [_shape(n) for n in right]
-    out: list[Node] = []
-    for kind, a, b, c, d in SequenceMatcher(None, *shapes, autojunk=False).get_opcodes():
-        if kind == "equal":
-            # The looser of two nodes of the same shape fits both.
-            rank = {"?": 2, "+": 1}
-            out += [max(pair, key=lambda n: rank.get(n[0], 0)) for pair in zip(left[a:b], right[c:d])]
-        else:
-            out += [["?", [n]] if n[0] != "?" else n for n in left[a:b] + right[c:d]]
-    return folded(out)
-
-
-def page_wrapper(page: str) -> list[Node]:
-    return folded([["slot" if text else "tag", path] for path, text in blocks(page)])
-
-
-def article_slots(wrapper: list[Node]) -> list[str]:
-    """Paths of the text slots that may belong to an article: those outside menus, forms and the like."""
-    paths: dict[str, None] = {}
-
-    def walk(nodes: list[Node]) -> None:
-        for kind, content in nodes:
-            if kind in "+?":
-                walk(content)
-            elif kind == "slot" and "!" not in content:
-                paths[content] = None
-
-    walk(wrapper)
-    return list(paths)
+def _key(block: tuple[str, str]) -> int:
+    return int.from_bytes(blake2b("\n".join(block).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def article_text(found: list[tuple[str, str]]) -> str:
@@ -154,32 +99,29 @@ def article_text(found: list[tuple[str, str]]) -> str:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row for each ``host`` of ``pages`` (host, html): the paths of its article's text slots."""
+    """One row for each ``host`` of ``pages`` (host, url, html): the keys of the blocks that over half its pages repeat.
 
-    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, seen = {}, set()
-        for batch in batches:
-            for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                wrapper = page_wrapper(page or "")
-                key = hash((host, json.dumps(wrapper)))
-                if key not in seen:
-                    seen.add(key)
-                    found[host] = aligned(found[host], wrapper) if host in found else wrapper
-        yield pa.record_batch({"host": pa.array(found, pa.string()),
-                               "wrapper": pa.array([json.dumps(w) for w in found.values()], pa.string())})
-
-    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrapper, seen = None, set()
-        for batch in batches:
-            for text in batch.column("wrapper").to_pylist():
-                if text not in seen:
-                    seen.add(text)
-                    wrapper = aligned(wrapper, json.loads(text)) if wrapper is not None else json.loads(text)
-        yield pa.record_batch({"host": pa.array([key[0].as_py()], pa.string()),
-                               "slots": pa.array([article_slots(wrapper)], pa.list_(pa.string()))})
+    Versions of one URL count as one page, and so do URLs with the same text.
+    Pages without a host have no wrapper in common.
+    """
 
-    return pages.mapInArrow(infer, "host string, wrapper string").groupBy("host").applyInArrow(
-        merge, "host string, slots array<string>")
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [sorted(set(map(_key, article_blocks(page)))) for page in batch.column("html").to_pylist()]
+            yield pa.record_batch({"host": batch.column("host"), "page": batch.column("page"),
+                                   "keys": pa.array(keys, pa.list_(pa.int64()))})
+
+    found = pages.where("host != ''").select("host", F.xxhash64("url").alias("page"), "html").mapInArrow(
+        index, "host string, page long, keys array<long>")
+    different = found.where(F.size("keys") > 0).groupBy("host", "keys").agg(F.min("page").alias("page"))
+    # The null key stands on every page and so counts them.
+    every = F.concat("keys", F.array(F.lit(None).cast("long")))
+    counts = different.select("host", "page", F.explode(every).alias("key")).groupBy("host", "key").agg(
+        F.count_distinct("page").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    hosts = counts.groupBy("host").agg(F.max(F.when(F.col("key").isNull(), F.col("pages"))).alias("all"),
+                                       F.collect_list(F.struct("key", "pages")).alias("seen"))
+    repeated = F.filter("seen", lambda x: x["key"].isNotNull() & (2 * x["pages"] > F.col("all")))
+    return hosts.select("host", repeated["key"].alias("wrapper")).where(F.size("wrapper") > 0)
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -187,23 +129,23 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Blocks stand in page order, one to a line, with character references decoded
     and white space inside a block as one space. A null page, and one without
-    article text, has an empty text. Pages without a host form a group of their own.
+    article text, has an empty text.
     """
     host, _ = host_and_path(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         host.alias("host"))
-    wrappers = infer_wrappers(rows.select("host", "html"))
+    wrappers = infer_wrappers(rows)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, slots in zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist()):
-                slots = set(slots or ())
-                texts.append(article_text([(path, text) for path, text in blocks(page or "") if text and path in slots]))
+            for page, wrapper in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist()):
+                fixed = set(wrapper or ())
+                texts.append(article_text([b for b in article_blocks(page) if not fixed or _key(b) not in fixed]))
             yield pa.record_batch({"id": batch.column("id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
     kind = pages.schema[id_col].dataType.simpleString()
-    found = rows.join(wrappers, "host", "left").select("id", "url", "html", "slots").mapInArrow(
+    found = rows.join(wrappers, "host", "left").select("id", "url", "html", "wrapper").mapInArrow(
         read, f"id {kind}, url string, text string")
     return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text",
                         F.length("text").cast("long").alias("n_chars"))

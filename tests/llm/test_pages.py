@@ -46,6 +46,18 @@ def test_each_page_has_its_own_article_element(spark):
         assert article_texts(spark, pages) == ["one", "two", "three"]
 
 
+def test_text_that_a_host_repeats_is_no_article_text(spark):
+    box = "<div class='box'>Call us today</div>"
+    pages = [(f"http://a.example/{k}", f"{box}<div><p>text {k}</p><p>Call us today</p></div>" if k else "<div>alone</div>")
+             for k in range(6)]
+    copies = [(f"http://b.example/{k}", f"<div id=n{k}>one article</div>") for k in range(4)]
+    versions = [("http://c.example/", f"<div>one article</div><div><p>read {k} times</p></div>") for k in range(4)]
+    hostless = [(None, f"{box}<p>{k}</p>") for k in range(4)]
+    assert article_texts(spark, pages + copies + versions + hostless) == [
+        "alone", *(f"text {k}" for k in range(1, 6)), *["one article"] * 4,
+        *(f"one article\nread {k} times" for k in range(4)), *(f"Call us today\n{k}" for k in range(4))]
+
+
 def test_archive_round_trip(spark, scratch):
     html = ["<p>é</p>\r\n\r\nWARC/1.1\r\n", "<p>same</p>", "<p>same</p>", "", None, "x" * 300_000]
     rows = [(k, f"http://a.example/{k}", h) for k, h in enumerate(html)] + [(1, "http://a.example/1", "<p>same</p>"), (None, None, "<p>same</p>")]
