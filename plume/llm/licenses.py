@@ -1,8 +1,9 @@
 """Licences of files: notices found by text similarity, then inherited down the directory tree.
 
 A file's lines and paragraphs are compared with licence notices by the cosine of
-their TF-IDF vectors. Files without a notice take the licence of the nearest
-directory above them that holds a licence file.
+their TF-IDF vectors, and licence files as a whole with the full licence texts in
+``licence_texts``. Files without a notice take the licence of the nearest directory
+above them that holds a licence file.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from importlib.resources import files as resources
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,25 @@ from pyspark.sql import DataFrame, functions as F
 from plume.llm.words import groups, segment_hashes, words
 from plume.session import new_scratch_dir
 
+#: Full texts by licence.
+TEXTS = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(
+    resources("plume.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")}
+#: The Affero licence is the GPL's text but for its name and one section.
+AFFERO = re.compile(r"\s*gnu affero general public license")
+
+
+def _gnu_headers(licence: str, name: str, version: str) -> list[tuple[str, str]]:
+    """The header that the GNU licences ask for in each source file: its first paragraph, and all of it."""
+    first = (f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as"
+             f" published by the Free Software Foundation, either version {version} of the License, or (at your option) any"
+             " later version.")
+    rest = (" This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the"
+            " implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the"
+            f" GNU {name} for more details. You should have received a copy of the GNU {name} along with this program."
+            " If not, see <https://www.gnu.org/licenses/>.")
+    return [(licence, first), (licence, first + rest)]
+
+
 #: Notices by licence.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -33,6 +54,25 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
+    ("MIT", "MIT License"),
+    ("MIT", "The MIT License (MIT)"),
+    ("CC-BY-4.0", "Attribution 4.0 International"),
+    ("CC-BY-SA-4.0", "Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-NC-4.0", "Attribution-NonCommercial 4.0 International"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
+                   " compliance with the License. You may obtain a copy of the License at"
+                   " http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,"
+                   ' software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR'
+                   " CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing"
+                   " permissions and limitations under the License."),
+    *_gnu_headers("GPL-2.0", "General Public License", "2"),
+    *_gnu_headers("GPL-3.0", "General Public License", "3"),
+    *_gnu_headers("LGPL-2.1", "Lesser General Public License", "2.1"),
+    *_gnu_headers("LGPL-3.0", "Lesser General Public License", "3"),
+    *_gnu_headers("AGPL-3.0", "Affero General Public License", "3"),
+    # Short licences often stand in full at the top of a source file.
+    *((name, TEXTS[name]) for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")),
+    ("MIT", next(x for x in TEXTS["MIT"].split("\n\n") if x.startswith("Permission"))),
 ]
 LEAST_COSINE = 0.8
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.\-_].*)?$"
@@ -74,16 +114,14 @@ def term_weights(files: DataFrame, terms: Sequence[str]) -> dict[str, float]:
 
 
 class Notices:
-    """Unit vectors of the notices, and the terms without which no text is similar to any."""
+    """Unit vectors of the notices and full texts, and the terms without which no text is similar to any notice."""
 
-    def __init__(self, notices: Sequence[tuple[str, str]], weights: dict[str, float], least: float):
-        self.weights, self.least, self.vectors = weights, least, []
+    def __init__(self, notices: Sequence[tuple[str, str]], texts: dict[str, str], weights: dict[str, float], least: float):
+        self.weights, self.least = weights, least
+        self.vectors = [(licence, self._vector(text)) for licence, text in notices]
+        self.texts = [(licence, self._vector(text)) for licence, text in texts.items()]
         anchors = set()
-        for licence, text in notices:
-            vector = {t: n * weights[t] for t, n in _terms(text).items()}
-            norm = math.hypot(*vector.values())
-            vector = {t: w / norm for t, w in vector.items()}
-            self.vectors.append((licence, vector))
+        for _, vector in self.vectors:
             # Without its heaviest terms a notice's cosine with any text is at most what remains of its length.
             left = 1.0
             for term, weight in sorted(vector.items(), key=lambda x: -x[1]):
@@ -91,7 +129,29 @@ class Notices:
                     break
                 anchors.add(term)
                 left -= weight**2
-        self.anchor = re.compile("|".join(map(re.escape, sorted(anchors, key=len, reverse=True))))
+        either = "|".join(map(re.escape, sorted(anchors, key=len, reverse=True)))
+        self.anchor = re.compile(f"(?<![a-z0-9])(?:{either})(?![a-z0-9])")
+
+    def _vector(self, text: str) -> dict[str, float]:
+        vector = {t: n * self.weights.get(t, self.weights[""]) for t, n in _terms(text).items()}
+        norm = math.hypot(*vector.values()) or 1.0
+        return {t: w / norm for t, w in vector.items()}
+
+    def _closest(self, text: str, known: list[tuple[str, dict[str, float]]]) -> tuple[float, str | None]:
+        """The cosine and licence of the closest of ``known``; ties go to the first by name."""
+        vector, found = self._vector(text), (0.0, None)
+        for licence, other in known:
+            cosine = min(sum(w * other.get(t, 0) for t, w in vector.items()), 1.0)
+            if cosine >= self.least and (-cosine, licence) < (-found[0], found[1] or ""):
+                found = cosine, licence
+        return found
+
+    def whole(self, text: str) -> tuple[float, str | None]:
+        """The licence whose full text a licence file holds, or else its closest notice."""
+        score, licence = self._closest(text, self.texts)
+        if licence == "GPL-3.0" and AFFERO.match(text.lower()):
+            licence = "AGPL-3.0"
+        return (score, licence) if licence else self.best(text)
 
     def best(self, text: str) -> tuple[float, str | None]:
         """The closest notice to any line or paragraph of a text; ties go to the first by name."""
@@ -104,17 +164,15 @@ class Notices:
                 if unit in seen:
                     continue
                 seen.add(unit)
-                vector = {t: n * self.weights.get(t, self.weights[""]) for t, n in _terms(lower[slice(*unit)]).items()}
-                norm = math.hypot(*vector.values()) or 1.0
-                for licence, notice in self.vectors:
-                    cosine = sum(w * vector.get(t, 0) for t, w in notice.items()) / norm
-                    if cosine >= self.least and (-cosine, licence) < (-found[0], found[1] or ""):
-                        found = min(cosine, 1.0), licence
+                near = self._closest(lower[slice(*unit)], self.vectors)
+                if near[1] and (-near[0], near[1]) < (-found[0], found[1] or ""):
+                    found = near
         return found
 
 
 def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "text",
-                  notices: Sequence[tuple[str, str]] = NOTICES, least: float = LEAST_COSINE) -> DataFrame:
+                  notices: Sequence[tuple[str, str]] = NOTICES, least: float = LEAST_COSINE,
+                  texts: dict[str, str] = TEXTS) -> DataFrame:
     """One row per file: ``path``, ``license``, ``score`` and ``inherited_from``, the licence file it comes from.
 
     A file's own notice comes first and leaves ``inherited_from`` null. Files
@@ -122,12 +180,14 @@ def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
     notice, ``license`` is null. A null text has no notice; a null path inherits nothing.
     """
     files = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    terms = sorted({t for _, text in notices for t in _terms(text)})
-    known = Notices(notices, term_weights(files, terms), least)
+    terms = sorted({t for text in [*(text for _, text in notices), *texts.values()] for t in _terms(text)})
+    known = Notices(notices, texts, term_weights(files, terms), least)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches):
-            score, licence = zip(*(known.best(t or "") for t in batch.column("text").to_pylist()))
+            rows = zip(batch.column("path").to_pylist(), batch.column("text").to_pylist())
+            score, licence = zip(*((known.whole if re.match(LICENCE_FILE, (path or "").rpartition("/")[2]) else known.best)(
+                text or "") for path, text in rows))
             yield pa.record_batch({"path": batch.column("path"), "license": pa.array(licence, pa.string()),
                                    "score": pa.array(score, pa.float64())})
 

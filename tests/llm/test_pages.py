@@ -95,6 +95,22 @@ def test_licences_pass_down_the_tree(spark):
                      "other": (None, None), None: (None, None)}
 
 
+def test_full_licence_texts_and_file_headers(spark):
+    texts = licenses.TEXTS
+    header = texts["GPL-3.0"].split("How to Apply")[1].split("This program is free")[1].split("Also add")[0]
+    header = "\n".join(f" * {line.strip()}" for line in f"Copyright (C) 2020 A. Body\n\nThis program is free{header}".splitlines())
+    mit = texts["MIT"].replace("<year> <copyright holders>", "2020 A. Body")
+    rows = [("m/LICENSE", mit), ("m/src/code", "text"), ("b/LICENSE.txt", texts["BSD-3-Clause"].replace("The Regents", "A. Body")),
+            ("c/LICENSE", texts["BSD-2-Clause"]), ("g/COPYING", texts["GPL-3.0"]), ("h/COPYING", texts["GPL-2.0"]),
+            ("a/COPYING", texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1)), ("x/main.c", f"/*\n{header}\n */\n\nint x;"),
+            ("y/main.c", "/*\n" + "\n".join(f" * {line}" for line in mit.splitlines()) + "\n */\n\nint x;"), ("z/LICENSE", "MIT License")]
+    rows += [(f"other/{k}", f"the file of {k} and the others") for k in range(200)]
+    found = {r.path: r.license for r in licenses.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {path: licence for path, licence in found.items() if licence} == {
+        "m/LICENSE": "MIT", "m/src/code": "MIT", "b/LICENSE.txt": "BSD-3-Clause", "c/LICENSE": "BSD-2-Clause", "g/COPYING": "GPL-3.0",
+        "h/COPYING": "GPL-2.0", "a/COPYING": "AGPL-3.0", "x/main.c": "GPL-3.0", "y/main.c": "MIT", "z/LICENSE": "MIT"}
+
+
 @pytest.mark.parametrize("make", [
     lambda s: wrappers.main_text(s.createDataFrame([], "page_id long, url string, html string")),
     lambda s: url_filter.judge(s.createDataFrame([], "page_id long, url string"), [("block", "net/")]),
