@@ -25,11 +25,14 @@ from plume.llm.words import Words, groups, mix, words
 
 #: Masks over neighbouring words; those at 0 may differ.
 SEEDS = ["11111011", "1101100111", "1110010111", "11010101011"]
+#: For items under ENOUGH_WORDS: wherever 30 percent of 8 to 20 words are replaced, one of these still fits.
+SHORT_SEEDS = ["10111", "1100101", "1010011", "10100011"]
 #: An item counts as leaked from this share of its words on, or from so many words.
 SHARE, ENOUGH_WORDS = 0.7, 50
 #: Shorter items are no evidence: their words meet by chance.
 LEAST_WORDS = 8
-#: Matching words count where at least NEAR_MATCHES of the WINDOW words around them match too.
+#: Matching words count where at least NEAR_MATCHES of the WINDOW words around them match too,
+#: or that share of those the item has there, and wherever they are SHARE of the item.
 WINDOW, NEAR_MATCHES = 9, 5
 #: Words of benchmark text in a block; about 30 MB of hashes.
 BLOCK_WORDS = 400_000
@@ -39,7 +42,7 @@ _FILTER_BITS = 24
 def seed_hashes(found: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each seed, the hashes of all its places inside one text and the numbers of their first words."""
     left = np.repeat(found.firsts[1:], found.counts)
-    for number, seed in enumerate(SEEDS):
+    for number, seed in enumerate(SEEDS + SHORT_SEEDS):
         at = np.arange(len(found.hashes))
         at = at[at + len(seed) <= left]
         rolled = np.full(len(at), number + 1, np.uint64)
@@ -56,9 +59,12 @@ class Block:
     def __init__(self, ids: pa.Array, texts: pa.Array):
         self.ids, self.found = ids, words(pc.utf8_lower(texts), lower=False)
         own = self.found.text_of
-        hashes, places = (np.concatenate(x) for x in zip(*seed_hashes(self.found)))
-        long_enough = self.found.counts[own[places]] >= LEAST_WORDS
-        hashes, places = hashes[long_enough], places[long_enough]
+        kept = []
+        for number, (hashes, places) in enumerate(seed_hashes(self.found)):
+            size = self.found.counts[own[places]]
+            used = (size >= LEAST_WORDS) & ((number < len(SEEDS)) | (size < ENOUGH_WORDS))
+            kept.append((hashes[used], places[used]))
+        hashes, places = (np.concatenate(x) for x in zip(*kept))
         order = np.argsort(hashes)
         self.hashes, self.places = hashes[order], places[order]
         self.found.data = self.found.starts = self.found.ends = None
@@ -67,11 +73,31 @@ class Block:
         self.filter = np.packbits(filled)
         self.own = own
 
+    def _possible(self, docs: Words, met: np.ndarray) -> np.ndarray:
+        """The rows of ``met`` (text, item, shift) without short items that match too few words in all."""
+        size = self.found.counts[met[:, 1]]
+        short = size < ENOUGH_WORDS
+        rows, size = met[short], size[short]
+        if not len(rows):
+            return met
+        first = np.cumsum(size) - size
+        within = np.arange(size.sum()) - np.repeat(first, size)
+        at = np.repeat(rows[:, 2], size) + within
+        inside = (at >= np.repeat(docs.firsts[rows[:, 0]], size)) & (at < np.repeat(docs.firsts[rows[:, 0] + 1], size))
+        wanted = self.found.hashes[np.repeat(self.found.firsts[rows[:, 1]], size) + within]
+        same = np.add.reduceat(inside & (docs.hashes[np.where(inside, at, 0)] == wanted), first, dtype=np.int64)
+        # Rows are sorted, so those of one text and item are neighbours.
+        starts = np.flatnonzero(np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
+        total = np.repeat(np.add.reduceat(same, starts), np.diff(np.append(starts, len(rows))))
+        keep = ~short
+        keep[short] = total >= SHARE * size
+        return met[keep]
+
     def leaks(self, column: pa.Array) -> list[tuple[int, int, int]]:
         """(text number, item number, matched words) for every item found in a text."""
         docs = words(pc.utf8_lower(column), lower=False)
         filled = np.unpackbits(self.filter).view(bool)
-        met = defaultdict(set)
+        seen = [np.zeros((0, 3), np.int64)]
         for hashes, at in seed_hashes(docs):
             maybe = filled[hashes >> np.uint64(64 - _FILTER_BITS)]
             hashes, at = hashes[maybe], at[maybe]
@@ -82,18 +108,24 @@ class Block:
             text = np.searchsorted(docs.firsts, at, side="right") - 1
             item = self.own[place]
             shift = at - (place - self.found.firsts[item])
-            for t, i, s in np.unique(np.stack([text, item, shift], axis=1), axis=0).tolist():
-                met[t, i].add(s)
+            seen.append(np.stack([text, item, shift], axis=1))
+        rows = np.concatenate(seen)
+        rows = rows[np.lexsort(rows.T[::-1])]
+        rows = rows[np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)]]
+        met = defaultdict(list)
+        for t, i, s in self._possible(docs, rows).tolist():
+            met[t, i].append(s)
         out = []
         for (t, i), shifts in met.items():
             wanted = self.found.hashes[self.found.firsts[i] : self.found.firsts[i + 1]]
             matched = np.zeros(len(wanted), bool)
+            near = np.convolve(np.ones(len(wanted), np.int64), np.ones(WINDOW, np.int64))[WINDOW // 2 :][: len(wanted)]
             for s in shifts:
                 low, high = max(docs.firsts[t], s), min(docs.firsts[t + 1], s + len(wanted))
                 same = np.zeros(len(wanted), np.int64)
                 same[low - s : high - s] = docs.hashes[low:high] == wanted[low - s : high - s]
-                dense = np.convolve(same, np.ones(WINDOW, np.int64))[WINDOW // 2 :][: len(wanted)] >= NEAR_MATCHES
-                matched |= dense & (same > 0)
+                dense = np.convolve(same, np.ones(WINDOW, np.int64))[WINDOW // 2 :][: len(wanted)] * WINDOW >= NEAR_MATCHES * near
+                matched |= (dense | (same.sum() >= SHARE * len(wanted))) & (same > 0)
             if matched.sum() >= min(SHARE * len(wanted), ENOUGH_WORDS):
                 out.append((t, i, int(matched.sum())))
         return sorted(out)

@@ -99,6 +99,20 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_short_items_are_found_at_just_over_the_share(spark):
+    items, docs, rng = [], [], random.Random(3)
+    for k in range(260):
+        size = 8 + k % 13
+        words = text(3000 + k, size).split(" ")
+        items.append((k, " ".join(words)))
+        for at in rng.sample(range(size), 3 * size // 10):
+            words[at] = f"new{at}"
+        docs.append((k, f"{text(k, 30)} {' '.join(words)} {text(900 + k, 30)}"))
+    found = decontamination.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                            spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k, _ in items}
+
+
 def test_mix_comes_near_its_targets_and_repeats(docs, spark):
     rows = [(k, text(k, 5 + k % 20), f"s{k % 5}" if k % 11 else None) for k in range(1500)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")
