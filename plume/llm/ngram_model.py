@@ -1,8 +1,9 @@
-"""An interpolated modified Kneser-Ney language model over word pairs.
+"""An interpolated modified Kneser-Ney language model over three words in a row.
 
-Pairs are counted by Spark: each task counts its own text first, so that frequent
-pairs cross the network once per task, and hands each hash range to the task that
-merges it. Merged ranges are stored as sorted hash arrays in a folder that all
+Triples are counted by Spark: each task counts its own text first, so that frequent
+triples cross the network once per task, and hands each hash range of their first two
+words to the task that merges it. Pairs and single words, to which the model falls
+back, count the different words before them and are merged in the same way. Merged ranges are stored as sorted hash arrays in a folder that all
 machines mount. Scoring tasks map those files into memory and read only the pages
 they touch, so the model may be larger than a machine's memory.
 """
@@ -25,13 +26,15 @@ BEGIN, END = mix(np.array([1, 2], np.uint64))
 #: Text bytes per hash range, and the fewest ranges.
 RANGE_BYTES, LEAST_RANGES = 32 << 20, 64
 #: Words that a task counts before it hands the counts on.
-CHUNK_WORDS = 4_000_000
+CHUNK_WORDS = 2_000_000
 #: Counts are stored in one byte; those from here on stand in arrays of their own.
 FREQUENT = 255
 
-#: For each pair its words and count; for each word its count, how many words precede it, how often
-#: something follows it, and how many different words do so once, twice and more often.
-PAIR = {"first": np.uint64, "second": np.uint64, "count": np.uint32}
+#: For each triple its context (the hash of its first two words), its last two words and its count; for each
+#: pair its words, its count and how many different words precede it; for each word its count, how many words
+#: precede it, and over the pairs it begins the sum of what precedes them, and how many have one, two and more.
+TRIPLE = {"context": np.uint64, "second": np.uint64, "third": np.uint64, "count": np.uint32}
+PAIR = {"first": np.uint64, "second": np.uint64, "count": np.uint32, "before": np.uint32}
 WORD = {"word": np.uint64, **dict.fromkeys(("count", "before", "total", "once", "twice", "more"), np.uint32)}
 
 Table = dict[str, np.ndarray]
@@ -59,11 +62,11 @@ def _packed(keys: np.ndarray, table: Table, ranges: int, tally: np.ndarray | Non
     parts, at = np.unique(part[order], return_index=True)
     ends = np.append(at[1:], len(order))
     blobs = [b"".join(v[order[a:b]].tobytes() for v in table.values()) for a, b in zip(at, ends)]
-    tallies = np.zeros((len(parts), 4), np.int64)
+    tallies = np.zeros((len(parts), 8), np.int64)
     if tally is not None and len(parts):
         tallies[0] = tally
     return pa.record_batch({"part": pa.array(parts.astype(np.int64)), "rows": pa.array(blobs, pa.binary()),
-                            "tally": pa.FixedSizeListArray.from_arrays(tallies.ravel(), 4).cast(pa.list_(pa.int64()))})
+                            "tally": pa.FixedSizeListArray.from_arrays(tallies.ravel(), 8).cast(pa.list_(pa.int64()))})
 
 
 _PACKED = "part long, rows binary, tally array<long>"
@@ -91,18 +94,33 @@ def _store(folder: str, name: str, part: int, table: Table) -> None:
         os.replace(draft, path)
 
 
+def _store_counts(folder: str, name: str, part: int, keys: np.ndarray, table: Table) -> None:
+    """Store counts in one byte each, and rows with a frequent one once more in full."""
+    often = np.any([v >= FREQUENT for v in table.values()], axis=0)
+    _store(folder, name, part, {"key": keys} | {c: np.minimum(v, FREQUENT).astype(np.uint8) for c, v in table.items()})
+    _store(folder, f"frequent-{name}", part, {"key": keys[often]} | {c: v[often] for c, v in table.items()})
+
+
+def _spread(counts: np.ndarray) -> Table:
+    """What a context sums up over the words that follow it."""
+    return {"total": counts, "once": (counts == 1).astype(np.uint32), "twice": (counts == 2).astype(np.uint32),
+            "more": (counts > 2).astype(np.uint32)}
+
+
 def _tally(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
-def _sequence(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words with an end after each text, the word or beginning before each, and the text of each."""
+def _sequence(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words with an end after each text, after the two words or beginnings before each; and the text of each."""
     found = words(batch.column("text"))
-    second = np.insert(found.hashes, found.firsts[1:], END)
-    ends = found.firsts[1:] + np.arange(len(found.counts))
-    first = np.concatenate([[BEGIN], second[:-1]])
-    first[ends[:-1] + 1] = BEGIN
-    return first, second, np.repeat(np.arange(len(found.counts)), found.counts + 1)
+    third = np.insert(found.hashes, found.firsts[1:], END)
+    starts = found.firsts[:-1] + np.arange(len(found.counts))
+    before = [third]
+    for _ in range(2):
+        before.append(np.concatenate([[BEGIN], before[-1][:-1]]))
+        before[-1][starts] = BEGIN
+    return before[2], before[1], third, np.repeat(np.arange(len(found.counts)), found.counts + 1)
 
 
 def _discounts(tally: list[int]) -> np.ndarray:
@@ -113,7 +131,7 @@ def _discounts(tally: list[int]) -> np.ndarray:
 
 
 @dataclass
-class PairModel:
+class WordModel:
     """Where the arrays are, with the totals that scoring needs."""
 
     folder: str
@@ -121,8 +139,7 @@ class PairModel:
     tokens: int
     vocabulary: int
     pairs: int
-    discounts: np.ndarray
-    lower_discounts: np.ndarray
+    discounts: list[np.ndarray]  # of triples, pairs and words
     lower_tally: np.ndarray  # words preceded by one, by two, and by more different words
 
     def __post_init__(self):
@@ -139,13 +156,16 @@ class PairModel:
             self._open[key] = np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)
         return self._open[key]
 
-    def _look_up(self, name: str, key: str, keys: np.ndarray, columns: list[str]) -> list[np.ndarray]:
-        """Columns of the rows with the given keys, 0 where there is none."""
-        keys, back = np.unique(keys, return_inverse=True)
+    def _look_up(self, name: str, key: str, keys: np.ndarray, columns: list[str],
+                 ranged: np.ndarray | None = None) -> list[np.ndarray]:
+        """Columns of the rows with the given keys, 0 where there is none. ``ranged`` are the hashes whose ranges hold them."""
+        keys, first, back = np.unique(keys, return_index=True, return_inverse=True)
         out = [np.zeros(len(keys), np.float64) for _ in columns]
-        cuts = np.searchsorted(keys // np.uint64(2**64 // self.ranges + 1), np.arange(self.ranges + 1))
+        parts = (keys if ranged is None else ranged[first]) // np.uint64(2**64 // self.ranges + 1)
+        order = np.argsort(parts, kind="stable")
+        cuts = np.searchsorted(parts[order], np.arange(self.ranges + 1))
         for part in np.flatnonzero(np.diff(cuts)):
-            rows = slice(cuts[part], cuts[part + 1])
+            rows = order[cuts[part] : cuts[part + 1]]
             stored = self._mapped(name, part, key)
             if len(stored):
                 at = np.minimum(np.searchsorted(stored, keys[rows]), len(stored) - 1)
@@ -154,38 +174,51 @@ class PairModel:
                     o[rows] = np.where(hit, self._mapped(name, part, c)[at], 0)
         return [o[back] for o in out]
 
+    def _counts(self, name: str, keys: np.ndarray, columns: list[str], ranged: np.ndarray | None = None) -> list[np.ndarray]:
+        """What ``_store_counts`` stored."""
+        found = self._look_up(name, "key", keys, columns, ranged)
+        often = np.any([v == FREQUENT for v in found], axis=0)
+        ranged = None if ranged is None else ranged[often]
+        for values, full in zip(found, self._look_up(f"frequent-{name}", "key", keys[often], columns, ranged)):
+            values[often] = full
+        return found
+
     def score(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         """For each text: tokens, known tokens, and log10 probabilities by the base and by the model."""
-        first, second, text = _sequence(batch)
-        count, before = self._look_up("words", "word", second, ["count", "before"])
-        total, once, twice, more = self._look_up("words", "word", first, ["total", "once", "twice", "more"])
-        hashes = _pair_hash(first, second)
-        (pair,) = self._look_up("pairs", "pair", hashes, ["count"])
-        often = pair == FREQUENT
-        (pair[often],) = self._look_up("frequent", "pair", hashes[often], ["count"])
+        first, second, third, text = _sequence(batch)
+        spread = ["total", "once", "twice", "more"]
+        count, before = self._look_up("words", "word", third, ["count", "before"])
+        context = _pair_hash(first, second)
+        (pair,) = self._counts("pairs", _pair_hash(second, third), ["before"])
+        (triple,) = self._counts("triples", _pair_hash(context, third), ["count"], context)
 
         def rest(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
             return np.maximum(counts - np.append(0, discounts)[np.minimum(counts, 3).astype(int)], 0)
 
+        def interpolated(counts: np.ndarray, after: list[np.ndarray], discounts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+            total, *kinds = after
+            seen = np.maximum(total, 1)
+            return rest(counts, discounts) / seen + np.where(total > 0, np.stack(kinds, axis=1) @ discounts / seen, 1.0) * lower
+
+        of_triples, of_pairs, of_words = self.discounts
         pairs = max(self.pairs, 1)
-        spare = (self.lower_tally @ self.lower_discounts) / pairs if self.pairs else 1.0
-        lower = rest(before, self.lower_discounts) / pairs + spare / (self.vocabulary + 1)
-        seen = np.maximum(total, 1)
-        weight = np.where(total > 0, (np.stack([once, twice, more], axis=1) @ self.discounts) / seen, 1.0)
-        model = np.log10(rest(pair, self.discounts) / seen + weight * lower)
+        spare = (self.lower_tally @ of_words) / pairs if self.pairs else 1.0
+        model = rest(before, of_words) / pairs + spare / (self.vocabulary + 1)
+        model = interpolated(pair, self._look_up("words", "word", second, spread), of_pairs, model)
+        model = np.log10(interpolated(triple, self._counts("contexts", context, spread), of_triples, model))
         base = np.log10((count + 1) / (self.tokens + self.vocabulary + 1))
         size = batch.num_rows
         return {"n_tokens": np.bincount(text, minlength=size), "n_known": np.bincount(text[count > 0], minlength=size),
                 "base_score": np.bincount(text, base, size), "score": np.bincount(text, model, size)}
 
 
-def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) -> PairModel:
+def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) -> WordModel:
     """Count all texts of ``docs`` into a model under ``folder``, a path that every machine mounts.
 
     Without ``folder`` the model goes to the shared scratch folder. A null text
     counts as an empty one, which has an end and no word.
     """
-    folder = folder or new_scratch_dir(docs.sparkSession, "pair-model")
+    folder = folder or new_scratch_dir(docs.sparkSession, "word-model")
     folder = folder.removeprefix("file://").removeprefix("file:")
     if "://" in folder:
         raise ValueError(f"the model is mapped into memory and needs a mounted folder, not {folder}")
@@ -198,15 +231,17 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            first, second = (np.concatenate(x) for x in zip(*held))
+            first, second, third = (np.concatenate(x) for x in zip(*held))
             held.clear()
-            table = {"first": first, "second": second, "count": np.ones(len(first), np.uint32)}
-            keys, table = _summed(_pair_hash(first, second), table, ["count"])
-            order = np.argsort(table["first"])  # equal words side by side compress
-            return _packed(keys[order], {c: v[order] for c, v in table.items()}, ranges)
+            table = {"context": _pair_hash(first, second), "second": second, "third": third,
+                     "count": np.ones(len(third), np.uint32)}
+            _, table = _summed(_pair_hash(table["context"], third), table, ["count"])
+            order = np.lexsort((table["context"], table["second"]))  # equal words side by side compress
+            table = {c: v[order] for c, v in table.items()}
+            return _packed(table["context"], table, ranges)
 
         for batch in groups(batches):
-            held.append(_sequence(batch)[:2])
+            held.append(_sequence(batch)[:3])
             size += len(held[-1][0])
             if size >= CHUNK_WORDS:
                 yield flush()
@@ -214,21 +249,33 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
         if held:
             yield flush()
 
+    def merge_triples(key: tuple, table: pa.Table) -> pa.Table:
+        triples, part = _unpacked(table["rows"], TRIPLE), key[0].as_py()
+        keys, triples = _summed(_pair_hash(triples["context"], triples["third"]), triples, ["count"])
+        counts = triples["count"]
+        _store_counts(folder, "triples", part, keys, {"count": counts})
+        spread = _spread(counts)
+        _store_counts(folder, "contexts", part, *_summed(triples["context"], spread, list(spread)))
+        # Nothing but beginnings precedes the first word of a text, so its texts count.
+        before = np.where(triples["second"] == BEGIN, counts, 1).astype(np.uint32)
+        pairs = {"first": triples["second"], "second": triples["third"], "count": counts, "before": before}
+        keys, pairs = _summed(_pair_hash(pairs["first"], pairs["second"]), pairs, ["count", "before"])
+        order = np.argsort(pairs["first"])
+        tally = np.append(_tally(counts), np.zeros(4, np.int64))
+        return pa.Table.from_batches([_packed(keys[order], {c: v[order] for c, v in pairs.items()}, ranges, tally)])
+
     def merge_pairs(key: tuple, table: pa.Table) -> pa.Table:
         pairs = _unpacked(table["rows"], PAIR)
-        keys, pairs = _summed(_pair_hash(pairs["first"], pairs["second"]), pairs, ["count"])
-        counts = pairs["count"]
-        often = counts >= FREQUENT
-        _store(folder, "pairs", key[0].as_py(), {"pair": keys, "count": np.minimum(counts, FREQUENT).astype(np.uint8)})
-        _store(folder, "frequent", key[0].as_py(), {"pair": keys[often], "count": counts[often]})
-        one, none = np.ones(len(counts), np.uint32), np.zeros(len(counts), np.uint32)
-        ahead = {"word": pairs["first"], "count": none, "before": none, "total": counts,
-                 "once": (counts == 1).astype(np.uint32), "twice": (counts == 2).astype(np.uint32),
-                 "more": (counts > 2).astype(np.uint32)}
-        behind = {"word": pairs["second"], "count": counts, "before": one, **dict.fromkeys(list(WORD)[3:], none)}
+        keys, pairs = _summed(_pair_hash(pairs["first"], pairs["second"]), pairs, ["count", "before"])
+        before = pairs["before"]
+        _store_counts(folder, "pairs", key[0].as_py(), keys, {"before": before})
+        one, none = np.ones(len(keys), np.uint32), np.zeros(len(keys), np.uint32)
+        ahead = {"word": pairs["first"], "count": none, "before": none, **_spread(before)}
+        behind = {"word": pairs["second"], "count": pairs["count"], "before": one, **dict.fromkeys(list(WORD)[3:], none)}
         both = {c: np.concatenate([ahead[c], behind[c]]) for c in WORD}
         keys, both = _summed(both["word"], both, list(WORD)[1:])
-        return pa.Table.from_batches([_packed(keys, both, ranges, _tally(counts))])
+        tally = np.sum(table["tally"].to_pylist(), axis=0) + np.append(np.zeros(4, np.int64), _tally(before))
+        return pa.Table.from_batches([_packed(keys, both, ranges, tally)])
 
     def merge_words(key: tuple, table: pa.Table) -> pa.Table:
         found = _unpacked(table["rows"], WORD)
@@ -239,16 +286,17 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
                          "pairs": [int(found["before"].sum(dtype=np.int64))],
                          "tally": [[*tally.tolist(), *np.sum(table["tally"].to_pylist(), axis=0).tolist()]]})
 
-    merged = (docs.mapInArrow(count, _PACKED).groupBy("part").applyInArrow(merge_pairs, _PACKED)
+    merged = (docs.mapInArrow(count, _PACKED).groupBy("part").applyInArrow(merge_triples, _PACKED)
+              .groupBy("part").applyInArrow(merge_pairs, _PACKED)
               .groupBy("part").applyInArrow(merge_words, "tokens long, words long, pairs long, tally array<long>"))
-    sums = [F.sum("tokens"), F.sum("words"), F.sum("pairs"), *(F.sum(F.col("tally")[k]) for k in range(8))]
+    sums = [F.sum("tokens"), F.sum("words"), F.sum("pairs"), *(F.sum(F.col("tally")[k]) for k in range(12))]
     tokens, known, pairs, *tally = (x or 0 for x in merged.agg(*sums).first())
-    lower, upper = tally[:4], tally[4:]
-    return PairModel(folder, ranges, tokens, known, pairs, _discounts(upper), _discounts(lower),
-                     np.array([lower[0], lower[1], known - lower[0] - lower[1]]))
+    of_words, of_triples, of_pairs = tally[:4], tally[4:8], tally[8:]
+    return WordModel(folder, ranges, tokens, known, pairs, [_discounts(t) for t in (of_triples, of_pairs, of_words)],
+                     np.array([of_words[0], of_words[1], known - of_words[0] - of_words[1]]))
 
 
-def score(docs: DataFrame, model: PairModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Scores are log10 probabilities of the whole text with its end: ``base_score``

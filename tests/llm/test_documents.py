@@ -1,5 +1,6 @@
 """Document operators against brute force and on odd rows. All texts are made up."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -126,7 +127,7 @@ def test_mix_comes_near_its_targets_and_repeats(docs, spark):
     assert mixing.fair_mix(docs).count() == docs.count()
 
 
-def test_pair_model_is_a_distribution_and_beats_single_words(spark, scratch):
+def test_word_model_is_a_distribution_and_beats_single_words(spark, scratch):
     vocabulary = ["a", "b", "c", "d"]
     texts = [" ".join(vocabulary[(k + j) % 4] for j in range(3 + k % 5)) for k in range(40)]
     model = ngram_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), folder=f"{scratch}/model")
@@ -141,6 +142,38 @@ def test_pair_model_is_a_distribution_and_beats_single_words(spark, scratch):
     assert {r.train_tokens for r in found.values()} == {total}
 
 
+def test_model_matches_counts_by_hand(spark, scratch):
+    texts = [text(k % 50, 3 + k % 9, "ab") for k in range(400)] + ["p x q", "r x s"] * 300
+    model = ngram_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), folder=f"{scratch}/three-words")
+    sequences = [["<", "<", *t.split(), ">"] for t in texts]
+    triples = Counter(x for s in sequences for x in zip(s, s[1:], s[2:]))
+    pairs, singles = Counter(), Counter()
+    for (_, b, c), n in triples.items():
+        pairs[b, c] += n if b == "<" else 1
+    for _, c in pairs:
+        singles[(c,)] += 1
+
+    def chance(gram, levels=(singles, pairs, triples)):
+        if not gram:
+            return 1 / (len(singles) + 1)
+        counts = levels[len(gram) - 1]
+        tally = Counter(counts.values())
+        off = [0, *ngram_model._discounts([tally[k] for k in range(1, 5)])]
+        after = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        n = counts[gram]
+        return (max(n - off[min(n, 3)], 0) + sum(off[min(m, 3)] for m in after) * chance(gram[1:])) / sum(after)
+
+    probes = [texts[3], "p x q", "p x s", "new x q", "", "a new b"]
+    rows = spark.createDataFrame(list(enumerate(probes)), "doc_id long, text string")
+    found = [r.score for r in sorted(ngram_model.score(rows, model).collect())]
+    for probe, score in zip(probes, found):
+        s = ["<", "<", *probe.split(), ">"]
+        assert score == pytest.approx(sum(math.log10(chance(g)) for g in zip(s, s[1:], s[2:])))
+    assert found[1] > found[2] + 1
+
+
 def test_language_of_held_out_texts(spark):
     kinds = {"xa": "abcdefgh", "xb": "ijklmnop", "xc": "aeiouxyz"}
     rows = [(k, text(k, 60, letters), lang) for lang, letters in kinds.items() for k in range(60)]
