@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plume.llm import decontamination, language, mixing, near_duplicates, ngram_model, repetition, url_filter, warc, wrappers
+from plume.llm import (decontamination, exact_copies, language, merkle, mixing, near_duplicates, ngram_model, repetition,
+                       token_alignment, url_filter, warc, wrappers)
 from plume.session import new_scratch_dir
 from plume.sources.readers import read_table
 
@@ -73,3 +76,33 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
 def page_articles(spark: SparkSession, base: str) -> DataFrame:
     """The article text of every page."""
     return wrappers.main_text(read_table(spark, base, "pages"))
+
+
+def token_links(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, with their corpus-wide counts.
+
+    ``tokenizers`` is the folder of their files, by default that of TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return token_alignment.align(read_table(spark, base, "documents"), f"{folder}/byte_bpe_50k.json",
+                                 f"{folder}/piece_bpe_32k.model", digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def exact_document_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's group of equal texts and whether it is the one that stays."""
+    return exact_copies.exact_copies(read_table(spark, base, "documents"))
+
+
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's proof in the manifest of all documents, checked for those that were tampered with and those not.
+
+    To see that checks find changes, a seventh of the documents claims one character more than it has.
+    """
+    docs = read_table(spark, base, "documents")
+    n_chars = F.when(_fold(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf, claim = (merkle.leaf_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text"))
+                   for n in (F.col("n_chars"), n_chars))
+    found = merkle.manifest(docs.select("doc_id", "lang", leaf.alias("leaf"), claim.alias("claim")), "doc_id", "lang", "leaf", "claim")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
