@@ -17,6 +17,7 @@ in every document is counted once for each run.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import secrets
@@ -49,22 +50,43 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+#: How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Longer texts may hold runs of white space that the fast encoder cannot split.
+FAST_CHARS = 50_000
+
+
 class ByteTokenizer:
     """A byte-level BPE tokenizer from its JSON text, with each token's bytes."""
 
-    def __init__(self, json: str):
+    def __init__(self, json_text: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_str(json)
+        self.model = Tokenizer.from_str(json_text)
         self.model.encode_special_tokens = True
         letters, vocabulary = _byte_letters(), self.model.get_vocab()
         self.bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
             self.bytes[number] = bytes(letters[c] for c in token)
+        self.fast = self._fast_encoder(json.loads(json_text))
+
+    def _fast_encoder(self, config: dict):
+        """An encoder with the same results, if the tokens are numbered in the order of their merges."""
+        from tiktoken import Encoding
+
+        split, model = config["pre_tokenizer"] or {}, config["model"]
+        merged = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        plain = (config["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+                 and not split["add_prefix_space"])
+        if not plain or [model["vocab"].get("".join(pair)) for pair in merged] != list(range(256, 256 + len(merged))):
+            return None
+        ranks = {token: number for number, token in enumerate(self.bytes[: 256 + len(merged)])}
+        return Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [self.fast.encode_ordinary(" " + t) if self.fast and len(t) < FAST_CHARS
+                else self.model.encode(" " + t, add_special_tokens=False).ids for t in texts]
 
 
 class PieceTokenizer:
@@ -87,16 +109,41 @@ def _packed(*arrays: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(b"".join(a.tobytes() for a in arrays))
 
 
-def _group_text(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, names: list[str]) -> str:
-    """``a1,a2|b1;a3|b2``: the tokens of each group in order, those of the first tokenizer before the bar."""
-    side = np.concatenate([2 * group_a, 2 * group_b + 1])
-    order = np.argsort(side, kind="stable")
-    tokens, side = np.concatenate([a, b])[order].tolist(), side[order]
-    marks = np.where(np.diff(side) == 0, 0, np.where(side[:-1] % 2 == 0, 1, 2)).tolist()
-    out = [""] * (2 * len(tokens) - 1)
-    out[::2] = [names[t] for t in tokens]
-    out[1::2] = [",|;"[m] for m in marks]
-    return "".join(out)
+#: What follows a token in the list of groups: one of its own tokenizer, the group's other side, a group, a text.
+MARKS = ",|;\n"
+
+
+class Overlaps:
+    """The tokens of some texts by both tokenizers, ``a`` and ``b``, and how they overlap.
+
+    The bytes of all texts count on, so each token has its own end among them. ``ends`` are
+    the places where texts end.
+    """
+
+    def __init__(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, ends: np.ndarray):
+        self.a, self.b, self.ends = a, b, ends
+        with_b = np.searchsorted(ends_b, ends_a)  # the token of b in which each token of a ends
+        both = ends_b[with_b] == ends_a
+        alone = np.ones(len(b), bool)
+        alone[with_b[both]] = False
+        rest = np.flatnonzero(alone)
+        # Between two neighbouring ends lies one token of each side: one link.
+        self.links = np.concatenate([np.arange(len(a)), np.searchsorted(ends_a, ends_b[rest])]), np.concatenate([with_b, rest])
+        self.group_a, self.group_b = np.cumsum(both) - both, np.cumsum(~alone) - ~alone
+        self.group_ends = ends_a[both]
+
+    def text(self, names: np.ndarray) -> list[str]:
+        """Each text's groups as ``a1,a2|b1;a3|b2``. ``names`` has a row for each token and a column for each mark."""
+        sizes_a, sizes_b = np.bincount(self.group_a), np.bincount(self.group_b)
+        at_a = np.arange(len(self.a)) + (np.cumsum(sizes_b) - sizes_b)[self.group_a]
+        at_b = np.arange(len(self.b)) + np.cumsum(sizes_a)[self.group_b]
+        tokens, marks = np.empty((2, len(self.a) + len(self.b)), np.int64)
+        tokens[at_a], tokens[at_b] = self.a, self.b
+        marks[:] = 0
+        marks[np.cumsum(sizes_a + sizes_b) - sizes_b - 1] = 1
+        marks[np.cumsum(sizes_a + sizes_b) - 1] = np.where(np.isin(self.group_ends, self.ends), 3, 2)
+        written = names[tokens, marks].view(np.uint8)
+        return written[written != 0].tobytes().decode().split("\n")[:-1]
 
 
 def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, groups: Column | None = None, id_col: str = "doc_id",
@@ -123,22 +170,26 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, groups: Column
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text its counts and groups, and for each run and part a row of its links."""
-        first, second = ByteTokenizer(models.value[0]), PieceTokenizer(models.value[1])
-        sides = [(s, np.array([len(t) for t in s.bytes])) for s in (first, second)]
-        names = [str(n) for n in range(max(len(first.bytes), len(second.bytes)))]
+        sides = ByteTokenizer(models.value[0]), PieceTokenizer(models.value[1])
+        lengths = [np.array([len(t) for t in side.bytes]) for side in sides]
+        names = np.array([[f"{n}{mark}".encode() for mark in MARKS] for n in range(max(map(len, lengths)))])
+        # A second token's radix code: its part, of ``width`` tokens, and its place there.
+        codes = np.arange(len(lengths[1]))
+        width = -(-len(codes) // parts)
+        codes = codes % parts * width + codes // parts
         number, place, held, size = secrets.randbits(62), 0, [], 0
 
         def flush() -> pa.RecordBatch:
             pairs, places = (np.concatenate(x) for x in zip(*held))
-            part = (pairs >> np.uint64(32)) % np.uint64(parts)
-            order = np.lexsort((pairs, part))
-            pairs, places, part = pairs[order], places[order], part[order]
+            order = np.argsort(pairs, kind="stable")
+            pairs, places = pairs[order], places[order]
+            part = (pairs >> 24) // width
             rows = {"part": [], "pairs": [], "links": []}
-            cuts = np.append(np.flatnonzero(np.diff(part, prepend=parts)), len(part))
+            cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
             for start, end in zip(cuts[:-1], cuts[1:]):
-                different, counts = np.unique(pairs[start:end], return_counts=True)
+                firsts = np.flatnonzero(np.diff(pairs[start:end], prepend=-1))
                 rows["part"].append(int(part[start]))
-                rows["pairs"].append(_packed(different, counts))
+                rows["pairs"].append(_packed(pairs[start:end][firsts], np.diff(firsts, append=end - start)))
                 rows["links"].append(_packed(places[start:end]))
             return pa.record_batch({"run": pa.array([number] * len(cuts[1:]), pa.int64()), "part": pa.array(rows["part"], pa.int64()),
                                     "pairs": pa.array(rows["pairs"], pa.binary()), "links": pa.array(rows["links"], pa.binary())})
@@ -146,27 +197,32 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, groups: Column
         def read(rows: pa.RecordBatch) -> pa.RecordBatch:
             nonlocal place, size
             texts = [t or "" for t in rows.column("text").to_pylist()]
-            counts = np.zeros((5, len(texts)), np.int64)
-            counts[0] = np.arange(place, place + len(texts))
-            found = [""] * len(texts)
-            for k, (text, *ids) in enumerate(zip(texts, *(s.encode(texts) for s, _ in sides))):
+            counts = np.zeros((4, len(texts)), np.int64)
+            groups, kept, tokens, ends = [""] * len(texts), [], ([], []), []
+            for k, (text, *ids) in enumerate(zip(texts, *(side.encode(texts) for side in sides))):
                 whole = (" " + text).encode()
-                if not text or any(b"".join(map(s.bytes.__getitem__, i)) != whole for (s, _), i in zip(sides, ids)):
-                    continue
-                a, b = (np.array(i) for i in ids)
-                ends_a, ends_b = (lengths[i].cumsum() for (_, lengths), i in zip(sides, (a, b)))
-                shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
-                # Between two neighbouring ends lies one token of each side: one link.
-                ends = np.union1d(ends_a, ends_b)
-                links = (b[np.searchsorted(ends_b, ends)] << 32) | a[np.searchsorted(ends_a, ends)]
-                held.append((links.astype(np.uint64), np.full(len(links), place + k, np.uint32)))
-                size += len(links)
-                counts[1:, k] = len(a), len(b), len(shared), len(links)
-                found[k] = _group_text(a, b, np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b), names)
-            place += len(texts)
-            return pa.record_batch({"run": pa.array([number] * len(texts), pa.int64()), "id": rows.column("id"),
-                                    "groups": pa.array(found, pa.string()),
-                                    **{c: pa.array(v) for c, v in zip(("place", "n_a", "n_b", "n_groups", "n_links"), counts)}})
+                if text and all(b"".join(map(side.bytes.__getitem__, i)) == whole for side, i in zip(sides, ids)):
+                    kept.append(k)
+                    ends.append(len(whole))
+                    for side, i in zip(tokens, ids):
+                        side.append(np.array(i))
+            if kept:
+                a, b = map(np.concatenate, tokens)
+                ends = np.cumsum(ends)
+                found = Overlaps(a, b, lengths[0][a].cumsum(), lengths[1][b].cumsum(), ends)
+                of_a = np.repeat(np.array(kept), [len(i) for i in tokens[0]])
+                link_a, link_b = found.links
+                held.append(((codes[b[link_b]] << 24) | a[link_a], (place + of_a[link_a]).astype(np.uint32)))
+                size += len(link_a)
+                counts[:, kept] = ([len(i) for i in tokens[0]], [len(i) for i in tokens[1]],
+                                   np.diff(np.searchsorted(found.group_ends, ends, side="right"), prepend=0),
+                                   np.bincount(of_a[link_a], minlength=len(texts))[kept])
+                for k, text in zip(kept, found.text(names)):
+                    groups[k] = text
+            places = np.arange(place, place := place + len(texts))
+            return pa.record_batch({"run": pa.array([number] * len(texts), pa.int64()), "place": places, "id": rows.column("id"),
+                                    **{c: pa.array(v) for c, v in zip(("n_a", "n_b", "n_groups", "n_links"), counts)},
+                                    "groups": pa.array(groups, pa.string())})
 
         def filled(batch: pa.RecordBatch) -> pa.RecordBatch:
             names = batch.schema.names
@@ -203,7 +259,7 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, groups: Column
 
         back = [array("q") for _ in range(table.num_rows)]
         merged = merge(*(entries(number, blob) for number, blob in enumerate(table["pairs"])))
-        for _, same_token in groupby(merged, lambda entry: entry[0] >> 32):
+        for _, same_token in groupby(merged, lambda entry: entry[0] >> 24):
             found = []
             for _, same_pair in groupby(same_token, itemgetter(0)):
                 _, numbers, counts = zip(*same_pair)
