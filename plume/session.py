@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Scratch folders made by this process and not yet removed.
+_made: set[str] = set()
+
 
 def build_session(app_name: str = "plume", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
@@ -57,9 +60,17 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     path = f"{root}/{purpose}-{uuid.uuid4().hex}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    _made.add(path)
     return path
 
 
+def remove_scratch_dir(spark: SparkSession, path: str) -> None:
+    """Removes a folder that :func:`new_scratch_dir` made in this process, once no result reads from it."""
+    _made.remove(path)  # any other path is an error
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def table_path(base: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside the folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
