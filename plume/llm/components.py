@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, functions as F
 from plume.session import new_scratch_dir
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, run: str | None = None) -> DataFrame:
     """Every node of ``links`` (a, b) with the smallest node it can reach, as (node, root).
 
     Rounds alternate large-star and small-star steps: each node hands its larger,
     then its smaller neighbours to the smallest one it knows, until every
     component is a star around its smallest node. Rounds are few (about the
     logarithm of the longest chain) and each is written to the shared scratch
-    folder, so lost executors cost one round. A link with a null end is ignored.
+    folder, or to ``run``, so lost executors cost one round. A link with a null end is ignored.
     """
     spark = links.sparkSession
-    run = new_scratch_dir(spark, "components")
+    run = run or new_scratch_dir(spark, "components")
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     before, step = None, 0
     while True:

@@ -187,9 +187,10 @@ def identify(docs: DataFrame, model: ByteLanguageModel, text_col: str = "text")
 
     lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
-        return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(*(F.col(f"`{c}`") for c in kept), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     out = StructType([*schema, StructField("_lettered", BooleanType()), StructField("lang_pred", StringType()),
                       StructField("score", DoubleType())])
-    found = docs.select(*kept, lettered.alias("_lettered"), F.col(text_col).alias("_text")).mapInArrow(read, out)
-    return found.select(*kept, F.when(F.col("_lettered"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+    own = [F.col(f"`{c}`") for c in kept]
+    found = docs.select(*own, lettered.alias("_lettered"), F.col(text_col).alias("_text")).mapInArrow(read, out)
+    return found.select(*own, F.when(F.col("_lettered"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
                         F.when(F.col("_lettered"), F.col("score")).otherwise(0.0).alias("score"))

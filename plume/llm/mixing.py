@@ -117,11 +117,15 @@ def fair_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), repeats: int =
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
           **options) -> DataFrame:
-    """The documents that the mix takes, with all their columns and ``copies``, the times each is taken."""
+    """The documents that the mix takes, with all their columns and ``copies``, the times each is taken.
+
+    Columns of any name are kept as they are, but for ``copies``, which is replaced.
+    """
     plan = fair_mix(docs, id_col=id_col, source_col=source_col, text_col=text_col, **options)
     plan = plan.where("taken > 0").select(
-        F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col("size").alias("_size"),
+        F.col(id_col).alias("of"), F.col(source_col).alias("of_source"), F.col("size").alias("of_size"),
         (F.col("taken") / F.col("size")).cast("int").alias("copies")).distinct()
-    same = [docs[id_col].eqNullSafe(F.col("_id")), docs[source_col].eqNullSafe(F.col("_source")),
-            word_count(docs[text_col]) == F.col("_size")]
-    return docs.drop("copies").join(plan, same).drop("_id", "_source", "_size")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "copies")).alias("row"), F.col(id_col).alias("id"),
+                       F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    same = [F.col("id").eqNullSafe(F.col("of")), F.col("source").eqNullSafe(F.col("of_source")), F.col("size") == F.col("of_size")]
+    return rows.join(plan, same).select("row.*", "copies")

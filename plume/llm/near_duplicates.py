@@ -25,12 +25,14 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from plume.llm.components import components
 from plume.llm.words import groups, mix, windows, words
-from plume.session import new_scratch_dir
+from plume.session import new_scratch_dir, remove_scratch_dir
 
 #: Counters that order n-grams by frequency. Every n-gram of the corpus is counted in one of them.
 COUNTERS = 1 << 19
 #: Marks that tell which documents to read again; others that share a mark are dropped in a later join.
 SLOTS = 1 << 22
+#: Marks that tell which rows may have to go.
+MARKS = 1 << 20
 #: 64-bit words of the parity sketch behind the suffix filter. Sets of over LONG members, which
 #: fill it, have a second one that grows with them.
 SKETCH, LONG = 8, 1024
@@ -184,7 +186,8 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     # Grams of two classes are done. Of the others only those whose classes are still apart matter.
     def still_apart(links: DataFrame, name: str) -> DataFrame:
         rows = (met.where("size > 2").select("gram", "node", "n", "place", "size")
-                .join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
+                .join(components(links, f"{run}/{name}-components"), "node", "left")
+                .withColumn("root", F.coalesce("root", "node")))
         several = rows.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
         return saved(rows.join(several.select("gram"), "gram", "left_semi")
                      .join(classes.select("node", "sketch"), "node"), name)
@@ -210,9 +213,13 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     pairs = pairs_within(apart, "gram").where((100 + percent) * reach >= percent * sizes)
     links = links.union(linked(ends(pairs), "rest"))
 
-    joined = (classes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    joined = (classes.join(components(links, f"{run}/components"), "node", "left").withColumn("root", F.coalesce("root", "node")))
     least = joined.groupBy("root").agg(F.min("id").alias("component_id"))
-    return signed.join(joined.join(least, "root").select("node", "root", "component_id"), "node", "left")
+    groups = new_scratch_dir(spark, "near-duplicate-groups")
+    (signed.join(joined.join(least, "root").select("node", "root", "component_id"), "node", "left")
+     .select("id", "text_key", "n", "root", "component_id").write.parquet(f"{groups}/groups"))
+    remove_scratch_dir(spark, run)
+    return spark.read.parquet(f"{groups}/groups")
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -238,13 +245,27 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "d
                 text_col: str = "text") -> DataFrame:
     """The documents with one of each near-duplicate group: that with the smallest id.
 
-    Blank documents are no copies of each other and stay. Of rows equal in id and text one stays.
+    Blank documents are no copies of each other and stay. Of rows equal in id
+    and text one stays. Columns of any name are kept as they are. Only rows that
+    may have to go, and those that share a mark with one, are shuffled.
     """
     found = _grouped(_keyed(docs, id_col, text_col), n, percent)
     order = F.struct(F.col("id").isNull().alias("last"), "id", "text_key")
     first = found.where("n > 0").groupBy("root").agg(F.min(order).alias("first"))
-    stay = first.select("first.id", "first.text_key").union(found.where("n = 0").select("id", "text_key")).select(
-        F.col("id").alias("_id"), F.col("text_key").alias("_text_key"))
-    keyed = docs.withColumn("_key", F.xxhash64(text_col))
-    same = [keyed["_key"] == F.col("_text_key"), keyed[id_col].eqNullSafe(F.col("_id"))]
-    return keyed.join(stay, same, "left_semi").dropDuplicates([id_col, "_key"]).drop("_key")
+    stay = first.select("first.id", "first.text_key").union(found.where("n = 0").select("id", "text_key")).distinct().select(
+        F.col("id").alias("own"), F.col("text_key").alias("own_key"))
+    rows = found.groupBy("id", "text_key").agg(F.count("*").alias("rows"))
+    folder = f"{new_scratch_dir(docs.sparkSession, 'near-duplicate-rows')}/rows"
+    mark = F.pmod(F.xxhash64("id", "text_key"), F.lit(MARKS)).alias("mark")
+    rows.join(stay, F.col("id").eqNullSafe(F.col("own")) & (F.col("text_key") == F.col("own_key")), "left").where(
+        "rows > 1 OR own_key IS NULL").select("id", "text_key", F.col("own_key").isNull().alias("goes"), mark).write.parquet(folder)
+    doubtful = docs.sparkSession.read.parquet(folder)
+
+    marks = F.broadcast(doubtful.select("mark").distinct())  # at most MARKS rows
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key")).withColumn(
+        "mark", mark)
+    go = doubtful.where("goes").select(F.col("id").alias("gone"), F.col("text_key").alias("gone_key"))
+    checked = keyed.join(marks, "mark", "left_semi").join(
+        go, F.col("id").eqNullSafe(F.col("gone")) & (F.col("text_key") == F.col("gone_key")), "left_anti")
+    return keyed.join(marks, "mark", "left_anti").select("row.*").union(
+        checked.dropDuplicates(["id", "text_key"]).select("row.*"))

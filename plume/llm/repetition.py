@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from plume.llm.words import SPACE, Words, groups, mix, segment_hashes, window_hashes, words
 
@@ -105,7 +106,7 @@ def quality_signals(docs: DataFrame, text_col: str = "text") -> DataFrame:
     not kept. An existing column named ``quality`` is replaced.
     """
     kept = [c for c in docs.columns if c != "quality"]
-    schema = docs.select(*kept).schema
+    schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema
     names = {c: f"c{i}" for i, c in enumerate(kept)}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,8 +115,8 @@ def quality_signals(docs: DataFrame, text_col: str = "text") -> DataFrame:
             struct = pa.StructArray.from_arrays([pa.array(found[s], pa.int64()) for s in SIGNALS], SIGNALS)
             yield pa.RecordBatch.from_arrays([*batch.columns, struct], [*batch.schema.names, "quality"])
 
-    columns = ", ".join([*(f"{names[f.name]} {f.dataType.simpleString()}" for f in schema),
-                         f"quality struct<{', '.join(f'{s}: long' for s in SIGNALS)}>"])
+    columns = StructType([*(StructField(names[f.name], f.dataType) for f in schema),
+                          StructField("quality", StructType([StructField(s, LongType()) for s in SIGNALS]))])
     found = docs.select(*(F.col(f"`{c}`").alias(names[c]) for c in kept)).mapInArrow(measure, columns)
     q = F.col("quality")
     failed = (q.n_words < MIN_WORDS) | (100 * q.n_repeat_words > MAX_REPEAT_WORDS * q.n_words)

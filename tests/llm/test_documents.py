@@ -63,6 +63,7 @@ def test_loose_copies_meet_in_blocks(spark, monkeypatch):
     folders = []
     scratch = near_duplicates.new_scratch_dir
     monkeypatch.setattr(near_duplicates, "new_scratch_dir", lambda *a: folders.append(scratch(*a)) or folders[-1])
+    monkeypatch.setattr(near_duplicates, "remove_scratch_dir", lambda *a: None)  # to look at the steps
     want = brute_force_groups(docs, 5, 80)
     assert Counter(map(tuple, near_duplicates.near_duplicates(docs, 5, 80).collect())) == want
     assert spark.read.parquet(f"{folders[0]}/blocks").count() > 0
