@@ -2,7 +2,8 @@
 
 Jobs that read a flight or like file take ``INPUT OUTPUT``; jobs over a folder
 of tables take ``TABLES_DIR OUTPUT``. Jobs that set unusable rows aside take a
-third folder for them. Outputs are new folders. On a cluster, submit this file
+third folder for them; ``shred-by-columns TABLES_DIR COLUMNS OUTPUT REJECTED`` takes
+a list of columns as JSON text. Outputs are new folders. On a cluster, submit this file
 with ``spark-submit``; its master and settings hold.
 """
 
@@ -31,9 +32,12 @@ def _likes_to_communities(spark, likes_path, output):
 
 
 def _jobs():
-    from plume.plans import colike, documents, flights
+    from plume.plans import colike, delays, documents, flights, users
 
     return {
+        "user-like-history": users.user_like_history_job,
+        "learn-arrival-delays": delays.learn_arrival_delays_job,
+        "csv-to-json-lines": documents.csv_files_to_documents_job,
         "slowest-taxi-airport": flights.slowest_taxi_airport_job,
         "busiest-origin": flights.busiest_origin_job,
         "top-late-origins": flights.top_late_origins_job,
@@ -56,12 +60,16 @@ def _jobs_with_rejects():
         "shred-documents": documents.shred_documents_job,
         "patch-documents": documents.patch_documents_job,
         "xml-to-table": documents.xml_to_table_job,
+        "xml-files-to-table": documents.xml_files_to_table_job,
     }
 
 
 def main(argv: list[str]) -> int:
+    from plume.plans.documents import shred_by_column_list_job
+
     jobs, with_rejects = _jobs(), _jobs_with_rejects()
-    job = (jobs if len(argv) == 3 else with_rejects if len(argv) == 4 else {}).get(argv[0] if argv else "")
+    by_size = {3: jobs, 4: with_rejects, 5: {"shred-by-columns": shred_by_column_list_job}}
+    job = by_size.get(len(argv), {}).get(argv[0] if argv else "")
     if job is None:
         print(__doc__)
         print("jobs:", ", ".join(sorted(jobs)))

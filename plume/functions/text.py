@@ -3,7 +3,7 @@
 from pyspark.sql import Column, functions as F
 
 # An optional sign followed by ASCII digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def strict_int(c: Column) -> Column:

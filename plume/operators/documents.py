@@ -60,20 +60,24 @@ def boolean_field(v: Column, path: str) -> Column:
     return F.when(variant_type(x) == "boolean", F.try_variant_get(x, "$", "boolean"))
 
 
+def whole_number(x: Column) -> Column:
+    """A JSON number truncated toward zero; NULL for any other value and beyond 64 bits."""
+    t = variant_type(x)
+    # Numbers written without exponent keep all their digits; the others are doubles.
+    written, double = F.to_json(x), F.try_variant_get(x, "$", "double")
+    plain = written.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+    return (F.when(t == "integer", F.try_variant_get(x, "$", "bigint"))
+            .when((t == "number") & plain, F.regexp_extract(written, "^-?[0-9]+", 0).try_cast("bigint"))
+            .when((t == "number") & (double >= -2.0**63) & (double < 2.0**63), double.try_cast("bigint")))
+
+
 def count_field(v: Column, path: str, default: int = 0) -> Column:
     """A lenient count: integers as is, fractions truncated toward zero, digit
     strings parsed; anything else (absent, null, other text, beyond 64 bits) the default."""
     x = field(v, path)
-    t = variant_type(x)
     as_text = F.trim(F.try_variant_get(x, "$", "string"))
-    # Numbers written without exponent keep all their digits; the others are doubles.
-    written, double = F.to_json(x), F.try_variant_get(x, "$", "double")
-    plain = written.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
-    value = (F.when(t == "integer", F.try_variant_get(x, "$", "bigint"))
-             .when((t == "number") & plain, F.regexp_extract(written, "^-?[0-9]+", 0).try_cast("bigint"))
-             .when((t == "number") & (double >= -2.0**63) & (double < 2.0**63), double.try_cast("bigint"))
-             .when((t == "string") & as_text.rlike(INTEGER_PATTERN), as_text.try_cast("bigint")))
-    return F.coalesce(value, F.lit(default).cast("bigint"))
+    value = F.when((variant_type(x) == "string") & as_text.rlike(INTEGER_PATTERN), as_text.try_cast("bigint"))
+    return F.coalesce(whole_number(x), value, F.lit(default).cast("bigint"))
 
 
 def array_length_field(v: Column, path: str) -> Column:
@@ -212,7 +216,7 @@ def applicable_changes(changes: DataFrame, posts: DataFrame) -> DataFrame:
     joined = ch.join(known, ch.post_key == known._pid, "left")
     value_ok = F.col("value").isNull() | json_value(F.col("value")).isNotNull()
     reason = (F.when(F.col("_known").isNull(), "unknown_post")
-              .when(~F.col("field").rlike(r"^[a-z_]+$"), "bad_field")
+              .when(~F.col("field").rlike(r"\A[a-z_]+\z"), "bad_field")
               .when(~value_ok, "bad_value"))
     return joined.withColumn("reason", reason).drop("_pid", "_known")
 
@@ -315,9 +319,13 @@ def parse_feed_entries(rows: DataFrame, text: str = "xml") -> DataFrame:
     reason = (F.when(~is_entry, "not_entry")
               .when(F.col("_e").isNull() | F.col("_e._corrupt_record").isNotNull() | ~F.coalesce(alone, F.lit(False)),
                     "malformed"))
-    e = F.col("_e")
-    return parsed.select(
-        *[c for c in rows.columns if c != text], x.alias(text), reason.alias("reason"),
+    return parsed.select(*[c for c in rows.columns if c != text], x.alias(text), reason.alias("reason"),
+                         *_typed_entry(F.col("_e")))
+
+
+def _typed_entry(e: Column) -> list[Column]:
+    """The fields of a feed entry that was read with FEED_ENTRY_TEXT_SCHEMA."""
+    return [
         F.trim(e["id"]).try_cast("bigint").alias("id"),
         e["lang"].alias("lang"),
         e["title"].alias("title"),
@@ -325,7 +333,12 @@ def parse_feed_entries(rows: DataFrame, text: str = "xml") -> DataFrame:
         e["body"].alias("body"),
         e["author"].alias("author"),
         F.when(F.trim(e["notes"]).rlike(INTEGER_PATTERN), F.trim(e["notes"]).try_cast("bigint")).alias("notes"),
-    )
+    ]
+
+
+def typed_file_entries(records: DataFrame) -> DataFrame:
+    """Feed entries read from XML files, typed; ``text`` holds what of a file could not be read as an entry."""
+    return records.select(F.col("_corrupt_record").alias("text"), *_typed_entry(F.struct("*")))
 
 
 def entries_to_xml(entries: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ whose ``likes`` is an array of objects that all carry a string ``blog``; one bad
 element discards the whole record. Validation runs on Spark's VARIANT type, so a
 numeric ``blog`` (``7``) is not silently turned into the text ``"7"``.
 
-Pairs are generated per record from its sorted set of distinct names with two
-explodes (position, then the tail after that position), so each record yields
-exactly n(n-1)/2 rows and they flow straight into a partial aggregate.
+Pairs are generated from each record's sorted set of distinct names, so a record
+yields exactly n(n-1)/2 rows and they flow straight into a partial aggregate.
+Long sets are cut into blocks, and pairs of blocks are dealt to all tasks.
 """
 
 from __future__ import annotations
@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 from plume.functions.json import json_syntax_ok, json_value, is_object_text
 
 
+#: Names in a block; a pair of blocks makes at most BLOCK * BLOCK pairs in one task.
+BLOCK = 256
+
+
 def _has_string_blog(x: Column) -> Column:
     return F.coalesce(F.schema_of_variant(F.try_variant_get(x, "$.blog", "variant")) == "STRING", F.lit(False))
 
 
 def validate_like_lines(lines: DataFrame, doc: str = "doc") -> DataFrame:
-    """Adds ``reason`` (NULL for a valid record) and ``blogs`` (names in list order).
+    """Adds ``reason`` (NULL for a valid record), ``blogs`` (names in list order) and ``user`` (NULL unless a string).
 
     Reasons, first failing wins: ``syntax`` (empty or not standard JSON),
     ``duplicate_key``, ``not_object``, ``no_likes`` (absent or not an array),
@@ -42,7 +46,8 @@ def validate_like_lines(lines: DataFrame, doc: str = "doc") -> DataFrame:
         .when(~F.forall(F.col("_likes"), _has_string_blog), "bad_element")
     )
     blogs = F.transform(F.col("_likes"), lambda x: F.try_variant_get(x, "$.blog", "string"))
-    out = staged.withColumn("reason", reason).withColumn("blogs", F.when(F.col("reason").isNull(), blogs))
+    user = F.when(F.schema_of_variant(F.try_variant_get("_v", "$.user", "variant")) == "STRING", F.try_variant_get("_v", "$.user", "string"))
+    out = staged.withColumn("reason", reason).withColumn("blogs", F.when(F.col("reason").isNull(), blogs)).withColumn("user", user)
     return out.drop("_v", "_likes")
 
 
@@ -53,7 +58,7 @@ def valid_records(lines: DataFrame, doc: str = "doc") -> DataFrame:
 
 def rejected_lines(lines: DataFrame, doc: str = "doc") -> DataFrame:
     """Invalid like lines with their reason."""
-    return validate_like_lines(lines, doc).where(F.col("reason").isNotNull()).drop("blogs")
+    return validate_like_lines(lines, doc).where(F.col("reason").isNotNull()).drop("blogs", "user")
 
 
 def distinct_blog_sets(records: DataFrame) -> DataFrame:
@@ -68,8 +73,17 @@ def record_pairs(records: DataFrame, larger_first: bool = True, keep: tuple[str,
     smaller. Records with fewer than two names give no rows.
     """
     sets = distinct_blog_sets(records).where(F.size("names") > 1)
-    first = sets.select(*keep, "names", F.posexplode("names").alias("_i", "_lo"))
-    pairs = first.select(*keep, "_lo", F.explode(F.slice("names", F.col("_i") + 2, F.size("names"))).alias("_hi"))
+    last = F.floor((F.size("names") - 1) / BLOCK).cast("int")
+    # Each pair of a set's blocks, the block itself included, is a row of its own.
+    ends = F.flatten(F.transform(F.sequence(F.lit(0), last), lambda i: F.transform(
+        F.sequence(i, last), lambda j: F.struct(i.alias("i"), j.alias("j")))))
+    dealt = sets.select(*keep, "names", F.explode(ends).alias("_at")).select(
+        *keep, *(F.slice("names", F.col(f"_at.{x}") * BLOCK + 1, F.lit(BLOCK)).alias(f"_{x}") for x in "ij"),
+        (F.col("_at.i") == F.col("_at.j")).alias("_same"))
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = dealt.repartition(tasks, F.xxhash64("_i", "_j")).select(*keep, "_j", "_same", F.posexplode("_i").alias("_p", "_lo"))
+    later = F.when(F.col("_same"), F.slice("_j", F.col("_p") + 2, F.lit(BLOCK))).otherwise(F.col("_j"))
+    pairs = first.select(*keep, "_lo", F.explode(later).alias("_hi"))
     if larger_first:
         return pairs.select(*keep, F.col("_hi").alias("v1"), F.col("_lo").alias("v2"))
     return pairs.select(*keep, F.col("_lo").alias("v1"), F.col("_hi").alias("v2"))
@@ -104,6 +118,17 @@ def pruned_records(records: DataFrame, min_records: int, key: str = "line_id") -
     return kept.groupBy(key).agg(F.collect_list("blog").alias("blogs"))
 
 
+def like_history(records: DataFrame) -> DataFrame:
+    """One row per user and liked blog: records naming it, likes in them, and their first and last ``fetched_at``."""
+    names = F.array_sort("blogs")
+    # A name counts as a record where it first stands in the record's sorted list.
+    marked = F.transform(names, lambda blog, k: F.struct(blog.alias("blog"), ((k == 0) | (F.get(names, k - 1) != blog)).cast("long").alias("first")))
+    likes = records.where(F.col("user").isNotNull()).select("user", "fetched_at", F.explode(marked).alias("like"))
+    return likes.groupBy("user", F.col("like.blog").alias("blog")).agg(
+        F.sum("like.first").alias("n_records"), F.count("*").alias("n_likes"),
+        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"))
+
+
 def pairs_as_written(records: DataFrame, key: str = "line_id") -> DataFrame:
     """The historical pair key: for i < j with b[i] != b[j] in written order,
     (b[j], b[i]) when b[i] > b[j], else the self-pair (b[i], b[i]); each key once per record."""

@@ -81,6 +81,13 @@ def colike_edges(spark: SparkSession, base: str, min_weight: int = 10) -> DataFr
     return colike_edges_of(records(spark, base), min_weight)
 
 
+def colike_edges_pruned(spark: SparkSession, base: str, min_weight: int = 10) -> DataFrame:
+    """The co-like edges whose two blogs both have a saved community, with both communities."""
+    members = go.first_membership(read_table(spark, base, "blog_groups"))
+    c1, c2 = (members.select(F.col("vertex").alias(v), F.col("community").alias(c)) for v, c in (("v1", "c1"), ("v2", "c2")))
+    return colike_edges(spark, base, min_weight).join(c1, "v1").join(c2, "v2").select("v1", "v2", "weight", "c1", "c2")
+
+
 def colike_edges_job(spark: SparkSession, input_path: str, output_path: str, min_weight: int = 10) -> None:
     """Reads like lines (Parquet table or JSON-lines text), skips invalid ones and writes
     ``v1, v2,<TAB>weight`` lines into a new output folder."""

@@ -44,6 +44,14 @@ def community_graph(spark: SparkSession, base: str) -> DataFrame:
     return graph
 
 
+def community_graph_undirected(spark: SparkSession, base: str) -> DataFrame:
+    """The graph of found communities with one edge for each pair: the mean weight in either direction."""
+    edges = edges_table(spark, base)
+    run = new_scratch_dir(spark, "community-graph")
+    result, _ = communities_job(edges, f"{run}/out", f"{run}/state")
+    return go.contract_graph(edges, result.membership, directed=False).where("v1 <> v2")
+
+
 def likes_to_community_graph_job(spark: SparkSession, like_lines: DataFrame, output_dir: str,
                                  state_dir: str, min_weight: int = 10,
                                  max_rounds: int | None = None) -> DataFrame:

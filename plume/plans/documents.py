@@ -3,11 +3,15 @@ change histories and patches, plus CSV and XML conversions."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plume.operators import documents as do
+from plume.operators import shredding
 from plume.schemas import BLOG_CSV_COLUMNS
-from plume.sources.readers import read_table, read_version
+from plume.session import new_scratch_dir, remove_scratch_dir
+from plume.sources.readers import read_csv_records, read_table, read_version, read_xml_records
 from plume.sources.writers import write_csv, write_json_lines
 
 
@@ -48,6 +52,33 @@ def shred_documents_job(spark: SparkSession, base: str, output_path: str, quaran
     write_json_lines(do.posts_without_id(acc), quarantine_path)
 
 
+#: What to know of a post's author and reach, as a list of columns for :mod:`plume.operators.shredding`.
+AUTHOR_COLUMNS = [
+    {"name": "author_id", "path": "author.id", "type": "long", "required": True},
+    {"name": "author_name", "path": "author.name", "type": "string", "required": True},
+    {"name": "notes", "type": "int", "default": -1},
+    {"name": "score", "type": "double"},
+    {"name": "reblog", "type": "boolean", "default": False},
+    {"name": "lang", "type": "enum", "values": do.POST_LANGUAGES},
+    {"name": "first_tag", "path": "tags[0]", "type": "string", "default": ""},
+]
+
+
+def shred_by_column_list(spark: SparkSession, base: str, columns: list[dict] | None = None) -> DataFrame:
+    """Typed rows of the documents that have all required values of a column list."""
+    found = shredding.shred(accepted(spark, base), columns or AUTHOR_COLUMNS)
+    return found.where(F.col("missing").isNull()).drop("missing", "body")
+
+
+def shred_by_column_list_job(spark: SparkSession, base: str, columns_json: str, output_path: str, quarantine_path: str) -> None:
+    """Writes the typed rows for a column list given as JSON text, and quarantines documents that lack a
+    required value with the column's name."""
+    found = shredding.shred(accepted(spark, base), json.loads(columns_json))
+    found.where(F.col("missing").isNull()).drop("missing", "body").write.mode("errorifexists").parquet(output_path)
+    write_json_lines(found.where(F.col("missing").isNotNull()).select(
+        "doc_id", F.col("body").alias("text"), F.concat(F.lit("missing "), "missing").alias("reason")), quarantine_path)
+
+
 def flatten_document_arrays(spark: SparkSession, base: str) -> DataFrame:
     """Child table of post tags with their positions."""
     return do.flatten_array(accepted(spark, base), "$.tags", "tag")
@@ -98,6 +129,11 @@ def csv_to_documents(spark: SparkSession, base: str) -> DataFrame:
     return do.parse_csv_lines(lines.where(F.col("line_no") != first["n"]), names)
 
 
+def csv_files_to_documents_job(spark: SparkSession, input_path: str, output_path: str, names: list[str] | None = None) -> None:
+    """Turns CSV files, records over several lines included, into JSON lines named by ``names`` or the header line."""
+    write_json_lines(read_csv_records(spark, input_path, names), output_path, mode="errorifexists")
+
+
 def xml_entries(spark: SparkSession, base: str) -> DataFrame:
     return do.parse_feed_entries(read_table(spark, base, "feed_xml"))
 
@@ -117,6 +153,18 @@ def xml_to_table_job(spark: SparkSession, base: str, output_path: str, quarantin
                      quarantine_path)
 
 
+def xml_files_to_table_job(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str,
+                           row_tag: str = "entry") -> None:
+    """Reads feed entries from a folder of XML files by their tag and quarantines broken ones with their text."""
+    parsed = new_scratch_dir(spark, "xml-entries")
+    do.typed_file_entries(read_xml_records(spark, input_path, row_tag, do.FEED_ENTRY_TEXT_SCHEMA, do.FEED_XML_OPTIONS)).write.mode(
+        "append").parquet(parsed)  # files are parsed once
+    entries = spark.read.parquet(parsed)
+    entries.where(F.col("text").isNull()).drop("text").write.mode("errorifexists").parquet(output_path)
+    write_json_lines(entries.where(F.col("text").isNotNull()).select("text"), quarantine_path)
+    remove_scratch_dir(spark, parsed)
+
+
 def table_to_xml(spark: SparkSession, base: str) -> DataFrame:
     """Parsed entries written back as element-only XML records."""
     return do.entries_to_xml(xml_to_table(spark, base))

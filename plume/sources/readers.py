@@ -88,3 +88,28 @@ def read_collection(spark: SparkSession, path: str, schema: T.StructType | str)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schema).parquet(path)
     return spark.read.schema(schema).json(path)
+
+
+def read_xml_records(spark: SparkSession, path: str, row_tag: str, schema: T.StructType | str,
+                     options: dict[str, str]) -> DataFrame:
+    """One row per ``row_tag`` element of a folder of XML files, over however many lines it stretches.
+
+    Files are split at the elements' tags before they are parsed, so large files
+    are read by several tasks and a broken element costs only itself.
+    """
+    return (spark.read.format("xml").options(rowTag=row_tag, useLegacyXMLParser="true", **options)
+            .schema(schema).load(path))
+
+
+def read_csv_records(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
+    """Text records of quoted CSV files, named by the files' header line or by the caller.
+
+    Quoted fields may hold commas, doubled quotes and line breaks. An empty
+    field is null, a quoted empty one is empty text. A file is read by one task,
+    since only its start tells which quotes are open.
+    """
+    reader = spark.read.options(multiLine="true", quote='"', escape='"', ignoreLeadingWhiteSpace="true",
+                                ignoreTrailingWhiteSpace="true", nullValue="\u0001", emptyValue="")
+    if names is None:
+        return reader.option("header", "true").csv(path)
+    return reader.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(path)

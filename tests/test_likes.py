@@ -116,3 +116,14 @@ def test_neighbors_and_top_blogs_match_model(spark, sf001, model):
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     got = [(r.blog, r.like_count, r["rank"]) for r in colike.approx_top_blogs(spark, sf001).orderBy("rank").collect()]
     assert got == [(b, n, i + 1) for i, (b, n) in enumerate(top)]
+
+
+def test_pruned_edges_keep_full_weights(spark, sf001):
+    from plume.plans import colike
+
+    groups = {}
+    for r in spark.read.parquet(f"{sf001}/blog_groups.parquet").orderBy("row_no").collect():
+        groups.setdefault(r.vertex, r.community)
+    want = {(e.v1, e.v2, e.weight, groups[e.v1], groups[e.v2]) for e in colike.colike_edges(spark, sf001).collect()
+            if e.v1 in groups and e.v2 in groups}
+    assert set(map(tuple, colike.colike_edges_pruned(spark, sf001).collect())) == want
