@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 
 import pytest
 
@@ -58,6 +59,42 @@ def test_text_that_a_host_repeats_is_no_article_text(spark):
         *(f"one article\nread {k} times" for k in range(4)), *(f"Call us today\n{k}" for k in range(4))]
 
 
+def test_parts_of_names_mark_what_is_outside(spark):
+    names = ["cookie-banner", "newsletter-box", "comment-list", "comments-area", "site-header"]
+    boxes = "".join(f"<div class='{n}'>{n}</div>" for n in names)
+    assert article_texts(spark, [
+        ("http://a.example/", f"<div class='has-comments'>{boxes}<div class='entry-header'><h1>T</h1></div><p>one</p></div>"),
+        ("http://b.example/", "<main><article>teaser</article><p>body</p></main>"),
+        ("http://c.example/", "<header>site</header><article><header><h1>Title</h1><a>by Ann</a></header><p>x</p></article>"),
+    ]) == ["T\none", "teaser\nbody", "Title\nx"]
+
+
+def test_lines_that_articles_repeat_stay(spark):
+    pages = [(f"http://a.example/{k}", f"<article><div><b>Join us</b></div><p>By Ann</p><p>text {k}</p></article>") for k in range(6)]
+    assert article_texts(spark, pages) == [f"By Ann\ntext {k}" for k in range(6)]
+
+
+def test_large_hosts_are_aligned_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "ALIGNED", 4)
+    pages = [(f"http://a.example/{k}", "<div>Top</div>" * (k % 5 > 0) + "".join(f"<p>{k} {j}</p>" for j in range(1 + k % 3)) + "<div>End</div>")
+             for k in range(70)]
+    assert article_texts(spark, pages) == ["\n".join(f"{k} {j}" for j in range(1 + k % 3)) for k in range(70)]
+
+
+def test_wrappers_have_optional_and_repeated_parts():
+    top, line, end = (1, 10, False), (2, 0, False), (3, 30, False)
+    pages = [[top, (2, 100 + k, False), (2, 200 + k, False), end] if k else [(2, 99, False), end] for k in range(5)]
+    assert wrappers.align(wrappers.page_wrappers(pages)) == (5, [
+        (*top, 4, True, False), (*line, 5, False, True), (*end, 5, False, False)])
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<div>x", "<!", "</p>", "<p class='", "<b <i>x</u>"])
+def test_malformed_pages_take_linear_time(piece):
+    start = time.process_time()
+    wrappers.article_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 5
+
+
 def test_archive_round_trip(spark, scratch):
     html = ["<p>é</p>\r\n\r\nWARC/1.1\r\n", "<p>same</p>", "<p>same</p>", "", None, "x" * 300_000]
     rows = [(k, f"http://a.example/{k}", h) for k, h in enumerate(html)] + [(1, "http://a.example/1", "<p>same</p>"), (None, None, "<p>same</p>")]
