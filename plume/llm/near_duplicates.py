@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from plume.llm.components import components
 from plume.llm.words import groups, mix, windows, words
@@ -156,9 +156,9 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     signed = saved(_signatures(docs, n, percent), "signed")
     classes = saved(signed.where("n > 0").groupBy("node").agg(
         F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "sketch", "wide", "prefix"))), "classes")
-    grams = classes.select("node", "n", F.posexplode("prefix").alias("place", "gram")).repartition("gram")
-    shared = grams.groupBy("gram").agg(F.min(F.struct("node", "n")).alias("first"), F.count("*").alias("size"))
-    met = saved(grams.join(shared.where("size > 1"), "gram"), "met")
+    same = Window.partitionBy("gram")  # one shuffle of all prefixes
+    met = saved(classes.select("node", "n", F.posexplode("prefix").alias("place", "gram")).select(
+        "*", F.min(F.struct("node", "n")).over(same).alias("first"), F.count("*").over(same).alias("size")).where("size > 1"), "met")
 
     sizes = F.col("n_a") + F.col("n_b")
     near_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
@@ -177,7 +177,8 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
         close = few_differ(differ) & ((F.size("wide_a") != F.size("wide_b")) | few_differ(wide_differ))
         pairs = saved(pairs.where(close).select("a", "b"), f"{name}-pairs")
         wanted = classes.join(pairs.select("a").union(pairs.select("b")).toDF("node"), "node", "left_semi")
-        return saved(_verified(pairs, saved(_sets_of(docs, wanted, n), f"{name}-sets"), percent), name)
+        # Both joins read the sets from one shuffle by class.
+        return saved(_verified(pairs, _sets_of(docs, wanted, n), percent), name)
 
     firsts = met.select(F.col("first.node").alias("a"), F.col("first.n").alias("n_a"), F.col("node").alias("b"),
                         F.col("n").alias("n_b"))
