@@ -61,6 +61,7 @@ def _jobs_with_rejects():
         "patch-documents": documents.patch_documents_job,
         "xml-to-table": documents.xml_to_table_job,
         "xml-files-to-table": documents.xml_files_to_table_job,
+        "current-posts": documents.current_posts_job,
     }
 
 

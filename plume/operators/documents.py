@@ -244,6 +244,19 @@ def patch_posts(base_posts: DataFrame, changes: DataFrame, keep: list[str] | Non
                          F.coalesce(F.size("_p"), F.lit(0)).cast("int").alias("n_fields_changed"))
 
 
+def typed_current_posts(patched: DataFrame) -> DataFrame:
+    """Patched documents (post_id, doc) as typed posts; values of another type are NULL, and such notes 0."""
+    v = F.col("v")
+    lang = string_field(v, "$.lang")
+    tags = F.when(variant_type(field(v, "$.tags")) == "array", F.try_variant_get(v, "$.tags", "array<variant>"))
+    texts = F.transform(F.filter(tags, lambda x: variant_type(x) == "string"), lambda x: F.try_variant_get(x, "$", "string"))
+    return patched.select("post_id", F.try_parse_json("doc").alias("v")).select(
+        "post_id", *(string_field(v, f"$.{c}").alias(c) for c in ("blog", "title", "published")),
+        F.when(lang.isin(*POST_LANGUAGES), lang).alias("lang"), count_field(v, "$.notes").alias("notes"),
+        *(boolean_field(v, f"$.{c}").alias(c) for c in ("reblog", "pinned")), texts.alias("tags"),
+        string_field(v, "$.author.name").alias("author_name"), integer_field(v, "$.author.id").alias("author_id"))
+
+
 def first_post_per_id(accepted: DataFrame) -> DataFrame:
     """Accepted documents with a string post_id, the smallest doc_id per post_id."""
     with_id = accepted.withColumn("post_id", string_field(F.col("v"), "$.post_id")).where(

@@ -9,8 +9,8 @@ from plume.operators import likes as lo
 from plume.operators.communities import CommunityResult, greedy_communities as find_communities
 from plume.plans.colike import colike_edges_of
 from plume.plans.graphs import edges_table, saved_community_graph_of
-from plume.session import new_scratch_dir
-from plume.sources.readers import read_table
+from plume.session import new_scratch_dir, table_path
+from plume.sources.readers import read_like_lines, read_table
 from plume.sources.writers import write_lines, write_membership_csv
 
 
@@ -69,3 +69,29 @@ def likes_to_community_graph(spark: SparkSession, base: str) -> DataFrame:
     """The whole chain from like records to a graph of communities."""
     run = new_scratch_dir(spark, "likes-communities")
     return likes_to_community_graph_job(spark, read_table(spark, base, "like_lines"), f"{run}/out", f"{run}/state")
+
+
+def matched_groupings(membership: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each blog's new community beside its saved one and the saved one that is most frequent in the new (ties: smallest)."""
+    saved = go.first_membership(groups).withColumnRenamed("community", "saved")
+    both = membership.join(saved, "vertex", "left")
+    overlaps = both.where(F.col("saved").isNotNull()).groupBy("community", "saved").agg(F.count("*").alias("n"))
+    best = overlaps.groupBy("community").agg(F.min(F.struct((-F.col("n")).alias("order"), "saved")).alias("best"))
+    return both.join(best, "community", "left").select(
+        F.col("vertex").alias("blog"), "community", "saved", F.col("best.saved").alias("matched"))
+
+
+def compare_groupings_job(spark: SparkSession, likes_path: str, groups: DataFrame, output_dir: str, min_weight: int = 10) -> DataFrame:
+    """Regroups blogs from like lines (a folder of text files, or a Parquet table), saves the new membership
+    as CSV under ``output_dir`` and returns it beside the saved groups.
+
+    A rerun with the same ``output_dir`` goes on from the last finished round.
+    """
+    likes_to_community_graph_job(spark, read_like_lines(spark, likes_path), output_dir, f"{output_dir}/_state", min_weight)
+    return matched_groupings(spark.read.parquet(f"{output_dir}/membership.parquet"), groups)
+
+
+def compare_groupings(spark: SparkSession, base: str) -> DataFrame:
+    """Blogs regrouped from the raw like lines, with their saved communities, to see which blogs moved."""
+    run = new_scratch_dir(spark, "groupings")
+    return compare_groupings_job(spark, table_path(base, "like_lines"), read_table(spark, base, "blog_groups"), f"{run}/out")

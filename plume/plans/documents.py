@@ -11,7 +11,7 @@ from plume.operators import documents as do
 from plume.operators import shredding
 from plume.schemas import BLOG_CSV_COLUMNS
 from plume.session import new_scratch_dir, remove_scratch_dir
-from plume.sources.readers import read_csv_records, read_table, read_version, read_xml_records
+from plume.sources.readers import read_csv_records, read_table, read_version, read_xml_records, versions
 from plume.sources.writers import write_csv, write_json_lines
 
 
@@ -76,7 +76,8 @@ def shred_by_column_list_job(spark: SparkSession, base: str, columns_json: str,
     found = shredding.shred(accepted(spark, base), json.loads(columns_json))
     found.where(F.col("missing").isNull()).drop("missing", "body").write.mode("errorifexists").parquet(output_path)
     write_json_lines(found.where(F.col("missing").isNotNull()).select(
-        "doc_id", F.col("body").alias("text"), F.concat(F.lit("missing "), "missing").alias("reason")), quarantine_path)
+        "doc_id", F.col("body").alias("text"), F.concat(F.lit("missing "), "missing").alias("reason")), quarantine_path,
+        mode="errorifexists")
 
 
 def flatten_document_arrays(spark: SparkSession, base: str) -> DataFrame:
@@ -161,7 +162,7 @@ def xml_files_to_table_job(spark: SparkSession, input_path: str, output_path: st
         "append").parquet(parsed)  # files are parsed once
     entries = spark.read.parquet(parsed)
     entries.where(F.col("text").isNull()).drop("text").write.mode("errorifexists").parquet(output_path)
-    write_json_lines(entries.where(F.col("text").isNotNull()).select("text"), quarantine_path)
+    write_json_lines(entries.where(F.col("text").isNotNull()).select("text"), quarantine_path, mode="errorifexists")
     remove_scratch_dir(spark, parsed)
 
 
@@ -222,19 +223,54 @@ def patch_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def patch_documents_job(spark: SparkSession, base: str, table_path: str, quarantine_path: str,
-                        version: int = 0) -> DataFrame:
+                        version: int | None = None) -> DataFrame:
     """Upserts patched documents into the document table under ``table_path`` (keyed by post_id)
     and quarantines inapplicable changes.
 
     Version ``version`` is written as a complete table in its own folder, from the one before it
-    and the patched documents. A run that stops midway loses nothing, and running it again writes the same table."""
+    and the patched documents; by default the next free one, from the latest complete one. A run that
+    stops midway loses nothing, and running it again gives the same table."""
+    latest, free = versions(spark, table_path)
+    latest, version = (latest, free) if version is None else (version - 1, version)
     posts = do.first_post_per_id(accepted(spark, base))
     changes = post_changes(spark, base)
     patched = do.patch_posts(posts, changes)
-    before = read_version(spark, table_path, version - 1)
+    before = None if latest is None else read_version(spark, table_path, latest)
     if before is not None:
         patched = before.join(patched.select("post_id"), "post_id", "left_anti").unionByName(patched)
     patched.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/version={version:06d}")
     write_json_lines(do.applicable_changes(changes, posts).where(F.col("reason").isNotNull()).select(
         "change_id", "post_key", "field", "value", "reason"), quarantine_path)
     return read_version(spark, table_path, version)
+
+
+def current_posts_of(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Typed posts after all usable changes."""
+    patched = do.patch_posts(do.first_post_per_id(do.accepted_documents(docs)), changes)
+    return do.typed_current_posts(patched)
+
+
+def current_posts(spark: SparkSession, base: str) -> DataFrame:
+    """All posts as they are now: the exported documents with their later field changes, typed."""
+    return current_posts_of(post_docs(spark, base), post_changes(spark, base))
+
+
+def current_posts_job(spark: SparkSession, docs_path: str, changes_path: str, output_path: str) -> DataFrame:
+    """Writes the current posts as the next version of a table, with what could not be used beside it.
+
+    Rejected documents and changes go to ``rejected_documents`` and
+    ``rejected_changes`` of the version's number before the table itself, whose
+    success marker makes the version valid. A run that stops before that leaves
+    the last version valid, and the next run starts a new one.
+    """
+    docs, changes = spark.read.parquet(docs_path), spark.read.parquet(changes_path)
+    number = max(versions(spark, f"{output_path}/{part}")[1] for part in ("posts", "rejected_documents", "rejected_changes"))
+    checked = do.check_documents(docs)
+    rejected = checked.where(F.col("reason").isNotNull()).select("doc_id", F.col("body").alias("text"), "reason")
+    write_json_lines(rejected.unionByName(do.posts_without_id(checked.where(F.col("reason").isNull()))),
+                     f"{output_path}/rejected_documents/version={number:06d}", mode="errorifexists")
+    unusable = do.applicable_changes(changes, do.first_post_per_id(do.accepted_documents(docs))).where(F.col("reason").isNotNull())
+    write_json_lines(unusable.select("change_id", "post_key", "field", "value", "reason"),
+                     f"{output_path}/rejected_changes/version={number:06d}", mode="errorifexists")
+    current_posts_of(docs, changes).write.parquet(f"{output_path}/posts/version={number:06d}")
+    return read_version(spark, f"{output_path}/posts", number)

@@ -25,6 +25,22 @@ def read_version(spark: SparkSession, path: str, version: int) -> DataFrame | No
         return None
 
 
+def versions(spark: SparkSession, path: str) -> tuple[int | None, int]:
+    """The latest complete version under ``path`` (None if there is none) and the next free number.
+
+    A version counts from the moment its ``_SUCCESS`` marker is written; what a
+    stopped run left is neither read nor written over.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def numbers(pattern: str, depth: int) -> list[int]:
+        found = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, pattern)) or []
+        return [int(f.getPath().toString().split("/")[-depth].removeprefix("version=")) for f in found]
+
+    return max(numbers("version=*/_SUCCESS", 2), default=None), 1 + max(numbers("version=*", 1), default=-1)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in folder ``base``."""
     return spark.read.parquet(table_path(base, name))
