@@ -3,7 +3,8 @@
 Jobs that read a flight or like file take ``INPUT OUTPUT``; jobs over a folder
 of tables take ``TABLES_DIR OUTPUT``. Jobs that set unusable rows aside take a
 third folder for them; ``shred-by-columns TABLES_DIR COLUMNS OUTPUT REJECTED`` takes
-a list of columns as JSON text. Outputs are new folders. On a cluster, submit this file
+a list of columns as JSON text, and ``current-posts DOCUMENTS CHANGES OUTPUT`` adds
+a version to its output. Other outputs are new folders. On a cluster, submit this file
 with ``spark-submit``; its master and settings hold.
 """
 
