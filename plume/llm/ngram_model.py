@@ -33,9 +33,9 @@ FREQUENT = 255
 #: For each triple its context (the hash of its first two words), its last two words and its count; for each
 #: pair its words, its count and how many different words precede it; for each word its count, how many words
 #: precede it, and over the pairs it begins the sum of what precedes them, and how many have one, two and more.
-TRIPLE = {"context": np.uint64, "second": np.uint64, "third": np.uint64, "count": np.uint32}
-PAIR = {"first": np.uint64, "second": np.uint64, "count": np.uint32, "before": np.uint32}
-WORD = {"word": np.uint64, **dict.fromkeys(("count", "before", "total", "once", "twice", "more"), np.uint32)}
+TRIPLE = {"context": np.uint64, "second": np.uint64, "third": np.uint64, "count": np.int64}
+PAIR = {"first": np.uint64, "second": np.uint64, "count": np.int64, "before": np.int64}
+WORD = {"word": np.uint64, **dict.fromkeys(("count", "before", "total", "once", "twice", "more"), np.int64)}
 
 Table = dict[str, np.ndarray]
 
@@ -103,8 +103,8 @@ def _store_counts(folder: str, name: str, part: int, keys: np.ndarray, table: Ta
 
 def _spread(counts: np.ndarray) -> Table:
     """What a context sums up over the words that follow it."""
-    return {"total": counts, "once": (counts == 1).astype(np.uint32), "twice": (counts == 2).astype(np.uint32),
-            "more": (counts > 2).astype(np.uint32)}
+    return {"total": counts, "once": (counts == 1).astype(np.int64), "twice": (counts == 2).astype(np.int64),
+            "more": (counts > 2).astype(np.int64)}
 
 
 def _tally(counts: np.ndarray) -> np.ndarray:
@@ -234,7 +234,7 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
             first, second, third = (np.concatenate(x) for x in zip(*held))
             held.clear()
             table = {"context": _pair_hash(first, second), "second": second, "third": third,
-                     "count": np.ones(len(third), np.uint32)}
+                     "count": np.ones(len(third), np.int64)}
             _, table = _summed(_pair_hash(table["context"], third), table, ["count"])
             order = np.lexsort((table["context"], table["second"]))  # equal words side by side compress
             table = {c: v[order] for c, v in table.items()}
@@ -257,7 +257,7 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
         spread = _spread(counts)
         _store_counts(folder, "contexts", part, *_summed(triples["context"], spread, list(spread)))
         # Nothing but beginnings precedes the first word of a text, so its texts count.
-        before = np.where(triples["second"] == BEGIN, counts, 1).astype(np.uint32)
+        before = np.where(triples["second"] == BEGIN, counts, 1).astype(np.int64)
         pairs = {"first": triples["second"], "second": triples["third"], "count": counts, "before": before}
         keys, pairs = _summed(_pair_hash(pairs["first"], pairs["second"]), pairs, ["count", "before"])
         order = np.argsort(pairs["first"])
@@ -269,7 +269,7 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
         keys, pairs = _summed(_pair_hash(pairs["first"], pairs["second"]), pairs, ["count", "before"])
         before = pairs["before"]
         _store_counts(folder, "pairs", key[0].as_py(), keys, {"before": before})
-        one, none = np.ones(len(keys), np.uint32), np.zeros(len(keys), np.uint32)
+        one, none = np.ones(len(keys), np.int64), np.zeros(len(keys), np.int64)
         ahead = {"word": pairs["first"], "count": none, "before": none, **_spread(before)}
         behind = {"word": pairs["second"], "count": pairs["count"], "before": one, **dict.fromkeys(list(WORD)[3:], none)}
         both = {c: np.concatenate([ahead[c], behind[c]]) for c in WORD}

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from plume.llm import decontamination, language, mixing, near_duplicates, ngram_model, repetition
@@ -175,6 +176,20 @@ def test_model_matches_counts_by_hand(spark, scratch):
     assert found[1] > found[2] + 1
 
 
+def test_counts_of_a_large_corpus_do_not_wrap(scratch):
+    many = 3_000_000_000
+    keys = np.array([7, 7, 9], np.uint64)
+    for kinds in (ngram_model.TRIPLE, ngram_model.PAIR, ngram_model.WORD):
+        counts = [c for c, kind in kinds.items() if kind is np.int64]
+        rows = {c: np.array([many, many, 1], np.int64) if c in counts else keys for c in kinds}
+        packed = ngram_model._packed(keys, rows, 64).column("rows")
+        found, table = ngram_model._summed(keys, ngram_model._unpacked(packed, kinds), counts)
+        assert found.tolist() == [7, 9] and len(counts) > 0 and all(table[c].tolist() == [2 * many, 1] for c in counts)
+    ngram_model._store_counts(scratch, "pairs", 0, found, {"before": table["before"]})
+    model = ngram_model.WordModel(scratch, 64, 0, 0, 0, [], np.zeros(3))
+    assert model._counts("pairs", np.array([9, 7, 8], np.uint64), ["before"])[0].tolist() == [1, 2 * many, 0]
+
+
 def test_language_of_held_out_texts(spark):
     kinds = {"xa": "abcdefgh", "xb": "ijklmnop", "xc": "aeiouxyz"}
     rows = [(k, text(k, 60, letters), lang) for lang, letters in kinds.items() for k in range(60)]
