@@ -97,16 +97,24 @@ def _read_state(spark: SparkSession, round_dir: str) -> tuple[DataFrame, DataFra
     return cedges, comm
 
 
-def _initial_state(spark: SparkSession, edges: DataFrame, state_dir: str) -> None:
+def _initial_state(spark: SparkSession, edges: DataFrame, state_dir: str, start: DataFrame | None) -> None:
     d = _round_dir(state_dir, 0)
     cedges = _write(simplify_undirected(edges), f"{d}/simple")
     ends = cedges.select(F.explode(F.array(
         F.struct(F.col("a").alias("c"), F.col("w").alias("k")),
         F.struct(F.col("b").alias("c"), F.col("w").alias("k")))).alias("x"))
-    verts = graph_vertices(edges)
-    _write(verts.select("vertex", F.col("vertex").alias("label")), f"{d}/labels")
+    degrees = ends.groupBy("x.c").agg(F.sum("x.k").alias("K"))
+    labels = graph_vertices(edges).select("vertex", F.col("vertex").alias("label"))
+    if start is not None:
+        first = start.groupBy("community").agg(F.min("vertex").alias("first"))
+        labels = labels.join(start.join(first, "community").select("vertex", "first"), "vertex", "left").select(
+            "vertex", F.coalesce("first", "label").alias("label"))
+    labels = _write(labels, f"{d}/labels")
     _write(cedges.agg(F.coalesce(F.sum("w"), F.lit(0.0)).alias("total_weight")), f"{d}/total")
-    _write(_state_rows(cedges, ends.groupBy("x.c").agg(F.sum("x.k").alias("K"))), f"{d}/state")
+    if start is not None:
+        grouped = labels.where(F.col("vertex") != F.col("label")).select(F.col("label").alias("a"), F.col("vertex").alias("b"))
+        cedges, degrees = _merged(cedges, degrees, grouped)
+    _write(_state_rows(cedges, degrees), f"{d}/state")
 
 
 def _best_picks(cedges: DataFrame, comm: DataFrame, total_weight: float) -> DataFrame:
@@ -163,10 +171,8 @@ def _relabel(col: str, merges: DataFrame, alias: str) -> tuple[DataFrame, F.Colu
     return m, F.coalesce(F.col(f"_new_{alias}"), F.col(col))
 
 
-def _next_state(spark: SparkSession, state_dir: str, r: int, merges: DataFrame) -> None:
-    cur, nxt = _round_dir(state_dir, r), _round_dir(state_dir, r + 1)
-    cedges, comm = _read_state(spark, cur)
-
+def _merged(cedges: DataFrame, comm: DataFrame, merges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Community edges and summed degrees once every ``b`` of ``merges`` carries the label ``a``."""
     ma, new_a = _relabel("a", merges, "a")
     mb, new_b = _relabel("b", merges, "b")
     moved = (cedges.join(ma, cedges.a == ma._old_a, "left").join(mb, cedges.b == mb._old_b, "left")
@@ -174,8 +180,12 @@ def _next_state(spark: SparkSession, state_dir: str, r: int, merges: DataFrame)
     new_edges = moved.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(
         F.sum("w").alias("w"))
     mc, new_c = _relabel("c", merges, "c")
-    new_comm = comm.join(mc, comm.c == mc._old_c, "left").groupBy(new_c.alias("c")).agg(F.sum("K").alias("K"))
-    _write(_state_rows(new_edges, new_comm), f"{nxt}/state")
+    return new_edges, comm.join(mc, comm.c == mc._old_c, "left").groupBy(new_c.alias("c")).agg(F.sum("K").alias("K"))
+
+
+def _next_state(spark: SparkSession, state_dir: str, r: int, merges: DataFrame) -> None:
+    cur, nxt = _round_dir(state_dir, r), _round_dir(state_dir, r + 1)
+    _write(_state_rows(*_merged(*_read_state(spark, cur), merges)), f"{nxt}/state")
 
 
 def final_labels(spark: SparkSession, state_dir: str, rounds: int) -> DataFrame:
@@ -193,9 +203,12 @@ def final_labels(spark: SparkSession, state_dir: str, rounds: int) -> DataFrame:
     return labels
 
 
-def greedy_communities(edges: DataFrame, state_dir: str, max_rounds: int | None = None) -> CommunityResult:
+def greedy_communities(edges: DataFrame, state_dir: str, max_rounds: int | None = None,
+                       start: DataFrame | None = None) -> CommunityResult:
     """Communities of the undirected graph of ``edges`` (``v1, v2, weight``).
 
+    Every vertex starts alone, or in its community of ``start`` (``vertex, community``).
+
     ``state_dir`` must be on storage every executor and the driver can reach
     (the session's checkpoint folder is the usual parent). A rerun with the same
     ``state_dir`` continues from the last completed round. If ``max_rounds``
@@ -204,7 +217,7 @@ def greedy_communities(edges: DataFrame, state_dir: str, max_rounds: int | None
     spark = edges.sparkSession
     last = _last_complete_round(spark, state_dir)
     if last is None:
-        _initial_state(spark, edges, state_dir)
+        _initial_state(spark, edges, state_dir, start)
         last = 0
     r, converged = last, False
     total = float(spark.read.parquet(f"{_round_dir(state_dir, 0)}/total").first()["total_weight"])
@@ -226,3 +239,28 @@ def greedy_communities(edges: DataFrame, state_dir: str, max_rounds: int | None
     numbers = global_rank(labels.select("label").distinct(), [F.col("label").asc()], "community")
     membership = labels.join(numbers, "label").select("vertex", F.col("community").cast("bigint"))
     return CommunityResult(membership, r, converged, state_dir)
+
+
+def changed_pairs(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Vertex pairs ``v1, v2`` whose summed weight differs between two edge lists, absent ones included."""
+    old, new = simplify_undirected(before).withColumnRenamed("w", "old"), simplify_undirected(now)
+    return old.join(new, ["a", "b"], "full").where(~F.col("old").eqNullSafe(F.col("w"))).select(
+        F.col("a").alias("v1"), F.col("b").alias("v2"))
+
+
+def untouched_communities(saved: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows of ``saved`` (``vertex, community``) whose community has no end of a ``changed`` pair."""
+    touched = saved.join(graph_vertices(changed), "vertex", "left_semi").select("community").distinct()
+    return saved.join(touched, "community", "left_anti").select("vertex", "community")
+
+
+def regroup_communities(edges: DataFrame, changed: DataFrame, saved: DataFrame, state_dir: str,
+                        max_rounds: int | None = None) -> CommunityResult:
+    """Communities of ``edges`` found from the ``saved`` ones of an earlier state of the graph.
+
+    ``changed`` names every pair whose edge is new, gone or of another weight
+    since then (see :func:`changed_pairs`). Communities at their ends are taken
+    apart and searched again; all others start whole and can only grow, so the
+    rounds handle the surroundings of the changes and not the whole graph.
+    """
+    return greedy_communities(edges, state_dir, max_rounds, untouched_communities(saved, changed))

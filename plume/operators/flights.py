@@ -173,3 +173,47 @@ def parse_flight_lines(lines: DataFrame, text: str = "value") -> DataFrame:
               for i, c in enumerate(FLIGHT_COLUMNS)]
     keep = [c for c in lines.columns]
     return df.select(*keep, "kind", *fields)
+
+
+def flight_date(df: DataFrame) -> F.Column:
+    """Date from Year, Month, DayofMonth (trimmed integers); NULL if not a valid date."""
+    return F.try_make_timestamp(strict_int(F.col("Year")), strict_int(F.col("Month")),
+                                strict_int(F.col("DayofMonth")), F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+
+def _clock_minutes(c: F.Column) -> F.Column:
+    """Minutes since midnight of a clock value such as ``1745``; NULL if it is none."""
+    value = strict_int(c)
+    return F.when(value.between(0, 2359) & (value % 100 < 60), F.floor(value / 100) * 60 + value % 100)
+
+
+def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 180) -> DataFrame:
+    """Per airport, the pairs of a flight in and a flight out that are scheduled ``shortest`` to
+    ``longest`` minutes apart, and how many of them break because the first arrives after the second left.
+
+    Flights of one airport, scheduled minute and delay are counted first, and
+    each count meets only those of the hours that it can connect to. So repeated
+    rows cost nothing and a busy airport is spread over its hours.
+    """
+    midnight = F.unix_date(flight_date(flights)).cast("long") * 1440
+    leaves, arrives = _clock_minutes(F.col("CRSDepTime")), _clock_minutes(F.col("CRSArrTime"))
+    timed = flights.select(
+        trimmed_code(F.col("Origin")).alias("origin"), trimmed_code(F.col("Dest")).alias("dest"),
+        (midnight + leaves).alias("leaves"), (midnight + arrives + F.when(arrives < leaves, 1440).otherwise(0)).alias("arrives"),
+        strict_int(F.col("DepDelay")).cast("long").alias("dep_delay"), strict_int(F.col("ArrDelay")).cast("long").alias("arr_delay"),
+    ).dropna(subset=["leaves", "arrives", "dep_delay", "arr_delay"])
+
+    def counted(airport: str, planned: str, delay: str, name: str) -> DataFrame:
+        return timed.where(F.col(airport).isNotNull()).groupBy(
+            F.col(airport).alias("airport"), F.col(planned).alias(f"{name}_planned"),
+            (F.col(planned) + F.col(delay)).alias(f"{name}_actual")).agg(F.count("*").alias(f"{name}_flights"))
+
+    first, second = counted("dest", "arrives", "arr_delay", "in"), counted("origin", "leaves", "dep_delay", "out")
+    wait = F.col("out_planned") - F.col("in_planned")
+    hours = F.sequence(F.floor((F.col("in_planned") + shortest) / 60), F.floor((F.col("in_planned") + longest) / 60))
+    pairs = first.withColumn("hour", F.explode(hours)).join(
+        second.withColumn("hour", F.floor(F.col("out_planned") / 60)), ["airport", "hour"]).where(wait.between(shortest, longest))
+    flown = F.col("in_flights") * F.col("out_flights")
+    return pairs.groupBy("airport").agg(
+        F.sum(flown).alias("connections"),
+        F.sum(F.when(F.col("out_actual") < F.col("in_actual"), flown).otherwise(0)).alias("missed"))

@@ -312,3 +312,26 @@ def repeated_flight_rows(spark: SparkSession, base: str) -> DataFrame:
 REPEATED_FLIGHT_ROWS_SQL = f"""
 SELECT {', '.join(FLIGHT_COLUMNS)}, count(*) AS copies FROM {SQL_FLIGHT_ROWS} f
 GROUP BY ALL HAVING count(*) >= 2"""
+
+
+# ---------------------------------------------------------------- connections
+
+def missed_connections(spark: SparkSession, base: str) -> DataFrame:
+    """Scheduled connections of each airport and how many break because the first flight arrives too late."""
+    return fo.missed_connections(flights_table(spark, base))
+
+
+def _sql_clock(expr: str) -> str:
+    value = sql_int(expr)
+    return f"(CASE WHEN {value} BETWEEN 0 AND 2359 AND {value} % 100 < 60 THEN {value} // 100 * 60 + {value} % 100 END)"
+
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH f AS (SELECT {sql_code('Origin')} AS origin, {sql_code('Dest')} AS dest,
+    datediff('day', DATE '1970-01-01', TRY_CAST(concat_ws('-', {sql_int('Year')}, {sql_int('Month')}, {sql_int('DayofMonth')}) AS DATE)) * 1440 AS day,
+    {_sql_clock('CRSDepTime')} AS dep, {_sql_clock('CRSArrTime')} AS arr, {sql_int('DepDelay')} AS dep_delay, {sql_int('ArrDelay')} AS arr_delay
+  FROM flights),
+t AS (SELECT origin, dest, day + dep AS leaves, day + arr + CASE WHEN arr < dep THEN 1440 ELSE 0 END AS arrives, dep_delay, arr_delay
+  FROM f WHERE day + dep + arr + dep_delay + arr_delay IS NOT NULL)
+SELECT a.dest AS airport, count(*) AS connections, count(*) FILTER (WHERE b.leaves + b.dep_delay < a.arrives + a.arr_delay) AS missed
+FROM t a JOIN t b ON a.dest = b.origin AND b.leaves BETWEEN a.arrives + 30 AND a.arrives + 180 GROUP BY a.dest"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plume.operators import graph as go
+from plume.operators.influence import influence
+from plume.session import new_scratch_dir
 from plume.sources.readers import read_table
 from plume.sources.writers import write_json_lines
 
@@ -204,3 +206,9 @@ i AS (SELECT m1.community AS c, sum(e.weight) AS w FROM {SQL_EDGES} e JOIN m m1
       JOIN m m2 ON e.v2 = m2.vertex WHERE e.v1 <> e.v2 AND m1.community = m2.community GROUP BY 1)
 SELECT m.community, count(*) AS members, count(v.vertex) AS in_graph, coalesce(max(i.w), 0.0) AS internal_weight
 FROM m LEFT JOIN v ON m.vertex = v.vertex LEFT JOIN i ON m.community = i.c GROUP BY m.community"""
+
+
+def influential_blogs(spark: SparkSession, base: str) -> DataFrame:
+    """Each blog's standing in the co-like graph: high for those liked together with others that stand high."""
+    found = influence(edges_table(spark, base), new_scratch_dir(spark, "influence"))
+    return found.scores.withColumnRenamed("vertex", "blog")

@@ -47,6 +47,13 @@ def stream_colike_pair_counts(spark: SparkSession, base: str) -> DataFrame:
         spark, "v1 string, v2 string, weight bigint")
 
 
+def stream_communities(spark: SparkSession, base: str) -> DataFrame:
+    """The blog communities after regrouping them along the streamed like lines."""
+    paths = jobs.StreamPaths(new_scratch_dir(spark, "communities-stream"))
+    _run(jobs.communities_stream(spark, table_path(base, "like_lines"), paths))
+    return jobs.current_communities(spark, paths)
+
+
 def stream_post_changes_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The keyed post-field state after applying the streamed changes."""
     paths = jobs.StreamPaths(new_scratch_dir(spark, "changes-upsert"))

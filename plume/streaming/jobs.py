@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -10,8 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from plume.functions.text import strict_int
 from plume.operators import flights as fo
 from plume.operators import likes as lo
+from plume.operators.communities import regroup_communities, untouched_communities
+from plume.operators.flights import flight_date
 from plume.schemas import FEED_SCHEMA, FLIGHT_COLUMNS, LIKE_LINES_SCHEMA, POST_CHANGES_SCHEMA
-from plume.streaming.sinks import AppendOnceTable, KeyedBatchTable
+from plume.session import new_scratch_dir, remove_scratch_dir
+from plume.sources.readers import read_version, versions
+from plume.streaming.sinks import AppendOnceTable, BatchSums, KeyedBatchTable
+
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -88,12 +95,6 @@ def flight_feed_ingest_stream(spark: SparkSession, source: str, paths: StreamPat
     return _start(feed, sink, paths.checkpoint, "append", available_now, processing_time)
 
 
-def flight_date(df: DataFrame) -> F.Column:
-    """Date from Year, Month, DayofMonth (trimmed integers); NULL if not a valid date."""
-    return F.try_make_timestamp(strict_int(F.col("Year")), strict_int(F.col("Month")),
-                                strict_int(F.col("DayofMonth")), F.lit(0), F.lit(0), F.lit(0)).cast("date")
-
-
 def late_line_store(paths: StreamPaths) -> AppendOnceTable:
     """Late departures of the feed, each delivered line once."""
     return AppendOnceTable(paths.table("late_lines"), ["file_name", "line_no"], partition_by=["received_date"])
@@ -148,6 +149,52 @@ def colike_pairs_stream(spark: SparkSession, source: str, paths: StreamPaths, av
     return [q1, q2]
 
 
+def communities_stream(spark: SparkSession, source: str, paths: StreamPaths, min_weight: int = 10,
+                       available_now: bool = True, processing_time: str | None = None,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keeps the blog communities current in ``communities``, one version per batch of like lines.
+
+    Pair counts are saved as what each batch adds. Only pairs of the batch can
+    have a new weight, so only the communities at their ends are searched again;
+    ``regrouped`` tells for each batch how many those were. All that a batch
+    writes is named by its number: a stopped run does its last batch anew and
+    counts no line twice.
+    """
+    weights = BatchSums(paths.table("pair_weights"), ["v1", "v2"], "weight")
+    groups = paths.table("communities")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        added = weights.add(lo.pair_weights(lo.valid_records(batch)), batch_id)
+        scratch = new_scratch_dir(session, "regrouping")
+        weights.totals(session, batch_id).where(F.col("weight") >= min_weight).write.parquet(f"{scratch}/edges")
+        edges = session.read.parquet(f"{scratch}/edges")
+        edges.join(added.select("v1", "v2"), ["v1", "v2"], "left_semi").write.parquet(f"{scratch}/changed")
+        changed = session.read.parquet(f"{scratch}/changed")
+        saved = read_version(session, groups, batch_id - 1) if batch_id else None
+        if saved is None:
+            saved = session.createDataFrame([], "vertex string, community bigint")
+        result = regroup_communities(edges.withColumn("weight", F.col("weight").cast("double")), changed, saved, f"{scratch}/state")
+        result.membership.write.mode("overwrite").parquet(f"{groups}/version={batch_id:06d}")
+        before, kept = (found.select("community").distinct().count() for found in (saved, untouched_communities(saved, changed)))
+        log.info("batch %d: %d of %d communities searched again", batch_id, before - kept, before)
+        session.createDataFrame([(batch_id, changed.count(), before, before - kept)],
+                                "batch_id bigint, changed_edges bigint, communities bigint, searched_again bigint").write.mode(
+            "overwrite").parquet(f"{paths.table('regrouped')}/batch={batch_id:012d}")
+        remove_scratch_dir(session, scratch)
+
+    return _start(read_stream(spark, source, LIKE_LINES_SCHEMA, max_files_per_trigger), sink, paths.checkpoint, "append",
+                  available_now, processing_time)
+
+
+def current_communities(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Each blog with an edge and its community, after the last finished batch."""
+    last, _ = versions(spark, paths.table("communities"))
+    if last is None:
+        return spark.createDataFrame([], "blog string, community bigint")
+    return read_version(spark, paths.table("communities"), last).select(F.col("vertex").alias("blog"), "community")
+
+
 # ---------------------------------------------------------------- post changes
 
 def post_changes_upsert_stream(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,

@@ -93,3 +93,38 @@ class AppendOnceTable:
                 raise
             return spark.createDataFrame([], schema)
         return rows.select(*spark.createDataFrame([], schema).columns)
+
+
+class BatchSums:
+    """Counts per key, kept as what each micro-batch adds to them.
+
+    A batch writes only its own counts; before every ``every``-th batch the sums
+    so far are written as one table, so that a reader opens at most ``every``
+    folders and no batch rewrites the whole state. A replayed batch replaces
+    what it had written.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], count: str, every: int = 16):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.count = count
+        self.every = every
+
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return f"{self.path}/{kind}/{batch_id:012d}"
+
+    def add(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        """Writes the counts of one batch and returns them, read back."""
+        spark = counts.sparkSession
+        if batch_id and batch_id % self.every == 0:
+            self.totals(spark, batch_id - 1).write.mode("overwrite").parquet(self._folder("sums", batch_id))
+        counts.write.mode("overwrite").parquet(self._folder("added", batch_id))
+        return spark.read.parquet(self._folder("added", batch_id))
+
+    def totals(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The sums per key after batch ``batch_id``."""
+        first = batch_id - batch_id % self.every
+        folders = [self._folder("added", b) for b in range(first, batch_id + 1)]
+        if first:
+            folders.append(self._folder("sums", first))
+        return spark.read.parquet(*folders).groupBy(*self.keys).agg(F.sum(self.count).alias(self.count))

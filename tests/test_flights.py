@@ -14,7 +14,7 @@ FLIGHT_QUERIES_WITH_SQL = [
     "taxi_observations", "departures_by_origin", "origin_departure_ranking", "late_departures", "typed_flights",
     "flight_field_quality", "late_rate_by_origin", "late_departures_by_route",
     "late_departures_by_carrier_origin", "monthly_late_departures", "busiest_routes", "taxi_in_out_by_airport",
-    "top_slowest_taxi_airports", "repeated_flight_rows",
+    "top_slowest_taxi_airports", "repeated_flight_rows", "missed_connections",
 ]
 
 
@@ -130,3 +130,19 @@ def test_strict_parse_fails_on_bad_delay(spark, small):
     assert flights.top_late_origins_of(bad).count() > 0
     with pytest.raises(Exception):
         flights.top_late_origins_of(bad, strict=True).collect()
+
+
+def test_connections_break_when_the_first_flight_is_late(spark):
+    def flight(origin, dest, leaves, arrives, dep_delay="0", arr_delay="0", day="31"):
+        named = dict(Year="2008", Month="12", DayofMonth=day, Origin=origin, Dest=dest, CRSDepTime=leaves, CRSArrTime=arrives,
+                     DepDelay=dep_delay, ArrDelay=arr_delay)
+        return tuple(named.get(c) for c in FLIGHT_SCHEMA.fieldNames())
+
+    late = flight("ATL", "ORD", "2230", "0010", arr_delay="40")  # arrives after midnight
+    out = [flight("ORD", "JFK", t, "0500", d, day="1") for t, d in (("0040", "0"), ("0040", "10"), ("0310", "0"), ("0311", "0"), ("0039", "0"))]
+    odd = [flight("ORD", "JFK", "0060", "0500"), flight("ORD", None, "0100", "0500", "NA"), flight(" NA ", "ORD", "2400", "0010")]
+    rows = [late, late, *out, *odd]
+    moved = [tuple("2009" if c == "Year" and r[2] == "1" else "1" if c == "Month" and r[2] == "1" else v
+                   for c, v in zip(FLIGHT_SCHEMA.fieldNames(), r)) for r in rows]
+    got = fo.missed_connections(spark.createDataFrame(moved, FLIGHT_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [("ORD", 6, 2)]
