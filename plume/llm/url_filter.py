@@ -10,11 +10,15 @@ from collections.abc import Sequence
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Labelled URLs that the trees learn from at most, taken by hash.
 TRAINING_ROWS = 20_000
 TREES, DEPTH = 15, 4
+#: Parts of the labelled URLs; a URL's suffix is judged by the labels of the other parts.
+FOLDS = 5
+#: Labels of average URLs that count beside those of a suffix.
+PRIOR = 5
 FEATURES = ["length", "host_length", "path_length", "depth", "host_labels", "digits", "entropy", "parameters",
             "hyphens", "suffix_blocked"]
 
@@ -57,6 +61,19 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     })
 
 
+def with_suffix_shares(labelled: DataFrame, share: float) -> DataFrame:
+    """``labelled`` (url, suffix, label) with ``suffix_blocked``: the share of blocked URLs under the same suffix.
+
+    A URL's own fold does not count, or the trees would read its label there
+    instead of learning how it is written. ``share`` is that of all labelled URLs.
+    """
+    fold = F.pmod(F.xxhash64("url"), F.lit(FOLDS))
+    all_of, own = Window.partitionBy("suffix"), Window.partitionBy("suffix", fold)
+    blocked = F.sum("label").over(all_of) - F.sum("label").over(own)
+    seen = F.count("*").over(all_of) - F.count("*").over(own)
+    return labelled.withColumn("suffix_blocked", (blocked + PRIOR * share) / (seen + PRIOR))
+
+
 def judge(urls: DataFrame, rules: Sequence[tuple[str, str]], url_col: str = "url") -> DataFrame:
     """``urls`` with ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_score``.
 
@@ -81,10 +98,10 @@ def judge(urls: DataFrame, rules: Sequence[tuple[str, str]], url_col: str = "url
         score = F.lit(1.0 if blocked else 0.0)
     else:
         share = blocked / total
-        stats = F.broadcast(stats.select("suffix", ((F.col("blocked") + 5 * share) / (F.col("n") + 5)).alias("suffix_blocked")))
+        stats = F.broadcast(stats.select("suffix", ((F.col("blocked") + PRIOR * share) / (F.col("n") + PRIOR)).alias("suffix_blocked")))
         vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
         trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, featuresCol="features", labelCol="label")
-        model = trees.fit(vector.transform(sample.join(stats, "suffix")))
+        model = trees.fit(vector.transform(with_suffix_shares(sample, share)))
         rows = rows.join(stats, "suffix", "left").fillna(share, ["suffix_blocked"])
         rows = model.transform(vector.transform(rows))
         score = vector_to_array("probability")[1]

@@ -122,6 +122,20 @@ def test_rules_come_before_the_trees(spark):
     assert {r.verdict for r in found.values()} <= {"allow", "block"} and found[0].verdict == "allow"
 
 
+def test_trees_learn_how_urls_are_written(spark):
+    """Sites are seen once each, so only the way a URL is written tells the held-out ones apart."""
+    def url(k, end):
+        path = f"p{k * 7919}?id={k}&s={k * 31}&ref=9" if k % 2 else f"news/{'abcdefgh'[k % 8]}-story"
+        return f"http://{'qrstuvwx'[k % 8]}{'lmno'[k % 4]}{k}.{end}/{path}"
+
+    labelled = [(k, url(k, "net" if k % 2 else "org")) for k in range(400)]
+    held_out = [(k, url(k, "com")) for k in range(400, 600)]
+    rows = spark.createDataFrame(labelled + held_out, "page_id long, url string")
+    found = url_filter.judge(rows, [("block", "net/"), ("allow", "org/")]).where("page_id >= 400").collect()
+    right = sum(r.verdict == ("block" if r.page_id % 2 else "allow") for r in found)
+    assert len(found) == 200 and right >= 190
+
+
 def test_licences_pass_down_the_tree(spark):
     rows = [("r/LICENSE", "Released under the MIT License."), ("r/a/b/code", "some text"), ("r/a/own", "x\nLicensed under CC BY-NC 4.0.\ny"),
             ("r/c/LICENSE.txt", "Licensed under the Apache License, Version 2.0."), ("r/c/d/code", None), ("other", "text"), (None, "text")]
