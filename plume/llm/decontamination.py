@@ -29,7 +29,7 @@ SEEDS = ["11111011", "1101100111", "1110010111", "11010101011"]
 SHORT_SEEDS = ["10111", "1100101", "1010011", "10100011"]
 #: An item counts as leaked from this share of its words on, or from so many words.
 SHARE, ENOUGH_WORDS = 0.7, 50
-#: Shorter items are no evidence: their words meet by chance.
+#: Items with fewer words are no evidence, as their words meet by chance: the default of ``least_words``.
 LEAST_WORDS = 8
 #: Matching words count where at least NEAR_MATCHES of the WINDOW words around them match too,
 #: or that share of those the item has there, and wherever they are SHARE of the item.
@@ -56,13 +56,13 @@ def seed_hashes(found: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class Block:
     """Some benchmark items with the places of their seed hashes."""
 
-    def __init__(self, ids: pa.Array, texts: pa.Array):
+    def __init__(self, ids: pa.Array, texts: pa.Array, least_words: int = LEAST_WORDS):
         self.ids, self.found = ids, words(pc.utf8_lower(texts), lower=False)
         own = self.found.text_of
         kept = []
         for number, (hashes, places) in enumerate(seed_hashes(self.found)):
             size = self.found.counts[own[places]]
-            used = (size >= LEAST_WORDS) & ((number < len(SEEDS)) | (size < ENOUGH_WORDS))
+            used = (size >= least_words) & ((number < len(SEEDS)) | (size < ENOUGH_WORDS))
             kept.append((hashes[used], places[used]))
         hashes, places = (np.concatenate(x) for x in zip(*kept))
         order = np.argsort(hashes)
@@ -131,8 +131,11 @@ class Block:
         return sorted(out)
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> list[Broadcast]:
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str, least_words: int) -> list[Broadcast]:
     """The benchmark in blocks; the driver holds one at a time."""
+    shortest = min(map(len, SHORT_SEEDS))
+    if least_words < shortest:
+        raise ValueError(f"items are searched from {shortest} words on, so least_words cannot be {least_words}")
     items = benchmark.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = 1 + size // (5 * BLOCK_WORDS)
@@ -142,22 +145,23 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> list[Broadcast]
         block = items.where(number == k).toArrow().combine_chunks()
         if block.num_rows:
             texts = block["text"].combine_chunks()
-            blocks.append(benchmark.sparkSession.sparkContext.broadcast(Block(block["id"].combine_chunks(), texts)))
+            blocks.append(benchmark.sparkSession.sparkContext.broadcast(Block(block["id"].combine_chunks(), texts, least_words)))
     return blocks
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                    item_id_col: str = "item_id", item_text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """One row for each document and benchmark item found in it: (doc_id, item_id, matched_words, item_words).
 
-    Null or empty texts hold nothing and are never found. Repeated documents and
+    Null or empty texts hold nothing and are never found, nor are items of fewer
+    than ``least_words`` words, which can be 5 at least. Repeated documents and
     items give repeated rows. Other columns are ignored, whatever their names.
     """
     kinds = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_id_col].dataType.simpleString()
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, matched_words long, item_words long"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     out = docs.sparkSession.createDataFrame([], schema)
-    for block in _blocks(benchmark, item_id_col, item_text_col):
+    for block in _blocks(benchmark, item_id_col, item_text_col, least_words):
 
         def scan(batches: Iterator[pa.RecordBatch], block: Broadcast = block) -> Iterator[pa.RecordBatch]:
             for batch in groups(batches):
@@ -174,9 +178,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
-                  item_text_col: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    for block in _blocks(benchmark, item_id_col, item_text_col):
+                  item_text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item of ``least_words`` words or more, with all their columns."""
+    for block in _blocks(benchmark, item_id_col, item_text_col, least_words):
 
         def scan(batches: Iterator[pa.RecordBatch], block: Broadcast = block) -> Iterator[pa.RecordBatch]:
             for batch in groups(batches, text_col):

@@ -116,6 +116,17 @@ def test_short_items_are_found_at_just_over_the_share(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k, _ in items}
 
 
+def test_least_length_of_items_is_the_callers(spark):
+    benchmark = spark.createDataFrame([(5, text(1, 5)), (7, text(2, 7)), (9, text(3, 9))], "item_id long, text string")
+    docs = spark.createDataFrame([(k, f"{text(50 + k, 20)} {text(k, 3 + 2 * k)} {text(70 + k, 20)}") for k in (1, 2, 3)],
+                                 "doc_id long, text string")
+    for least, want in ((5, {5, 7, 9}), (7, {7, 9}), (8, {9})):
+        found = decontamination.benchmark_leaks(docs, benchmark, least_words=least).collect()
+        assert {r.item_id for r in found} == want
+    with pytest.raises(ValueError):
+        decontamination.benchmark_leaks(docs, benchmark, least_words=4)
+
+
 def test_mix_comes_near_its_targets_and_repeats(docs, spark):
     rows = [(k, text(k, 5 + k % 20), f"s{k % 5}" if k % 11 else None) for k in range(1500)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")
