@@ -62,6 +62,7 @@ def _jobs_with_rejects():
         "patch-documents": documents.patch_documents_job,
         "xml-to-table": documents.xml_to_table_job,
         "xml-files-to-table": documents.xml_files_to_table_job,
+        "xml-files-to-documents": documents.xml_files_to_documents_job,
         "current-posts": documents.current_posts_job,
     }
 

@@ -7,12 +7,13 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from plume.functions.xml import xml_to_json
 from plume.operators import documents as do
 from plume.operators import shredding
 from plume.schemas import BLOG_CSV_COLUMNS
 from plume.session import new_scratch_dir, remove_scratch_dir
-from plume.sources.readers import read_csv_records, read_table, read_version, read_xml_records, versions
-from plume.sources.writers import write_csv, write_json_lines
+from plume.sources.readers import read_csv_records, read_table, read_version, read_xml_records, read_xml_texts, versions
+from plume.sources.writers import write_csv, write_json_lines, write_lines
 
 
 def post_docs(spark: SparkSession, base: str) -> DataFrame:
@@ -166,6 +167,24 @@ def xml_files_to_table_job(spark: SparkSession, input_path: str, output_path: st
     remove_scratch_dir(spark, parsed)
 
 
+def feed_xml_to_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Feed entries of any layout as JSON documents; malformed ones are left out."""
+    entries = read_table(spark, base, "feed_xml").select("entry_id", xml_to_json("xml").alias("doc"))
+    return entries.where(F.col("doc").isNotNull())
+
+
+def xml_files_to_documents_job(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str,
+                               row_tag: str = "entry") -> None:
+    """Writes the ``row_tag`` elements of a folder of XML files as JSON lines and sets malformed ones aside with their text."""
+    parsed = new_scratch_dir(spark, "xml-documents")
+    read_xml_texts(spark, input_path, row_tag).select("xml", xml_to_json("xml").alias("doc")).select(
+        "doc", F.when(F.col("doc").isNull(), F.col("xml")).alias("text")).write.mode("append").parquet(parsed)
+    entries = spark.read.parquet(parsed)
+    write_lines(entries.where(F.col("doc").isNotNull()).select("doc"), output_path)
+    write_json_lines(entries.where(F.col("doc").isNull()).select("text"), quarantine_path, mode="errorifexists")
+    remove_scratch_dir(spark, parsed)
+
+
 def table_to_xml(spark: SparkSession, base: str) -> DataFrame:
     """Parsed entries written back as element-only XML records."""
     return do.entries_to_xml(xml_to_table(spark, base))

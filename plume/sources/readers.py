@@ -3,6 +3,8 @@ text readers take explicit schemas so nothing is inferred from the data."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -117,6 +119,24 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str, schema: T.Str
             .schema(schema).load(path))
 
 
+def read_xml_texts(spark: SparkSession, path: str, row_tag: str) -> DataFrame:
+    """The text of every ``row_tag`` element of a folder of XML files, column ``xml``, whatever it holds.
+
+    Files are cut where such an element starts, so several tasks share a large
+    one. An element that is cut off keeps all text up to the next; so does one
+    around another of the same tag.
+    """
+    rest = F.col("value")
+    tag = re.escape(row_tag)
+    empty = F.regexp_extract(rest, r"""\A(?:[^<>"'/]++|/(?!>)|"[^"]*+"|'[^']*+')*+/>""", 0)
+    whole = F.regexp_extract(rest, rf"(?s)\A.*</{tag}\s*>", 0)
+    text = F.when(empty != "", empty).when(whole != "", whole).otherwise(rest)
+    # What precedes a file's first element, or follows a longer tag name, is no element.
+    starts = rest.rlike(r"\A[\s/>]") & ~rest.rlike(r"\A\s*+(?:<|\z)")
+    return (spark.read.option("lineSep", f"<{row_tag}").text(path).where(starts)
+            .select(F.concat(F.lit(f"<{row_tag}"), text).alias("xml")))
+
+
 def read_csv_records(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
     """Text records of quoted CSV files, named by the files' header line or by the caller.
 
