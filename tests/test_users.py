@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from plume.operators import likes as lo
@@ -60,6 +61,45 @@ def test_recommendations_match_brute_force(spark, monkeypatch):
     assert [(r.rank, r.blog) for r in sorted(got) if r.user == "new"][:2] == [(1, "y"), (2, "z")]
 
 
+def test_users_with_long_lists_count_without_making_pairs(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "LONG_LIST", 15)
+    rng = random.Random(6)
+    likes = {(f"u{u}", f"b{rng.randrange(40)}") for u in range(120) for _ in range(12)}
+    likes |= {(f"reader{u}", f"b{b}") for u in range(4) for b in range(u, 40)}
+    df = spark.createDataFrame(sorted(likes), "user string, blog string")
+    fans = defaultdict(set)
+    for user, blog in likes:
+        fans[blog].add(user)
+    want = {(a, b): len(fans[a] & fans[b]) / math.sqrt(len(fans[a]) * len(fans[b])) for a in fans for b in fans
+            if a != b and len(fans[a] & fans[b]) >= 10}
+    assert {(r.blog, r.other): r.likeness for r in recommendations.blog_likeness(df).collect()} == pytest.approx(want)
+
+
+def shuffled_rows(plan):
+    """Rows that the exchanges of a plan that has run wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind == "ShuffleQueryStageExec":
+        return shuffled_rows(plan.plan())
+    metric, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    return (metric.get().value() if metric.isDefined() else 0) + sum(shuffled_rows(children.apply(k)) for k in range(children.size()))
+
+
+def test_a_blog_that_all_like_and_that_is_alike_to_all_stays_small(spark):
+    others = [f"o{k:04}" for k in range(2000)]
+    alike = [("hub", o, 600, 0.1 + k % 7 / 100) for k, o in enumerate(others)] + [("o0003", "o0001", 20, 0.5)]
+    likes = [(f"u{u}", "hub") for u in range(600)] + [("u5", "o0003"), ("u5", "o0006"), ("u5", "unknown")]
+    found = recommendations.recommend(spark.createDataFrame(likes, "user string, blog string"),
+                                      spark.createDataFrame(alike, "blog string, other string, n_users long, likeness double"))
+    got = defaultdict(list)
+    for r in sorted(found.collect()):
+        got[r.user].append((r.blog, r.score))
+    best = [(f"o{k:04}", 0.16) for k in range(6, 2000, 7)]
+    assert len(got) == 600 and got["u7"] == best[:10] and got["u5"] == [("o0001", 0.61), *best[1:10]]
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < 20_000  # not 600 * 2000
+
+
 def test_recommendations_of_the_tables(spark, sf0001):
     likes = {(user, blog) for _, user, blogs in valid_lines(spark, sf0001) for blog in blogs}
     got = sorted(tuple(r)[:3] for r in users.blog_recommendations(spark, sf0001).collect())
