@@ -5,7 +5,8 @@ in proportion to its edges' weights. In an undirected graph the plain iteration
 has real eigenvalues within ``damping`` of zero, so Chebyshev's weights speed it
 up: some 15 rounds give what plain rounds reach after 50. A round is one join of
 the edges with the scores and one aggregate; its result is saved, which cuts the
-plan and lets a round survive lost executors.
+plan and lets a round survive lost executors. The edges stay where they are, and
+each round deals the scores out to them: none pass through the driver.
 """
 
 from __future__ import annotations
@@ -29,6 +30,16 @@ class Influence:
     settled: bool
 
 
+def next_scores(shares: DataFrame, scores: DataFrame, fixed: float, damping: float, step: float) -> DataFrame:
+    """One round: ``plain`` scores, how far each ``moved``, and the ``score`` and ``earlier`` one to go on with."""
+    scores = scores.hint("shuffle_hash")  # a broadcast would collect all scores twice a round
+    passed = shares.join(scores, "vertex").groupBy(F.col("to").alias("vertex")).agg(
+        F.sum(F.col("share") * F.col("score")).alias("passed"))
+    found = passed.join(scores, "vertex").withColumn("plain", fixed + damping * F.col("passed"))
+    return found.select("vertex", "plain", F.abs(F.col("plain") - F.col("score")).alias("moved"), F.col("score").alias("earlier"),
+                        (F.col("earlier") + step * (F.col("plain") - F.col("earlier"))).alias("score"))
+
+
 def influence(edges: DataFrame, state_dir: str, damping: float = 0.85, tolerance: float = 2e-4,
               max_rounds: int = 100) -> Influence:
     """Scores of all vertices with a neighbour; each is within ``tolerance`` of its own exact value.
@@ -50,24 +61,21 @@ def influence(edges: DataFrame, state_dir: str, damping: float = 0.85, tolerance
     size, total = degrees.agg(F.count("*"), F.sum("degree")).first()
     if not size:
         return Influence(degrees.select("vertex", F.col("degree").alias("score")), 0, True)
-    both.join(degrees, "vertex").select("vertex", "to", (F.col("w") / F.col("degree")).alias("share")).write.parquet(
+    both.join(degrees.hint("shuffle_hash"), "vertex").select("vertex", "to", (F.col("w") / F.col("degree")).alias("share")).write.parquet(
         f"{state_dir}/shares")
-    shares = spark.read.parquet(f"{state_dir}/shares")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = spark.read.parquet(f"{state_dir}/shares").repartition(tasks, "vertex").persist()
 
     fixed, step = (1 - damping) / size, 1.0
     scores = degrees.select("vertex", (F.col("degree") / total).alias("score"), F.lit(0.0).alias("earlier"))
     for number in range(1, max_rounds + 1):
-        passed = shares.join(scores, "vertex").groupBy(F.col("to").alias("vertex")).agg(
-            F.sum(F.col("share") * F.col("score")).alias("passed"))
-        found = scores.join(passed, "vertex").withColumn("plain", fixed + damping * F.col("passed"))
-        found.select("vertex", "plain", F.abs(F.col("plain") - F.col("score")).alias("moved"), F.col("score").alias("earlier"),
-                     (F.col("earlier") + step * (F.col("plain") - F.col("earlier"))).alias("score")).write.parquet(
-            f"{state_dir}/round={number:04d}")
+        next_scores(shares, scores, fixed, damping, step).write.parquet(f"{state_dir}/round={number:04d}")
         scores = spark.read.parquet(f"{state_dir}/round={number:04d}")
         settled = scores.agg(F.max("moved")).first()[0] <= tolerance * fixed
         if settled:
             break
         step = 1 / (1 - damping**2 * step / (2 if number == 1 else 4))
+    shares.unpersist()
     if not settled:
         log.warning("the scores had not settled when the limit of %d rounds stopped them", max_rounds)
     return Influence(scores.select("vertex", F.col("plain").alias("score")), number, settled)

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from plume.operators.influence import influence
+from plume.operators.influence import influence, next_scores
 from plume.plans import graphs
 from tests import brute_graph as bg
 
@@ -38,3 +38,11 @@ def test_odd_edges_and_the_round_limit(spark, scratch):
     assert found.settled and {r.vertex: r.score for r in found.scores.collect()} == pytest.approx(exact(edges), rel=1e-3)
     assert not influence(table, f"{scratch}/short", max_rounds=2).settled
     assert influence(table.limit(0), f"{scratch}/none").scores.count() == 0
+
+
+def test_a_round_sends_no_scores_through_the_driver(spark):
+    shares = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 0.5), ("b", "c", 0.5), ("c", "b", 1.0)], "vertex string, to string, share double")
+    scores = spark.createDataFrame([(v, 1 / 3, 0.0) for v in "abc"], "vertex string, score double, earlier double")
+    found = next_scores(shares, scores, 0.05, 0.85, 1.0)
+    assert {r.vertex: r.plain for r in found.collect()} == pytest.approx({"a": 0.05 + 0.85 / 6, "b": 0.05 + 0.85 * 2 / 3, "c": 0.05 + 0.85 / 6})
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
