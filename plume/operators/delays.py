@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, functions as F
 
 from plume.functions.text import strict_int
-from plume.operators.flights import drop_header_rows
+from plume.operators.flights import data_rows
 
 #: Codes with a weight for each value.
 CODES = ["UniqueCarrier", "Origin", "Dest", "Month", "DayOfWeek"]
@@ -38,19 +38,27 @@ def take_off_features(flights: DataFrame, *keep: str) -> DataFrame:
 
 
 def learn_arrival_delays(flights: DataFrame) -> PipelineModel:
-    """A model of the minutes by which flights arrive later than they left, from all that left and arrived."""
+    """A model of the minutes by which flights arrive later than they left, from all that left and arrived.
+
+    Fitting goes over the flights many times, so their text is parsed once and
+    the features are kept until the model is complete.
+    """
     gained = strict_int(F.col("ArrDelay")).cast("double") - strict_int(F.col("DepDelay"))
-    known = drop_header_rows(flights).withColumn("gained", F.least(F.greatest(gained, F.lit(-MOST_GAINED)), F.lit(MOST_GAINED)))
-    rows = take_off_features(known.where(F.col("gained").isNotNull()), "gained")
+    read = data_rows(flights, *CODES, "CRSDepTime", *NUMBERS, "ArrDelay")
+    known = read.withColumn("gained", F.least(F.greatest(gained, F.lit(-MOST_GAINED)), F.lit(MOST_GAINED)))
+    rows = take_off_features(known.where(F.col("gained").isNotNull()), "gained").persist()
     codes = [f"{c}_code" for c in (*CODES, "Hour")]
     indexed, encoded = [f"{c}_index" for c in codes], [f"{c}_vector" for c in codes]
     numbers = [f"{n}_{kind}" for n in NUMBERS for kind in ("value", "missing")]
-    return Pipeline(stages=[
-        StringIndexer(inputCols=codes, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features"),
-        LinearRegression(labelCol="gained", loss="huber", epsilon=ROBUST, maxIter=100),
-    ]).fit(rows)
+    try:
+        return Pipeline(stages=[
+            StringIndexer(inputCols=codes, outputCols=indexed, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+            VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features"),
+            LinearRegression(labelCol="gained", loss="huber", epsilon=ROBUST, maxIter=100),
+        ]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict_arrival_delays(flights: DataFrame, model: PipelineModel, *keep: str) -> DataFrame:

@@ -44,3 +44,11 @@ def test_unseen_codes_and_missing_fields_get_a_prediction(spark, sf001, saved_mo
     for rows in (odd.withColumn("DepDelay", F.lit("2147483647")), flights.withColumns({"DepDelay": F.lit("-5"), "Origin": F.lit("new"), "Month": F.lit("x")})):
         found = do.predict_arrival_delays(rows, delays.PipelineModel.load(saved_model), "line_no").collect()
         assert len(found) == 3 and all(abs(r.predicted - r.dep_delay) < 1000 for r in found)
+
+
+def test_flights_are_parsed_once_for_all_passes(spark, sf001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(do.Pipeline, "fit", lambda self, rows: seen.append((rows, rows.storageLevel.useMemory)))
+    do.learn_arrival_delays(spark.read.parquet(f"{sf001}/flights.parquet"))
+    (rows, kept), = seen
+    assert kept and not rows.storageLevel.useMemory
