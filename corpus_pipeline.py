@@ -17,21 +17,21 @@ from plume.sources.readers import read_table
 LEAST_LANGUAGE_SCORE = 0.35
 
 
-def _with_text(docs: DataFrame) -> DataFrame:
-    """Each document as one ``row`` beside its text, so that no operator meets its other columns."""
+def _as_row(docs: DataFrame) -> DataFrame:
+    """Each document as one ``row`` beside its text, so that no operator's result replaces one of its columns."""
     return docs.select(F.struct("*").alias("row"), "text")
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones among them teach."""
-    found = language.identify(_with_text(docs), language.train(docs))
+    found = language.identify(_as_row(docs), language.train(docs))
     known = (found["lang_pred"] != language.UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select("row.*")
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that say enough and do not repeat themselves."""
-    return repetition.quality_signals(_with_text(docs)).where("quality.kept").select("row.*")
+    return repetition.quality_signals(_as_row(docs)).where("quality.kept").select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -41,7 +41,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return decontamination.without_leaks(_with_text(docs), read_table(spark, base, "benchmark")).select("row.*")
+    return decontamination.without_leaks(docs, read_table(spark, base, "benchmark"))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

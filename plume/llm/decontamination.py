@@ -13,15 +13,15 @@ documents are not shuffled and a passage in very many documents is no hot key.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from plume.llm.words import Words, groups, mix, words
+from plume.llm.words import Words, groups, mix, text_groups, words
 
 #: Masks over neighbouring words; those at 0 may differ.
 SEEDS = ["11111011", "1101100111", "1110010111", "11010101011"]
@@ -177,16 +177,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     return out
 
 
+def _clean(block: Broadcast) -> Callable[..., Column]:
+    """Whether a text holds no item of the block."""
+
+    def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_groups(columns):
+            clean = np.ones(len(texts), bool)
+            clean[[t for t, _, _ in block.value.leaks(texts)]] = False
+            yield pa.array(clean)
+
+    return F.arrow_udf(scan, "boolean")
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
                   item_text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents that hold no benchmark item of ``least_words`` words or more, with all their columns."""
     for block in _blocks(benchmark, item_id_col, item_text_col, least_words):
-
-        def scan(batches: Iterator[pa.RecordBatch], block: Broadcast = block) -> Iterator[pa.RecordBatch]:
-            for batch in groups(batches, text_col):
-                clean = np.ones(batch.num_rows, bool)
-                clean[[t for t, _, _ in block.value.leaks(batch.column(text_col))]] = False
-                yield batch.filter(pa.array(clean))
-
-        docs = docs.mapInArrow(scan, docs.schema)
+        # As a function of the text alone, it leaves all other columns in Spark.
+        docs = docs.where(_clean(block)(text_col))
     return docs

@@ -12,9 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from plume.llm.words import LOWER, groups, text_bytes
+from plume.llm.words import LOWER, text_bytes, text_groups
 
 #: Passages of each language to learn from, and their length in characters.
 SAMPLES, SAMPLE_CHARS = 512, 400
@@ -172,25 +171,20 @@ def identify(docs: DataFrame, model: ByteLanguageModel, text_col: str = "text")
     learned no language get ``und`` and 0. Only the text is read for a
     prediction. Existing columns named ``lang_pred`` or ``score`` are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    if not model.languages:
+        return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in groups(batches, "_text"):
-            found = shared.value.predict(batch.column("_text"))
-            best = found.argmax(axis=1)
-            names = pa.array(shared.value.languages, pa.string()).take(pa.array(best))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], names, pa.array(np.minimum(found.max(axis=1), 1.0))],
-                [*batch.schema.names[:-1], "lang_pred", "score"])
+    def read(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_groups(columns):
+            found = shared.value.predict(texts)
+            names = pa.array(shared.value.languages, pa.string()).take(pa.array(found.argmax(axis=1)))
+            yield pa.StructArray.from_arrays([names, pa.array(np.minimum(found.max(axis=1), 1.0))], ["lang", "score"])
 
+    # As a function of the text alone, it leaves all other columns in Spark; called deterministic, it may run twice.
+    best = F.arrow_udf(read, "lang string, score double").asNondeterministic()
     lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    if not model.languages:
-        return docs.select(*(F.col(f"`{c}`") for c in kept), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    out = StructType([*schema, StructField("_lettered", BooleanType()), StructField("lang_pred", StringType()),
-                      StructField("score", DoubleType())])
-    own = [F.col(f"`{c}`") for c in kept]
-    found = docs.select(*own, lettered.alias("_lettered"), F.col(text_col).alias("_text")).mapInArrow(read, out)
-    return found.select(*own, F.when(F.col("_lettered"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-                        F.when(F.col("_lettered"), F.col("score")).otherwise(0.0).alias("score"))
+    found = docs.select(F.struct(*kept).alias("row"), lettered.alias("lettered"), best(text_col).alias("best"))
+    return found.select("row.*", F.when(F.col("lettered"), F.col("best.lang")).otherwise(UNKNOWN).alias("lang_pred"),
+                        F.when(F.col("lettered"), F.col("best.score")).otherwise(0.0).alias("score"))

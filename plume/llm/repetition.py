@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from plume.llm.words import SPACE, Words, groups, mix, segment_hashes, window_hashes, words
+from plume.llm.words import SPACE, Words, mix, segment_hashes, text_groups, window_hashes, words
 
 #: Largest share of a text's characters inside n-grams that occurred earlier in it, by n.
 MAX_REPEATED = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -105,19 +105,16 @@ def quality_signals(docs: DataFrame, text_col: str = "text") -> DataFrame:
     limit on repeated n-grams, repeated lines and symbols. A null text counts as empty and is
     not kept. An existing column named ``quality`` is replaced.
     """
-    kept = [c for c in docs.columns if c != "quality"]
-    schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema
-    names = {c: f"c{i}" for i, c in enumerate(kept)}
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in groups(batches, names[text_col]):
-            found = signals(batch.column(names[text_col]))
-            struct = pa.StructArray.from_arrays([pa.array(found[s], pa.int64()) for s in SIGNALS], SIGNALS)
-            yield pa.RecordBatch.from_arrays([*batch.columns, struct], [*batch.schema.names, "quality"])
-
-    columns = StructType([*(StructField(names[f.name], f.dataType) for f in schema),
-                          StructField("quality", StructType([StructField(s, LongType()) for s in SIGNALS]))])
-    found = docs.select(*(F.col(f"`{c}`").alias(names[c]) for c in kept)).mapInArrow(measure, columns)
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "quality"]
+
+    def measure(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_groups(columns):
+            found = signals(texts)
+            yield pa.StructArray.from_arrays([pa.array(found[s], pa.int64()) for s in SIGNALS], SIGNALS)
+
+    # As a function of the text alone, it leaves all other columns in Spark; called deterministic, it may run twice.
+    measured = F.arrow_udf(measure, StructType([StructField(s, LongType()) for s in SIGNALS])).asNondeterministic()
+    found = docs.select(F.struct(*kept).alias("row"), measured(text_col).alias("quality"))
     q = F.col("quality")
     failed = (q.n_words < MIN_WORDS) | (100 * q.n_repeat_words > MAX_REPEAT_WORDS * q.n_words)
     repeats = (q.n_dup_lines > MAX_DUPLICATE_LINES * q.n_lines + FREE_LINES) | (
@@ -126,4 +123,4 @@ def quality_signals(docs: DataFrame, text_col: str = "text") -> DataFrame:
         repeats = repeats | (q[f"repeated_chars_{n}"] > share * q.word_chars + FREE_CHARS)
     verdict = q.withField("base_failed", failed).withField(
         "kept", ~failed & ~repeats & (q.n_symbols <= MAX_SYMBOLS * q.n_words))
-    return found.select(*(F.col(names[c]).alias(c) for c in kept), verdict.alias("quality"))
+    return found.select("row.*", verdict.alias("quality"))

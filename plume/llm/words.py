@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 #: Texts handled together: enough to amortise numpy calls, small enough for a worker's memory.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -136,9 +136,15 @@ def groups(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, places = text_bytes(batch.column(text))
+        places = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64)))
         first = 0
         while first < batch.num_rows:
             last = max(first + 1, int(np.searchsorted(places, places[first] + GROUP_BYTES, side="right")) - 1)
             yield batch.slice(first, last - first)
             first = last
+
+
+def text_groups(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts in pieces of about GROUP_BYTES."""
+    for batch in groups(pa.record_batch({"text": column}) for column in columns):
+        yield batch.column("text")

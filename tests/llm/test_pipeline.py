@@ -61,3 +61,12 @@ def test_an_empty_table_passes_all_stages(spark, tables, scratch):
 
 def test_run_gives_the_last_stage(spark, tables):
     assert "copies" in corpus_pipeline.run(spark, tables).columns
+
+
+def test_only_texts_leave_spark(spark, tables, capsys):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        if name in ("language", "quality", "decontamination"):
+            stage(spark, docs, tables).explain()
+            plan = capsys.readouterr().out
+            assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
