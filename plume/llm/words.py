@@ -131,15 +131,15 @@ def windows(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return window_hashes(found, at, n), at
 
 
-def groups(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about GROUP_BYTES of text, or one longer text."""
+def groups(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = GROUP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         places = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64)))
         first = 0
         while first < batch.num_rows:
-            last = max(first + 1, int(np.searchsorted(places, places[first] + GROUP_BYTES, side="right")) - 1)
+            last = max(first + 1, int(np.searchsorted(places, places[first] + size, side="right")) - 1)
             yield batch.slice(first, last - first)
             first = last
 

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -201,6 +202,24 @@ def test_counts_of_a_large_corpus_do_not_wrap(scratch):
     assert model._counts("pairs", np.array([9, 7, 8], np.uint64), ["before"])[0].tolist() == [1, 2 * many, 0]
 
 
+def test_stored_and_exchanged_counts_are_small(scratch):
+    rng = np.random.default_rng(5)
+    size = 50_000
+    keys = np.unique(ngram_model.mix(np.arange(1, size + 1, dtype=np.uint64))) >> np.uint64(6)  # those of the first range
+    counts = rng.geometric(0.05, size) * rng.choice([1, 40], size)
+    ngram_model._store_counts(scratch, "pairs", 0, keys, {"before": counts})
+    model = ngram_model.WordModel(scratch, 64, 0, 0, 0, [], np.zeros(3))
+    assert model._counts("pairs", keys[::-1], ["before"])[0].tolist() == counts[::-1].tolist()
+    assert not model._counts("pairs", keys + np.uint64(1), ["before"])[0].any()
+    assert sum(f.stat().st_size for f in Path(scratch).glob("pairs-*")) < 7 * size
+
+    rows = {c: np.minimum(rng.zipf(1.3, size), 10**6).astype(kind) for c, kind in ngram_model.TRIPLE.items()}
+    rows["first"].sort()
+    packed = ngram_model._packed(keys, rows, 64).column("rows")
+    assert sum(len(b.as_py()) for b in packed) < 8 * size
+    assert all((v == rows[c]).all() for c, v in ngram_model._unpacked(packed, ngram_model.TRIPLE).items())
+
+
 def test_language_of_held_out_texts(spark):
     kinds = {"xa": "abcdefgh", "xb": "ijklmnop", "xc": "aeiouxyz"}
     rows = [(k, text(k, 60, letters), lang) for lang, letters in kinds.items() for k in range(60)]
