@@ -53,7 +53,7 @@ def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _summed(keys: np.ndarray, table: Table, sums: list[str]) -> tuple[np.ndarray, Table]:
     """Distinct keys, ascending, with one row for each: the ``sums`` added up, the rest from any row."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
     if not len(at):
@@ -67,7 +67,7 @@ def _packed(keys: np.ndarray, table: Table, ranges: int, tally: np.ndarray | Non
 
     Rows sorted by their first column take least space: of that the steps are kept.
     """
-    part = keys // np.uint64(2**64 // ranges + 1)
+    part = (keys // np.uint64(2**64 // ranges + 1)).astype(np.min_scalar_type(ranges))  # small numbers sort faster
     order = np.argsort(part, kind="stable")
     parts, at = np.unique(part[order], return_index=True)
     ends = np.append(at[1:], len(order))
@@ -118,7 +118,7 @@ def _store_hashed(folder: str, name: str, part: int, keys: np.ndarray, table: Ta
     bits = (len(keys) // 8).bit_length()
     bucket = (keys >> np.uint64(32)) & np.uint64(2**bits - 1)
     low = keys.astype(np.uint32)
-    order = np.lexsort((low, bucket))
+    order = np.argsort((bucket << np.uint64(32)) + low)
     places = np.searchsorted(bucket[order], np.arange(2**bits + 1, dtype=np.uint64)).astype(np.uint32)
     _store(folder, name, part, {"places": places, "key": low[order]} | {c: v[order] for c, v in table.items()})
 
@@ -207,17 +207,17 @@ class WordModel:
 
     def _look_up(self, name: str, keys: np.ndarray, columns: list[str], ranged: np.ndarray | None = None) -> list[np.ndarray]:
         """Columns of the rows with the given keys, 0 where there is none. ``ranged`` are the hashes whose ranges hold them."""
-        keys, first, back = np.unique(keys, return_index=True, return_inverse=True)
         out = [np.zeros(len(keys), np.float64) for _ in columns]
-        parts = (keys if ranged is None else ranged[first]) // np.uint64(2**64 // self.ranges + 1)
-        order = np.argsort(parts, kind="stable")
-        cuts = np.searchsorted(parts[order], np.arange(self.ranges + 1))
+        ranged = keys if ranged is None else ranged
+        order = np.argsort(ranged)
+        cuts = np.searchsorted(ranged[order] // np.uint64(2**64 // self.ranges + 1), np.arange(self.ranges + 1, dtype=np.uint64))
         for part in np.flatnonzero(np.diff(cuts)):
             rows = order[cuts[part] : cuts[part + 1]]
             at, hit = self._place(name, part, keys[rows])
+            rows, at = rows[hit], at[hit]
             for o, c in zip(out, columns):
-                o[rows[hit]] = self._mapped(name, part, c)[at[hit]]
-        return [o[back] for o in out]
+                o[rows] = self._mapped(name, part, c)[at]
+        return out
 
     def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words' numbers, and how often each was counted."""
@@ -236,11 +236,17 @@ class WordModel:
     def score(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         """For each text: tokens, known tokens, and log10 probabilities by the base and by the model."""
         tokens, text = _tokens(batch)
-        third, count = self.number(tokens)
+        tokens, back = np.unique(tokens, return_inverse=True)
+        number, count = self.number(tokens)
+        third, count = number[back], count[back]
         second = _before(third, text)
         first = _before(second, text)
         spread = ["total", "once", "twice", "more"]
-        (before,) = self._counts("words", mix(third), ["before"])
+        of_word = self._counts("words", mix(np.append(number, np.uint64(BEGIN))), ["before", *spread])
+        before = of_word[0][back]
+        back = np.roll(back, 1)
+        back[second == BEGIN] = len(number)
+        after_one = [v[back] for v in of_word[1:]]
         context = _pair_hash(first, second)
         (pair,) = self._counts("pairs", _pair_hash(second, third), ["before"])
         (triple,) = self._counts("triples", _pair_hash(context, third), ["count"], context)
@@ -261,7 +267,7 @@ class WordModel:
         pairs = max(self.pairs, 1)
         spare = (self.lower_tally @ of_words) / pairs if self.pairs else 1.0
         model = rest(before, of_words) / pairs + spare / (self.vocabulary + 1)
-        model = interpolated(pair, self._counts("words", mix(second), spread), of_pairs, model)
+        model = interpolated(pair, after_one, of_pairs, model)
         model = np.log10(interpolated(triple, after_two, of_triples, model))
         base = np.log10((count + 1) / (self.tokens + self.vocabulary + 1))
         size = batch.num_rows
@@ -324,13 +330,14 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
             held.clear()
             table = {"first": first, "second": second, "third": third, "count": np.ones(len(third), np.int64)}
             _, table = _summed(_pair_hash(_pair_hash(first, second), third), table, ["count"])
-            order = np.lexsort((table["second"], table["first"]))
+            order = np.argsort((table["first"] << np.uint64(32)) + table["second"])
             table = {c: v[order] for c, v in table.items()}
             return _packed(_pair_hash(table["first"], table["second"]), table, ranges)
 
         for batch in groups(batches, size=LOOK_UP_BYTES):
             tokens, text = _tokens(batch)
-            third = vocabulary.number(tokens)[0]
+            tokens, back = np.unique(tokens, return_inverse=True)
+            third = vocabulary.number(tokens)[0][back]
             second = _before(third, text)
             held.append((_before(second, text), second, third))
             size += len(third)
@@ -355,7 +362,7 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
         before = np.where(triples["second"] == BEGIN, counts, 1).astype(np.int64)
         pairs = {"first": triples["second"], "second": triples["third"], "before": before}
         _, pairs = _summed(_pair_hash(pairs["first"], pairs["second"]), pairs, ["before"])
-        order = np.lexsort((pairs["second"], pairs["first"]))
+        order = np.argsort((pairs["first"] << np.uint64(32)) + pairs["second"])
         pairs = {c: v[order] for c, v in pairs.items()}
         tally = np.append(_tally(counts), np.zeros(4, np.int64))
         return pa.Table.from_batches([_packed(_pair_hash(pairs["first"], pairs["second"]), pairs, ranges, tally)])
