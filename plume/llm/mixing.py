@@ -25,6 +25,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _place(seed: int) -> list[Column]:
+    """Where a document (id, size) queues in its source: the part, and the key that orders each part."""
+    key = F.xxhash64(F.lit(seed), "id", "size")
+    return [F.pmod(key, F.lit(PARTS)).alias("part"), key.alias("key")]
+
+
 def _targets(sources: DataFrame, repeats: int) -> DataFrame:
     """``sources`` (source, source_size, weight) with ``target``: shares of all words by weight.
 
@@ -80,8 +86,7 @@ def fair_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), repeats: int =
                         word_count(F.col(text_col)).alias("size"))
             .groupBy("id", "source", "size").agg(F.count("*").alias("rows")))
     rows.write.parquet(f"{run}/rows")
-    rows = (spark.read.parquet(f"{run}/rows").withColumn("key", F.xxhash64(F.lit(seed), "id", "size"))
-            .withColumn("part", F.pmod("key", F.lit(PARTS))).withColumn("words", F.col("size") * F.col("rows")))
+    rows = spark.read.parquet(f"{run}/rows").select("*", *_place(seed), (F.col("size") * F.col("rows")).alias("words"))
 
     sources = global_rank(rows.groupBy("source").agg(F.sum("words").alias("source_size")),
                           [F.col("source").asc_nulls_last()])
@@ -116,16 +121,25 @@ def fair_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), repeats: int =
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-          **options) -> DataFrame:
+          repeats: int = 3, seed: int = 42, **options) -> DataFrame:
     """The documents that the mix takes, with all their columns and ``copies``, the times each is taken.
 
     Columns of any name are kept as they are, but for ``copies``, which is replaced.
+    Each round through a source's queue takes the documents up to some place, so
+    the last place of each round tells the copies, and no text is shuffled for them.
     """
-    plan = fair_mix(docs, id_col=id_col, source_col=source_col, text_col=text_col, **options)
-    plan = plan.where("taken > 0").select(
-        F.col(id_col).alias("of"), F.col(source_col).alias("of_source"), F.col("size").alias("of_size"),
-        (F.col("taken") / F.col("size")).cast("int").alias("copies")).distinct()
+    spark = docs.sparkSession
+    place = F.struct(*_place(seed), "id", "size")
+    plan = fair_mix(docs, id_col=id_col, source_col=source_col, text_col=text_col, repeats=repeats, seed=seed, **options)
+    times = F.col("taken") / F.col("size")
+    folder = f"{new_scratch_dir(spark, 'mix-ends')}/ends"
+    (plan.where("taken > 0").select(F.col(id_col).alias("id"), F.col(source_col).alias("of_source"), "size", times.alias("times"))
+     .groupBy("of_source").agg(*(F.max(F.when(F.col("times") > k, place)).alias(f"end_{k}") for k in range(repeats)))
+     .write.parquet(folder))
+    ends = spark.read.parquet(folder)  # one row for each source, of a size that Spark knows when it plans the join
+
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "copies")).alias("row"), F.col(id_col).alias("id"),
-                       F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    same = [F.col("id").eqNullSafe(F.col("of")), F.col("source").eqNullSafe(F.col("of_source")), F.col("size") == F.col("of_size")]
-    return rows.join(plan, same).select("row.*", "copies")
+                       F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")).withColumn("place", place)
+    copies = sum((F.coalesce(F.col("place") <= F.col(f"end_{k}"), F.lit(False)).cast("int") for k in range(repeats)), F.lit(0))
+    return (rows.where("size > 0").join(ends, F.col("source").eqNullSafe(F.col("of_source")))
+            .select("row.*", copies.alias("copies")).where(F.col("copies") > 0))

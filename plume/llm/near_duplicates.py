@@ -29,7 +29,8 @@ from plume.session import new_scratch_dir, remove_scratch_dir
 
 #: Counters that order n-grams by frequency. Every n-gram of the corpus is counted in one of them.
 COUNTERS = 1 << 19
-#: Marks that tell which documents to read again; others that share a mark are dropped in a later join.
+#: Marks that tell which documents to read again, and as many that tell which of their sets to send on.
+#: The few others that share both marks are dropped in a later join.
 SLOTS = 1 << 22
 #: Marks that tell which rows may have to go.
 MARKS = 1 << 20
@@ -119,8 +120,9 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
 def _sets_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """The whole sets of the classes in ``wanted`` (node, id), from one document of each."""
     slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).cast("int").alias("slot")
-    marks = np.zeros(SLOTS, bool)
-    marks[wanted.select(slot).distinct().toArrow()["slot"].to_numpy()] = True  # at most SLOTS rows
+    own = (F.pmod("node", F.lit(SLOTS)) + SLOTS).cast("int")
+    marks = np.zeros(2 * SLOTS, bool)  # of documents, then of classes
+    marks[wanted.select(F.explode(F.array(slot, own)).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
     marks = docs.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +130,9 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
         picked = (b.filter(pa.array(marked[b.column("slot").to_numpy()])) for b in batches)
         for batch in groups(picked):
             sets = gram_sets(batch.column("text"), n)
-            yield pa.record_batch({
-                "node": pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)),
-                "grams": _lists(sets),
-            })
+            nodes = np.array([_set_id(s) for s in sets], np.uint64)
+            kept = np.flatnonzero(marked[SLOTS + (nodes % np.uint64(SLOTS)).astype(np.int64)])
+            yield pa.record_batch({"node": pa.array(nodes[kept].view(np.int64)), "grams": _lists([sets[i] for i in kept])})
 
     found = docs.select(slot, "text").mapInArrow(read, "node long, grams array<long>")
     return found.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])

@@ -141,6 +141,24 @@ def test_mix_comes_near_its_targets_and_repeats(docs, spark):
     assert mixing.fair_mix(docs).count() == docs.count()
 
 
+def test_documents_of_the_mix_have_their_copies_without_a_shuffle_of_texts(docs, spark, capsys):
+    rows = [(k if k % 50 else None, text(k, k % 25), f"s{k % 5}" if k % 11 else None) for k in range(3000)]
+    many = spark.createDataFrame(rows + rows[:40], "doc_id long, text string, source string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than one row for each document
+    try:
+        mixed = mixing.mixed(many)
+        mixed.explain()
+        found = Counter((r.doc_id, r.source, len(WORD.findall(r.text)), r.copies) for r in mixed.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    plan = mixing.fair_mix(many).where("taken > 0").collect()
+    assert found == Counter((r.doc_id, r.source, r.size, r.taken // r.size) for r in plan)
+    assert {copies for *_, copies in found} == {1, 2, 3}
+    assert mixing.mixed(docs, repeats=1, seed=5).count() == mixing.fair_mix(docs, repeats=1, seed=5).where("taken > 0").count()
+
+
 def test_word_model_is_a_distribution_and_beats_single_words(spark, scratch):
     vocabulary = ["a", "b", "c", "d"]
     texts = [" ".join(vocabulary[(k + j) % 4] for j in range(3 + k % 5)) for k in range(40)]
